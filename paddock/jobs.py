@@ -403,3 +403,32 @@ __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "PublishError", "Store", "output_root", "RAW_TABLES", "log", "analytics", "dashboards", "features",
     "quality", "warehouse", "files", "approx_quartiles", "exact_quartiles", "DASHBOARD_VIEW",
 }]
+
+
+# ------------------------------------------------------------------ streaming
+
+def results_stream_ingest(spark: SparkSession, raw_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the delivery's result files into the results table (quarantining unknown keys).
+
+    Output and checkpoint are kept per source, so running again resumes the
+    same stream: nothing is processed twice.
+    """
+    from paddock.streaming import results as stream
+
+    raw = RawTables(spark, raw_dir)
+    source = raw.path("results")
+    target, checkpoint = stream.stream_locations(spark, "results_ingest", source)
+    stream.ingest_results(spark, source, raw["races"], raw["drivers"], raw["constructors"], target, checkpoint,
+                          max_files_per_trigger)
+    return stream.read_ingested(spark, target)
+
+
+def standings_stream(spark: SparkSession, raw_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep season standings per driver up to date from the streamed result files; returns the current state."""
+    from paddock.streaming import results as stream
+
+    raw = RawTables(spark, raw_dir)
+    source = raw.path("results")
+    target, checkpoint = stream.stream_locations(spark, "standings", source)
+    stream.run_standings(spark, source, raw["races"], raw["drivers"], target, checkpoint, max_files_per_trigger)
+    return stream.current_standings(spark, target)
