@@ -432,3 +432,76 @@ def standings_stream(spark: SparkSession, raw_dir: str, max_files_per_trigger: i
     target, checkpoint = stream.stream_locations(spark, "standings", source)
     stream.run_standings(spark, source, raw["races"], raw["drivers"], target, checkpoint, max_files_per_trigger)
     return stream.current_standings(spark, target)
+
+
+# ------------------------------------------------------- composite and export
+
+def jdbc_roundtrip(spark: SparkSession, raw_dir: str, url: str | None = None, partitions: int = 4,
+                   properties: dict[str, str] | None = None) -> DataFrame:
+    """Copy the seven warehouse tables to a relational database and read them back in key ranges.
+
+    The tables are staged to Parquet first, so the written rows and the rows
+    compared against are the same materialised data.
+    """
+    from paddock.sources.jdbc import roundtrip
+
+    staged = Store(spark, output_root(spark) + "/jdbc_staging").publish(_wh(spark, raw_dir).tables())
+    tables = {name: (staged[name], warehouse.SURROGATE_KEYS[name]) for name in warehouse.TABLES}
+    return roundtrip(spark, tables, url, partitions, properties)
+
+
+def incremental_load(spark: SparkSession, raw_dir: str, store_root: str | None = None) -> DataFrame:
+    """Merge the delivery into the published warehouse by natural id; report inserted, updated, unchanged."""
+    from paddock.plans.incremental import incremental_load as merge
+
+    return merge(RawTables(spark, raw_dir), Store(spark, store_root))
+
+
+def sql_analytics_suite(spark: SparkSession, raw_dir: str, year: int = 2023, surname: str | None = None,
+                        min_races: int = 5, publish_first: bool = True) -> DataFrame:
+    """Run the five stored analytical SQL texts over the published warehouse as one reporting job.
+
+    With ``publish_first`` the delivery is loaded and published before the
+    reports run; otherwise the currently published warehouse is used.
+    """
+    from paddock.plans.refresh import run_suite
+
+    if publish_first:
+        full_load(spark, raw_dir)
+    if surname is None:
+        surname = analytics.most_common_surname(_wh(spark, raw_dir), year)
+    params = {"year": year, "surname": surname, "min_races": min_races}
+    return run_suite(spark, Store(spark), params, output_root(spark) + "/reports")
+
+
+def dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish the extract once and rebuild every dashboard tile from it, so all tiles agree."""
+    from paddock.plans.refresh import refresh_dashboards
+
+    extract = bi_view_extract(spark, raw_dir)
+    return refresh_dashboards(extract, output_root(spark) + "/dashboards")
+
+
+def end_to_end_refresh(spark: SparkSession, raw_dir: str, run_id: str | None = None,
+                       dataset: str = "race-history") -> DataFrame:
+    """Manifest, cleaning, full load, feature store, extract and CSV, as one restartable run.
+
+    Every finished step is logged under the run's folder; running again with
+    the same ``run_id`` resumes at the first unfinished step.  The load and
+    everything after it read the cleaned tables.
+    """
+    from paddock.plans.refresh import run_steps
+    from paddock.sources.store import new_version
+
+    run_id = run_id or new_version()
+    run_dir = f"{output_root(spark)}/runs/{run_id}"
+    cleaned = f"{run_dir}/cleaned"
+    steps = [
+        ("manifest", lambda: raw_manifest(spark, raw_dir, dataset, f"{run_dir}/manifest").count()),
+        ("clean", lambda: clean_raw_tables(spark, raw_dir, cleaned).count()),
+        ("full_load", lambda: full_load(spark, cleaned).count()),
+        ("feature_store", lambda: feature_store(spark, cleaned).count()),
+        ("extract", lambda: bi_view_extract(spark, cleaned).count()),
+        ("csv", lambda: bi_csv_export(spark, cleaned, True, f"{run_dir}/dashboard_extract_csv").count()),
+    ]
+    return run_steps(spark, run_dir, steps)

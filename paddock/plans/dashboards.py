@@ -55,6 +55,9 @@ def bi_view(wh: Warehouse) -> DataFrame:
 
 def with_flags(view: DataFrame) -> DataFrame:
     """0/1 win, podium, retirement, mechanical and finish flags; a NULL input gives 0."""
+    if "is_win" in view.columns:
+        return view
+
     def flag(cond):
         return F.when(cond, 1).otherwise(0)
 
