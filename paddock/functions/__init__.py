@@ -8,6 +8,8 @@ from paddock.functions.text import (
     parse_decimal,
     parse_int,
     trim_ws,
+    squeezed,
+    is_missing,
 )
 from paddock.functions.laptime import lap_time_ms
 from paddock.functions.status import (
@@ -35,4 +37,6 @@ __all__ = [
     "status_category",
     "status_category_bi",
     "trim_ws",
+    "squeezed",
+    "is_missing",
 ]

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from paddock.functions.text import clean_text, trim_ws
+from paddock.functions.text import squeezed
 
 _SECONDS = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 MINUTES_SECONDS_PATTERN = r"^([+-]?[0-9]+):(" + _SECONDS + r")$"
@@ -22,13 +22,15 @@ SECONDS_PATTERN = r"^" + _SECONDS + r"$"
 
 def lap_time_ms(c: Column | str) -> Column:
     """Parse a lap-time text column into integer milliseconds (NULL when malformed)."""
-    t = trim_ws(clean_text(F.col(c) if isinstance(c, str) else c))
-    minutes = F.regexp_extract(t, MINUTES_SECONDS_PATTERN, 1).cast("bigint")
-    seconds = F.regexp_extract(t, MINUTES_SECONDS_PATTERN, 2).cast("double")
-    with_minutes = (minutes * 60 + seconds) * 1000
+    t = squeezed(c)
+    minutes = F.regexp_extract(t, MINUTES_SECONDS_PATTERN, 1)
+    seconds = F.regexp_extract(t, MINUTES_SECONDS_PATTERN, 2)
+    with_minutes = (minutes.cast("bigint") * 60 + seconds.cast("double")) * 1000
     plain = t.cast("double") * 1000
+    # regexp_extract gives '' when the text does not match, so one pattern
+    # both validates and splits ``M:SS.mmm``.
     ms = (
-        F.when(t.rlike(MINUTES_SECONDS_PATTERN), with_minutes)
+        F.when(t.contains(":"), F.when(seconds != "", with_minutes))
         .when(t.rlike(SECONDS_PATTERN), plain)
     )
     return F.rint(ms).try_cast(IntegerType())

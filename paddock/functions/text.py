@@ -22,6 +22,16 @@ WHITESPACE = r"[\p{Z}\x{0009}-\x{000D}\x{0085}]"
 # A whole cell that is blank or exactly \N once surrounding white space is ignored.
 MISSING_PATTERN = "^" + WHITESPACE + r"*(\\N)?" + WHITESPACE + "*$"
 
+# The same white space as literal characters, for ``translate``: tab to carriage
+# return, space, next-line, no-break space, Ogham space mark, en quad to hair
+# space, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -31,10 +41,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def squeezed(c: Column | str) -> Column:
+    """The text with every white-space character mapped to a space, then trimmed.
+
+    A character map and a trim, with no regular expression: this is the hot
+    path of every load.  Inner white space survives as spaces, which no
+    number, date or lap-time format accepts, so parsers can work on it.
+    """
+    return F.trim(F.translate(_col(c), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS)))
+
+
+def is_missing(c: Column | str) -> Column:
+    """True when the cell is blank or exactly the null token, ignoring surrounding white space."""
+    return squeezed(c).isin("", "\\N")
+
+
 def clean_text(c: Column | str) -> Column:
     """NULL when the cell is blank or the null token, else the cell unchanged."""
     c = _col(c)
-    return F.when(~c.rlike(MISSING_PATTERN), c)
+    return F.when(~is_missing(c), c)
 
 
 def trim_ws(c: Column | str) -> Column:
@@ -43,13 +68,17 @@ def trim_ws(c: Column | str) -> Column:
 
 
 def _parsed(c: Column | str, pattern: str, to: DataType) -> Column:
-    t = trim_ws(clean_text(c))
+    t = squeezed(c)
     return F.when(t.rlike(pattern), t.try_cast(to))
 
 
 def parse_int(c: Column | str) -> Column:
-    """The integer written in the text; NULL when missing, not an integer or out of range."""
-    return _parsed(c, INTEGER_PATTERN, IntegerType())
+    """The integer written in the text; NULL when missing, not an integer or out of range.
+
+    Spark's strict ``try_cast`` to int accepts exactly an optionally signed
+    run of ASCII digits that fits, so no pattern check is needed.
+    """
+    return squeezed(c).try_cast(IntegerType())
 
 
 def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:
@@ -59,5 +88,5 @@ def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:
 
 def parse_date(c: Column | str) -> Column:
     """A ``YYYY-MM-DD`` text as a date; NULL when missing or not a valid calendar date."""
-    t = trim_ws(clean_text(c))
+    t = squeezed(c)
     return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))

@@ -20,13 +20,12 @@ from pyspark.sql.types import (
 )
 
 from paddock.functions.text import (
-    INTEGER_PATTERN,
     NUMBER_PATTERN,
     clean_text,
     parse_date,
     parse_decimal,
     parse_int,
-    trim_ws,
+    squeezed,
 )
 
 
@@ -49,14 +48,13 @@ def as_int(df: DataFrame, name: str) -> Column:
 
 def as_long(df: DataFrame, name: str) -> Column:
     if _is_text(df, name):
-        t = trim_ws(clean_text(name))
-        return F.when(t.rlike(INTEGER_PATTERN), t.try_cast(LongType()))
+        return squeezed(name).try_cast(LongType())
     return F.col(name).try_cast(LongType())
 
 
 def as_double(df: DataFrame, name: str) -> Column:
     if _is_text(df, name):
-        t = trim_ws(clean_text(name))
+        t = squeezed(name)
         return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
     return F.col(name).try_cast("double")
 

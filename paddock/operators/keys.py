@@ -37,6 +37,11 @@ def dense_keys(
     if stats is None or stats["n"] == 0 or stats["lo"] is None:
         return df.withColumn(key_col, F.row_number().over(Window.orderBy(id_col)).cast(key_type)).select(cols)
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    if n <= rows_per_bucket:
+        # Everything fits one bucket: a single ordered numbering, bounded by rows_per_bucket rows.
+        return df.withColumn(
+            key_col, F.row_number().over(Window.orderBy(F.col(id_col).asc_nulls_last())).cast(key_type)
+        ).select(cols)
     buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
     bucketed = df.withColumn("_bucket", F.call_function("div", F.col(id_col) - F.lit(lo), F.lit(width)))

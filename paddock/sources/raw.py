@@ -72,11 +72,28 @@ def raw_path(raw_dir: str, name: str) -> str:
     return f"{raw_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the history; small lookups are never spread.
+LARGE_TABLES = {"results", "qualifying", "pit_stops"}
+
+
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """Read one raw table as delivered."""
     return spark.read.parquet(raw_path(raw_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer splits than the cluster has cores.
+
+    A delivery of one large file with few row groups would otherwise be
+    parsed by a handful of tasks.  With thousands of input splits (the normal
+    case at scale) this is a no-op and adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass
 class RawTables:
     """Lazy access to the raw tables of one delivery folder."""
@@ -87,7 +104,8 @@ class RawTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_raw(self.spark, self.raw_dir, name)
+            df = read_raw(self.spark, self.raw_dir, name)
+            self._cache[name] = spread(df) if name in LARGE_TABLES else df
         return self._cache[name]
 
     def path(self, name: str) -> str:
