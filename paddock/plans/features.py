@@ -31,10 +31,16 @@ FEATURE_COLUMNS = BASE_COLUMNS + [
 ]
 
 
-def season_order() -> Window:
-    return Window.partitionBy("driver_key", "series_id", "year").orderBy(
-        F.col("race_date").asc_nulls_last(), F.col("result_id").asc()
-    )
+def season_order(columns: list[str] | None = None) -> Window:
+    """A driver's rows of one season in race order.
+
+    The season is (series_id, year), or the year alone for inputs without a
+    series; ties on a date are broken by result_id when the input has one.
+    """
+    columns = columns if columns is not None else ["series_id", "result_id"]
+    season = ["driver_key"] + (["series_id"] if "series_id" in columns else []) + ["year"]
+    order = [F.col("race_date").asc_nulls_last()] + ([F.col("result_id").asc()] if "result_id" in columns else [])
+    return Window.partitionBy(*season).orderBy(*order)
 
 
 def results_base(wh: Warehouse) -> DataFrame:
@@ -44,17 +50,18 @@ def results_base(wh: Warehouse) -> DataFrame:
 
 def add_rolling_form(base: DataFrame, window: int = 5) -> DataFrame:
     """Mean points over this race and up to ``window - 1`` before it in the season; NULL points skipped."""
-    frame = season_order().rowsBetween(-(window - 1), 0)
+    frame = season_order(base.columns).rowsBetween(-(window - 1), 0)
     return base.withColumn("rolling_form_index", F.avg(F.col("points").cast("double")).over(frame))
 
 
 def add_reliability(base: DataFrame) -> DataFrame:
     """Finish flag and season-to-date finish percentage (1 dp, half to even on the double)."""
-    to_date = season_order().rowsBetween(Window.unboundedPreceding, 0)
+    order = season_order(base.columns)
+    to_date = order.rowsBetween(Window.unboundedPreceding, 0)
     with_flag = base.withColumn("is_finished", (F.col("status_category") == FINISHED).cast("int"))
     return (
         with_flag
-        .withColumn("races_so_far", F.row_number().over(season_order()).cast("int"))
+        .withColumn("races_so_far", F.row_number().over(order).cast("int"))
         .withColumn("finishes_so_far", F.sum("is_finished").over(to_date).cast("int"))
         .withColumn(
             "reliability_rate",
@@ -69,7 +76,7 @@ def add_grid_delta(base: DataFrame) -> DataFrame:
     Rows without a grid slot keep their raw delta, are left out of the mean
     and get a NULL mean rather than the previous value.
     """
-    to_date = season_order().rowsBetween(Window.unboundedPreceding, 0)
+    to_date = season_order(base.columns).rowsBetween(Window.unboundedPreceding, 0)
     real_start = F.col("grid") > 0
     delta = F.col("grid") - F.col("position_order")
     return base.withColumn("grid_delta", delta.cast("int")).withColumn(
@@ -106,7 +113,8 @@ def latest_per_group(wh: Warehouse) -> DataFrame:
     rows = add_reliability(results_base(wh))
     last = F.max_by(
         F.struct("forename", "surname", "races_so_far", "finishes_so_far", "reliability_rate"),
-        F.struct(F.col("race_date"), F.col("result_id")),
+        # Same order as the season window: NULL dates last, then result id.
+        F.struct(F.col("race_date").isNull(), F.col("race_date"), F.col("result_id")),
     )
     return (
         rows.groupBy("driver_key", "series_id", "year").agg(last.alias("_last"))

@@ -1,0 +1,76 @@
+"""Every job with reference SQL returns the same rows and columns as that SQL run in DuckDB."""
+
+import decimal
+import math
+import os
+
+import duckdb
+import pytest
+
+from paddock import jobs
+from paddock.plans.reference import available, reference_sql
+from paddock.sources.raw import RAW_TABLES
+from tests.conftest import data_root
+
+NAMES = available()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return str(v)
+    if hasattr(v, "isoformat"):
+        return v.isoformat()[:10]
+    return v
+
+
+def _rows(records):
+    return sorted((tuple(_norm(x) for x in r) for r in records), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+
+def _duck(folder):
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="module")
+def small():
+    folder = os.path.join(data_root(), "sf0.001")
+    return folder, _duck(folder)
+
+
+@pytest.fixture(scope="module")
+def odd():
+    folder = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
+        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd delivery next to the test data")
+    return folder, _duck(folder)
+
+
+def _compare(spark, folder, con, name):
+    df = getattr(jobs, name)(spark, folder)
+    got = df.collect()
+    res = con.execute(reference_sql(name))
+    assert df.columns == [d[0] for d in res.description]
+    assert _rows(got) == _rows(res.fetchall())
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, fresh_store, small, name):
+    _compare(spark, small[0], small[1], name)
+
+
+ODD_NAMES = [
+    "null_profile", "clean_raw_tables", "orphan_check", "sentinel_rows", "driver_career_enrichment",
+    "load_dim_driver", "load_fact_race_results", "championship_progression", "feature_store",
+    "constructor_reliability", "bi_view_extract", "grid_delta_distribution", "teammate_head_to_head",
+]
+
+
+@pytest.mark.parametrize("name", ODD_NAMES)
+def test_odd_delivery_matches_reference_sql(spark, fresh_store, odd, name):
+    _compare(spark, odd[0], odd[1], name)
