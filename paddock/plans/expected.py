@@ -1,9 +1,9 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Expected SQL (DuckDB dialect) stating what each query returns.
 
 Each ``<query>.sql`` file beside this module is written independently of the
 Spark plans, over the raw tables registered as views under their own names.
 ``warehouse.sql`` holds the common table expressions of the conformed
-warehouse; ``reference_sql`` puts them in front of a query's SQL.  The test
+warehouse; ``expected_sql`` puts them in front of a query's SQL.  The test
 suite runs both and compares the rows.
 """
 
@@ -14,10 +14,10 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     body = (HERE / f"{name}.sql").read_text()
     ctes = (HERE / "warehouse.sql").read_text()
-    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) AS reference"
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) AS expected"
 
 
 def available() -> list[str]:

@@ -1,5 +1,5 @@
--- Reference SQL (DuckDB) for the conformed warehouse, over the raw tables
--- registered as views under their own names.  Each query's reference SQL is
+-- Expected SQL (DuckDB) for the conformed warehouse, over the raw tables
+-- registered as views under their own names.  Each query's expected SQL is
 -- appended to these common table expressions.
 drivers_clean AS (
   SELECT driverId, CASE WHEN NOT regexp_full_match(driverRef, '[\p{Z}\x{0009}-\x{000D}\x{0085}]*(\\N)?[\p{Z}\x{0009}-\x{000D}\x{0085}]*') THEN driverRef END AS driver_ref, CASE WHEN NOT regexp_full_match(code, '[\p{Z}\x{0009}-\x{000D}\x{0085}]*(\\N)?[\p{Z}\x{0009}-\x{000D}\x{0085}]*') THEN code END AS code,

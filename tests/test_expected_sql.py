@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows and columns as that SQL run in DuckDB."""
+"""Every job with expected SQL returns the same rows and columns as that SQL run in DuckDB."""
 
 import decimal
 import math
@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from paddock import jobs
-from paddock.plans.reference import available, reference_sql
+from paddock.plans.expected import available, expected_sql
 from paddock.sources.raw import RAW_TABLES
 from tests.conftest import data_root
 
@@ -54,13 +54,13 @@ def odd():
 def _compare(spark, folder, con, name):
     df = getattr(jobs, name)(spark, folder)
     got = df.collect()
-    res = con.execute(reference_sql(name))
+    res = con.execute(expected_sql(name))
     assert df.columns == [d[0] for d in res.description]
     assert _rows(got) == _rows(res.fetchall())
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, fresh_store, small, name):
+def test_matches_expected_sql(spark, fresh_store, small, name):
     _compare(spark, small[0], small[1], name)
 
 
@@ -72,5 +72,5 @@ ODD_NAMES = [
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)
-def test_odd_delivery_matches_reference_sql(spark, fresh_store, odd, name):
+def test_odd_delivery_matches_expected_sql(spark, fresh_store, odd, name):
     _compare(spark, odd[0], odd[1], name)
