@@ -12,27 +12,46 @@ bounded by ``max_buckets``, travel to a single task and are broadcast back.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 4_000_000
 MAX_BUCKETS = 65_536
 
 
+def _stats_of(df: DataFrame, id_col: str) -> DataFrame:
+    return df.agg(
+        F.min(id_col).cast("long").alias("lo"), F.max(id_col).cast("long").alias("hi"),
+        F.count(F.lit(1)).alias("n"),
+    )
+
+
+def key_stats(frames: dict[str, tuple[DataFrame, str]]) -> dict[str, Row]:
+    """Id range and row count of several tables, gathered in one Spark job (one row per table)."""
+    parts = [_stats_of(df, id_col).select(F.lit(name).alias("table"), "lo", "hi", "n")
+             for name, (df, id_col) in frames.items()]
+    return {r["table"]: r for r in reduce(lambda a, b: a.unionByName(b), parts).collect()}
+
+
 def dense_keys(
     df: DataFrame,
     id_col: str,
     key_col: str,
     key_type: str = "int",
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    stats: Row | None = None,
 ) -> DataFrame:
     """Add ``key_col`` numbering rows densely by ``id_col`` ascending; the key comes first.
 
     Ids must be unique for the numbering to be deterministic; duplicates are a
-    constraint violation that the loaders reject before publishing.
+    constraint violation that the loaders reject before publishing.  The id
+    range only sizes the buckets, so ``stats`` gathered earlier (see
+    ``key_stats``) may be passed in; stale figures cost balance, never correctness.
     """
-    stats = df.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if stats is None:
+        stats = _stats_of(df, id_col).first()
     cols = [F.col(key_col)] + [F.col(c) for c in df.columns]
     if stats is None or stats["n"] == 0 or stats["lo"] is None:
         return df.withColumn(key_col, F.row_number().over(Window.orderBy(id_col)).cast(key_type)).select(cols)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from paddock.functions.laptime import lap_time_ms
 from paddock.functions.status import status_category, status_category_bi
 from paddock.functions.typed import as_date, as_decimal, as_double, as_int, as_long, as_text
-from paddock.operators.keys import dense_keys
+from paddock.operators.keys import dense_keys, key_stats
 from paddock.sources.raw import RawTables
 
 DIMENSIONS = ["dim_driver", "dim_constructor", "dim_circuit", "dim_status", "dim_race"]
@@ -286,14 +286,27 @@ class Warehouse:
 
     @classmethod
     def from_raw(cls, raw: RawTables) -> "Warehouse":
-        dim_circuit = load_dim_circuit(raw["circuits"])
+        """Key the five dimensions; their id statistics are gathered in a single job."""
+        conformed = {
+            "dim_driver": (conform_drivers(raw["drivers"]), "driver_id"),
+            "dim_constructor": (conform_constructors(raw["constructors"]), "constructor_id"),
+            "dim_circuit": (conform_circuits(raw["circuits"]), "circuit_id"),
+            "dim_status": (conform_status(raw["status_codes"]), "status_id"),
+            "dim_race": (raw["races"].select(as_long(raw["races"], "raceId").alias("race_id")), "race_id"),
+        }
+        stats = key_stats(conformed)
+
+        def keyed(name: str, df: DataFrame) -> DataFrame:
+            return dense_keys(df, NATURAL_IDS[name], SURROGATE_KEYS[name], stats=stats[name])
+
+        dim_circuit = keyed("dim_circuit", conformed["dim_circuit"][0])
         return cls(
             raw=raw,
-            dim_driver=load_dim_driver(raw["drivers"]),
-            dim_constructor=load_dim_constructor(raw["constructors"]),
+            dim_driver=keyed("dim_driver", conformed["dim_driver"][0]),
+            dim_constructor=keyed("dim_constructor", conformed["dim_constructor"][0]),
             dim_circuit=dim_circuit,
-            dim_status=load_dim_status(raw["status_codes"]),
-            dim_race=load_dim_race(raw["races"], dim_circuit),
+            dim_status=keyed("dim_status", conformed["dim_status"][0]),
+            dim_race=keyed("dim_race", conform_races(raw["races"], dim_circuit)),
         )
 
     def results(self) -> DataFrame:
