@@ -87,9 +87,7 @@ def full_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     published warehouse unchanged.
     """
     wh = _wh(spark, raw_dir)
-    range_sources = wh.results().select(
-        "result_id", "points", "points_source", "fastest_lap_speed", "speed_source"
-    )
+    range_sources = _range_sources(wh)
     staged = Store(spark).publish(
         wh.tables(), lambda s: quality.constraint_check(s, range_sources=range_sources)
     )
@@ -101,10 +99,15 @@ def full_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count long, dropped_rows long")
 
 
+def _range_sources(wh: Warehouse) -> DataFrame:
+    """Points and lap speed as delivered, before narrowing to decimals (no joins needed)."""
+    return warehouse.conform_result_rows(wh.raw["results"]).select("result_id", "points_source", "speed_source")
+
+
 def constraint_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every broken load rule of the conformed warehouse; empty means it may be published."""
     wh = _wh(spark, raw_dir)
-    range_sources = wh.results().select("points", "points_source", "fastest_lap_speed", "speed_source")
-    return quality.constraint_check(wh.tables(), range_sources=range_sources)
+    return quality.constraint_check(wh.tables(), range_sources=_range_sources(wh))
 
 
 # ------------------------------------------------------------------ analytics

@@ -98,8 +98,8 @@ def points_gap(wh: Warehouse, year: int = 2024) -> DataFrame:
 
 def _reliability_counts(results: DataFrame) -> DataFrame:
     known = results.filter(F.col("status_key").isNotNull())
-    return known.groupBy("constructor_key", "series_id", "year").agg(
-        F.any_value("constructor_name").alias("constructor_name"),
+    # The name depends on the key; grouping by it keeps the aggregate hash-based.
+    return known.groupBy("constructor_key", "constructor_name", "series_id", "year").agg(
         F.count(F.lit(1)).alias("total_entries"),
         _count_if(F.col("status_category") == MECHANICAL).alias("mechanical_failures"),
         _count_if(F.col("status_category") == ACCIDENT).alias("accidents"),
@@ -133,9 +133,7 @@ def avg_positions_gained(wh: Warehouse, year: int = 2023, min_races: int = 5) ->
     """Mean places gained from a real grid slot per driver-season, for drivers with enough starts."""
     starts = wh.results().filter((F.col("year") == year) & (F.col("grid") > 0))
     delta = F.col("grid") - F.col("position_order")
-    per_driver = starts.groupBy(*DRIVER_SEASON).agg(
-        F.any_value("forename").alias("forename"),
-        F.any_value("surname").alias("surname"),
+    per_driver = starts.groupBy(*DRIVER_SEASON, "forename", "surname").agg(
         F.count(F.lit(1)).alias("races_completed"),
         F.sum(delta).alias("_gain"),
         F.count(delta).alias("_gain_n"),
@@ -243,11 +241,10 @@ def teammate_head_to_head(wh: Warehouse, year: int = 2023) -> DataFrame:
         pairs.groupBy(
             "constructor_key", F.col("series_id_a").alias("series_id"), F.col("year_a").alias("year"),
             F.col("driver_key_a").alias("driver_a_key"), F.col("driver_key_b").alias("driver_b_key"),
+            F.col("constructor_name_a").alias("constructor_name"),
+            F.col("name_a").alias("driver_a"), F.col("name_b").alias("driver_b"),
         )
         .agg(
-            F.any_value("constructor_name_a").alias("constructor_name"),
-            F.any_value("name_a").alias("driver_a"),
-            F.any_value("name_b").alias("driver_b"),
             _count_if(F.col("position_order_a") < F.col("position_order_b")).alias("a_wins"),
             _count_if(F.col("position_order_a") > F.col("position_order_b")).alias("b_wins"),
             F.count(F.lit(1)).alias("races_together"),
@@ -310,8 +307,7 @@ def season_summary(wh: Warehouse) -> DataFrame:
 def constructor_season_scorecard(wh: Warehouse) -> DataFrame:
     """Per constructor-season: points, position, wins, podiums and reliability counts."""
     res = wh.results()
-    cards = res.groupBy("constructor_key", *SEASON).agg(
-        F.any_value("constructor_name").alias("constructor_name"),
+    cards = res.groupBy("constructor_key", "constructor_name", *SEASON).agg(
         F.count(F.lit(1)).alias("entries"),
         F.sum("points").alias("points"),
         _count_if(F.col("position_order") == 1).alias("wins"),

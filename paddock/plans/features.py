@@ -107,21 +107,19 @@ def grid_delta_running_avg(wh: Warehouse) -> DataFrame:
 def latest_per_group(wh: Warehouse) -> DataFrame:
     """End-of-season reliability: the last season-to-date row of each driver-season.
 
-    ``max_by`` keeps the latest row per group with a partial aggregate, so no
-    second sort is needed on top of the reliability window.
+    The last row is the one whose running number equals the season's row
+    count; that count uses the same window partitioning as the running
+    figures, so Spark adds neither a shuffle nor a sort for it.
     """
-    rows = add_reliability(results_base(wh))
-    last = F.max_by(
-        F.struct("forename", "surname", "races_so_far", "finishes_so_far", "reliability_rate"),
-        # Same order as the season window: NULL dates last, then result id.
-        F.struct(F.col("race_date").isNull(), F.col("race_date"), F.col("result_id")),
-    )
+    base = results_base(wh)
+    rows = add_reliability(base)
+    season = season_order(base.columns)
+    season_rows = F.count(F.lit(1)).over(season.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
-        rows.groupBy("driver_key", "series_id", "year").agg(last.alias("_last"))
-        .select(
-            "driver_key", "_last.forename", "_last.surname", "series_id", "year",
-            "_last.races_so_far", "_last.finishes_so_far", "_last.reliability_rate",
-        )
+        rows.withColumn("_season_rows", season_rows)
+        .filter(F.col("races_so_far") == F.col("_season_rows"))
+        .select("driver_key", "forename", "surname", "series_id", "year", "races_so_far", "finishes_so_far",
+                "reliability_rate")
     )
 
 
@@ -200,9 +198,7 @@ def driver_season_scorecard(wh: Warehouse) -> DataFrame:
     """Per driver-season: points, final position, wins, podiums, mean gain and final reliability."""
     res = wh.results()
     delta = F.when(F.col("grid") > 0, F.col("grid") - F.col("position_order"))
-    cards = res.groupBy("driver_key", "series_id", "year").agg(
-        F.any_value("forename").alias("forename"),
-        F.any_value("surname").alias("surname"),
+    cards = res.groupBy("driver_key", "series_id", "year", "forename", "surname").agg(
         F.count(F.lit(1)).alias("entries"),
         F.sum("points").alias("points"),
         F.count_if(F.col("position_order") == 1).alias("wins"),

@@ -200,8 +200,8 @@ def _violation(table: str, rule: str, column: str, count: F.Column) -> list[F.Co
 def constraint_check(tables: dict[str, DataFrame], range_sources: DataFrame | None = None) -> DataFrame:
     """One row per (table, rule, column) that has violations; empty means the load may be published.
 
-    ``range_sources`` carries the result rows with the values before they
-    were narrowed to decimals (``points_source``, ``speed_source``).
+    ``range_sources`` carries ``result_id`` with the values before they were
+    narrowed to decimals (``points_source``, ``speed_source``).
     """
     frames: list[DataFrame] = []
     for table, rules in ROW_RULES.items():
@@ -226,12 +226,28 @@ def constraint_check(tables: dict[str, DataFrame], range_sources: DataFrame | No
         parent_keys = tables[parent].select(key).distinct()
         missing = tables[table].select(key).filter(F.col(key).isNotNull()).join(parent_keys, key, "left_anti")
         frames.append(missing.agg(*_violation(table, "reference", key, F.count(F.lit(1)))))
-    if range_sources is not None:
-        for column, source in RANGE_RULES:
-            bad = F.col(source).isNotNull() & ~F.isnan(F.col(source)) & F.col(column).isNull()
-            frames.append(range_sources.agg(*_violation("fact_race_results", "range", column, F.count_if(bad))))
+    if range_sources is not None and "fact_race_results" in tables:
+        frames.append(range_violations(tables["fact_race_results"], range_sources))
     return _union(frames).filter(F.col("violations") > 0)
 
 
+def range_violations(fact: DataFrame, sources: DataFrame) -> DataFrame:
+    """Fact rows whose points or lap speed did not fit their decimal type.
+
+    Only fact rows with a NULL decimal can violate, so just those (normally
+    none) are joined to the source values by result id.
+    """
+    narrowed = [column for column, _ in RANGE_RULES]
+    candidates = fact.filter(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in narrowed])).select(
+        "result_id", *narrowed
+    )
+    joined = candidates.join(sources.select("result_id", *[s for _, s in RANGE_RULES]), "result_id")
+    frames = []
+    for column, source in RANGE_RULES:
+        bad = F.col(source).isNotNull() & ~F.isnan(F.col(source)) & F.col(column).isNull()
+        frames.append(joined.agg(*_violation("fact_race_results", "range", column, F.count_if(bad))))
+    return _union(frames)
+
+
 def empty_violations(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], VIOLATION_SCHEMA)

@@ -44,9 +44,8 @@ def test_constraint_rules_report_each_violation(spark):
     drivers = [driver(1, "Ada", "Example", code="TOOLONGCODE!"), driver(2, "Bo", "\\N")]
     raw = delivery(spark, drivers, [race(1, 2023, 1)], [result(1, 1, 1, 1, 1, points=12345.5)])
     wh = Warehouse.from_raw(raw)
-    found = quality.constraint_check(
-        wh.tables(), range_sources=wh.results()
-    ).collect()
+    sources = wh.results().select("result_id", "points_source", "speed_source")
+    found = quality.constraint_check(wh.tables(), range_sources=sources).collect()
     got = {(r["table_name"], r["rule"], r["column_name"]): r["violations"] for r in found}
     assert got == {
         ("dim_driver", "length", "code"): 1,
