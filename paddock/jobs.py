@@ -508,3 +508,35 @@ def end_to_end_refresh(spark: SparkSession, raw_dir: str, run_id: str | None = N
         ("csv", lambda: bi_csv_export(spark, cleaned, True, f"{run_dir}/dashboard_extract_csv").count()),
     ]
     return run_steps(spark, run_dir, steps)
+
+
+# --------------------------------------------------------- reconciliation etc.
+
+def row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows of each warehouse table and of the extract, next to the rows they were built from."""
+    wh = _wh(spark, raw_dir)
+    tables = wh.tables()
+    tables["dashboard_extract"] = dashboards.bi_view(wh)
+    sources = {
+        "dim_driver": ("drivers", wh.raw["drivers"]),
+        "dim_constructor": ("constructors", wh.raw["constructors"]),
+        "dim_circuit": ("circuits", wh.raw["circuits"]),
+        "dim_status": ("status_codes", wh.raw["status_codes"]),
+        "dim_race": ("races", wh.raw["races"]),
+        "fact_race_results": ("results", wh.raw["results"]),
+        "fact_qualifying": ("qualifying", wh.raw["qualifying"]),
+        "dashboard_extract": ("fact_race_results", tables["fact_race_results"]),
+    }
+    return quality.row_counts(tables, sources)
+
+
+def pit_stop_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stops, total, mean and longest stop time per driver and race, copies counted once."""
+    from paddock.plans.pit_stops import pit_stop_summary as summary
+
+    raw = RawTables(spark, raw_dir)
+    return summary(raw["pit_stops"], raw["races"])
+
+
+def qualifying_to_finish(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.qualifying_to_finish(_wh(spark, raw_dir))

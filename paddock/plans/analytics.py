@@ -321,3 +321,30 @@ def constructor_season_scorecard(wh: Warehouse) -> DataFrame:
         "constructor_key", "constructor_name", "series_id", "year", "entries", "points", "season_position",
         "wins", "podiums", "mechanical_failures", "accidents", "finishes",
     )
+
+
+def qualifying_to_finish(wh: Warehouse) -> DataFrame:
+    """Per driver-season: mean qualifying place against mean finishing order (exact, 2 dp).
+
+    Each qualifying row is paired with the driver's best finishing order in
+    that race (a driver can hold two result rows in one race), so no row is
+    counted twice.
+    """
+    quali = wh.qualifying().select("race_key", "driver_key", F.col("position").alias("qualifying_position"))
+    finish = wh.results().groupBy("race_key", "driver_key", "series_id", "year", "forename", "surname").agg(
+        F.min("position_order").alias("finish_position")
+    )
+    paired = quali.join(finish, ["race_key", "driver_key"], "inner")
+    gained = F.col("qualifying_position") - F.col("finish_position")
+    per_driver = paired.groupBy("driver_key", "forename", "surname", "series_id", "year").agg(
+        F.count(F.lit(1)).alias("races"),
+        F.sum("qualifying_position").alias("_q"), F.count("qualifying_position").alias("_qn"),
+        F.sum("finish_position").alias("_f"), F.count("finish_position").alias("_fn"),
+        F.sum(gained).alias("_g"), F.count(gained).alias("_gn"),
+    )
+    return per_driver.select(
+        "driver_key", "forename", "surname", "series_id", "year", "races",
+        ratio_half_up(F.col("_q"), F.col("_qn"), 2, 10).alias("avg_qualifying_position"),
+        ratio_half_up(F.col("_f"), F.col("_fn"), 2, 10).alias("avg_finish_position"),
+        ratio_half_up(F.col("_g"), F.col("_gn"), 2, 10).alias("avg_places_gained_from_qualifying"),
+    )

@@ -251,3 +251,22 @@ def range_violations(fact: DataFrame, sources: DataFrame) -> DataFrame:
 
 def empty_violations(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], VIOLATION_SCHEMA)
+
+
+# -------------------------------------------------------------- reconciliation
+
+def row_counts(tables: dict[str, DataFrame], sources: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """Rows of each output table next to the rows of the table it was built from.
+
+    ``sources`` maps an output table to (source table name, source DataFrame);
+    a fact is reconciled against its raw table, the extract against the fact.
+    """
+    frames = []
+    for name, df in tables.items():
+        source_name, source = sources[name]
+        out = df.agg(F.count(F.lit(1)).alias("row_count")).withColumn("_k", F.lit(name))
+        src = source.agg(F.count(F.lit(1)).alias("source_rows")).withColumn("_k", F.lit(name))
+        frames.append(out.join(src, "_k").select(
+            F.col("_k").alias("table_name"), "row_count", F.lit(source_name).alias("source_table"), "source_rows",
+        ))
+    return _union(frames)

@@ -68,6 +68,7 @@ ODD_NAMES = [
     "null_profile", "clean_raw_tables", "orphan_check", "sentinel_rows", "driver_career_enrichment",
     "load_dim_driver", "load_fact_race_results", "championship_progression", "feature_store",
     "constructor_reliability", "bi_view_extract", "grid_delta_distribution", "teammate_head_to_head",
+    "pit_stop_summary", "row_counts", "qualifying_to_finish",
 ]
 
 

@@ -88,3 +88,15 @@ def test_jdbc_round_trip_is_identical(spark):
     ).withColumn("d", F.to_date(F.lit("2024-03-01"))).withColumn("p", F.lit(12.5).cast("decimal(6,2)"))
     out = roundtrip(spark, {"t_example": (df, "k")}, partitions=3).first()
     assert (out["rows_written"], out["rows_read"], out["identical"]) == (39, 39, True)
+
+
+def test_csv_exports_convert_to_cleaned_parquet(spark, scratch):
+    # A made-up export with null tokens, padding and a quoted comma.
+    base = scratch + "/csv-exports"
+    rows = [("1", "Circuit, North", "\\N"), ("2", " \\N ", "120"), ("3", "Plain", "")]
+    spark.createDataFrame(rows, "circuitId string, name string, alt string").coalesce(1) \
+        .write.mode("overwrite").options(**files.CSV_OPTIONS).csv(base + "/circuits.csv")
+    summary = files.csv_to_parquet(spark, base, scratch + "/csv-cleaned", ["circuits"]).first()
+    assert (summary["rows"], summary["columns"], summary["nulls_before"], summary["nulls_after"]) == (3, 3, 1, 3)
+    back = spark.read.parquet(scratch + "/csv-cleaned/circuits.parquet").orderBy("circuitId").collect()
+    assert [tuple(r) for r in back] == [("1", "Circuit, North", None), ("2", None, "120"), ("3", "Plain", None)]
