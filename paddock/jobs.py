@@ -234,8 +234,12 @@ def bi_view_extract(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Store(spark).publish({"dashboard_extract": view})["dashboard_extract"]
 
 
-def bi_csv_export(spark: SparkSession, raw_dir: str, single_file: bool = True, path: str | None = None) -> DataFrame:
-    """Export the extract as headered CSV (replacing the earlier export) and read it back typed."""
+def bi_csv_export(spark: SparkSession, raw_dir: str, single_file: bool = False, path: str | None = None) -> DataFrame:
+    """Export the extract as headered CSV (replacing the earlier export) and read it back typed.
+
+    The export is written in parallel part files; ``single_file`` asks for one
+    file, for tools that must open a single CSV.
+    """
     target = path or output_root(spark) + "/exports/dashboard_extract_csv"
     files.write_csv(_view(spark, raw_dir), target, single_file=single_file)
     return files.read_csv(spark, target, dashboards.VIEW_SCHEMA_DDL)
@@ -443,12 +447,14 @@ def jdbc_roundtrip(spark: SparkSession, raw_dir: str, url: str | None = None, pa
                    properties: dict[str, str] | None = None) -> DataFrame:
     """Copy the seven warehouse tables to a relational database and read them back in key ranges.
 
-    The tables are staged to Parquet first, so the written rows and the rows
-    compared against are the same materialised data.
+    The tables are staged to Parquet under the checkpoint folder first (a
+    lineage cut), so the written rows and the rows compared against are the
+    same materialised data.
     """
     from paddock.sources.jdbc import roundtrip
+    from paddock.sources.store import checkpoint_root
 
-    staged = Store(spark, output_root(spark) + "/jdbc_staging").publish(_wh(spark, raw_dir).tables())
+    staged = Store(spark, checkpoint_root(spark) + "/jdbc_staging").publish(_wh(spark, raw_dir).tables())
     tables = {name: (staged[name], warehouse.SURROGATE_KEYS[name]) for name in warehouse.TABLES}
     return roundtrip(spark, tables, url, partitions, properties)
 

@@ -42,7 +42,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from the session's checkpoint directory; when a session has none
     (local runs), a folder under the store root is used.
     """
-    checkpoint = spark.sparkContext.getCheckpointDir()
+    checkpoint = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if checkpoint:
         return checkpoint.rstrip("/")
     return output_root(spark) + "/_checkpoints"
