@@ -66,7 +66,7 @@ def load_dim_race(spark: SparkSession, raw_dir: str) -> DataFrame:
 def load_fact_race_results(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
     staged = _publish_one(spark, "fact_race_results", wh.fact_race_results())
-    dropped = wh.raw["results"].count() - staged.count()
+    dropped = wh.raw.as_delivered("results").count() - staged.count()
     log.info("fact_race_results: %d rows dropped for an unknown race, driver or constructor", dropped)
     return staged
 
@@ -74,7 +74,7 @@ def load_fact_race_results(spark: SparkSession, raw_dir: str) -> DataFrame:
 def load_fact_qualifying(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
     staged = _publish_one(spark, "fact_qualifying", wh.fact_qualifying())
-    dropped = wh.raw["qualifying"].count() - staged.count()
+    dropped = wh.raw.as_delivered("qualifying").count() - staged.count()
     log.info("fact_qualifying: %d rows dropped for an unknown race, driver or constructor", dropped)
     return staged
 
@@ -91,7 +91,8 @@ def full_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     staged = Store(spark).publish(
         wh.tables(), lambda s: quality.constraint_check(s, range_sources=range_sources)
     )
-    raw_counts = {"fact_race_results": wh.raw["results"].count(), "fact_qualifying": wh.raw["qualifying"].count()}
+    raw_counts = {"fact_race_results": wh.raw.as_delivered("results").count(),
+                  "fact_qualifying": wh.raw.as_delivered("qualifying").count()}
     rows = []
     for name in warehouse.TABLES:
         n = staged[name].count()

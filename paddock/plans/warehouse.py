@@ -260,19 +260,23 @@ def enrich_qualifying(
     )
 
 
-def load_fact_race_results(enriched_results: DataFrame) -> DataFrame:
+def load_fact_race_results(enriched_results: DataFrame, stats=None) -> DataFrame:
     """Published shape of the results fact, keyed 1..n by result id."""
     cols = [c for c in FACT_RESULT_COLUMNS if c != "result_key"]
-    return dense_keys(enriched_results.select(cols), "result_id", "result_key", "long")
+    return dense_keys(enriched_results.select(cols), "result_id", "result_key", "long", stats=stats)
 
 
-def load_fact_qualifying(enriched_qualifying: DataFrame) -> DataFrame:
+def load_fact_qualifying(enriched_qualifying: DataFrame, stats=None) -> DataFrame:
     cols = [c for c in FACT_QUALIFYING_COLUMNS if c != "qualify_key"]
-    return dense_keys(enriched_qualifying.select(cols), "qualify_id", "qualify_key", "long")
+    return dense_keys(enriched_qualifying.select(cols), "qualify_id", "qualify_key", "long", stats=stats)
 
 
 # ----------------------------------------------------------------- warehouse
 
+def _ids(df: DataFrame, source: str, name: str) -> DataFrame:
+    return df.select(as_long(df, source).alias(name))
+
+
 @dataclass
 class Warehouse:
     """The conformed warehouse of one delivery, as lazy DataFrames."""
@@ -283,6 +287,7 @@ class Warehouse:
     dim_circuit: DataFrame
     dim_status: DataFrame
     dim_race: DataFrame
+    stats: dict | None = None
 
     @classmethod
     def from_raw(cls, raw: RawTables) -> "Warehouse":
@@ -293,6 +298,10 @@ class Warehouse:
             "dim_circuit": (conform_circuits(raw["circuits"]), "circuit_id"),
             "dim_status": (conform_status(raw["status_codes"]), "status_id"),
             "dim_race": (raw["races"].select(as_long(raw["races"], "raceId").alias("race_id")), "race_id"),
+            # Fact keys are sized from the raw ids: a superset of the kept rows,
+            # which is all bucket sizing needs, without running the joins.
+            "fact_race_results": (_ids(raw.as_delivered("results"), "resultId", "result_id"), "result_id"),
+            "fact_qualifying": (_ids(raw.as_delivered("qualifying"), "qualifyId", "qualify_id"), "qualify_id"),
         }
         stats = key_stats(conformed)
 
@@ -307,6 +316,7 @@ class Warehouse:
             dim_circuit=dim_circuit,
             dim_status=keyed("dim_status", conformed["dim_status"][0]),
             dim_race=keyed("dim_race", conform_races(raw["races"], dim_circuit)),
+            stats=stats,
         )
 
     def results(self) -> DataFrame:
@@ -322,11 +332,14 @@ class Warehouse:
             self.dim_race, self.dim_driver, self.dim_constructor,
         )
 
+    def _stats(self, name: str):
+        return (self.stats or {}).get(name)
+
     def fact_race_results(self) -> DataFrame:
-        return load_fact_race_results(self.results())
+        return load_fact_race_results(self.results(), self._stats("fact_race_results"))
 
     def fact_qualifying(self) -> DataFrame:
-        return load_fact_qualifying(self.qualifying())
+        return load_fact_qualifying(self.qualifying(), self._stats("fact_qualifying"))
 
     def tables(self) -> dict[str, DataFrame]:
         return {

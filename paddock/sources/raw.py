@@ -111,6 +111,12 @@ class RawTables:
     def path(self, name: str) -> str:
         return raw_path(self.raw_dir, name)
 
+    def as_delivered(self, name: str) -> DataFrame:
+        """The table without spreading, for scans that need no parallel parsing (counts, id ranges)."""
+        if self.raw_dir:
+            return read_raw(self.spark, self.raw_dir, name)
+        return self[name]
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "RawTables":
         """Wrap DataFrames that stand in for a delivery (for example CSV loads or a stream batch)."""

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,9 +76,10 @@ def remove_own(spark: SparkSession, path: str) -> None:
 class Store:
     """Versioned tables under one root folder with an append-only commit log."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, parallel_writes: int = 4):
         self.spark = spark
         self.root = (root or output_root(spark)).rstrip("/")
+        self.parallel_writes = max(1, parallel_writes)
 
     def table_path(self, name: str, version: str) -> str:
         return f"{self.root}/tables/{name}/v={version}"
@@ -127,8 +129,11 @@ class Store:
         versions = {name: version for name in tables}
         staged = {}
         try:
-            for name, df in tables.items():
-                staged[name] = self.stage(name, df, version)
+            # Independent writes run as concurrent Spark jobs, so small tables
+            # do not wait behind the large ones.
+            with ThreadPoolExecutor(max_workers=min(self.parallel_writes, len(tables))) as pool:
+                futures = {name: pool.submit(self.stage, name, df, version) for name, df in tables.items()}
+                staged = {name: f.result() for name, f in futures.items()}
             if validate is not None:
                 violations = validate(staged).collect()
                 if violations:
