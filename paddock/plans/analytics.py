@@ -186,7 +186,7 @@ def rolling_form_report(wh: Warehouse, year: int = 2023, surname: str | None = N
     return rows.select(
         "result_id", "driver_key", "forename", "surname", "series_id", "round", "race_date", "points",
         mean_half_up(F.sum("points").over(w), F.count("points").over(w), 2, 2, 10).alias("rolling_5race_form"),
-    ).orderBy("driver_key", "round", "result_id")
+    )
 
 
 def driver_history(wh: Warehouse, surname: str | None = None, n: int = 10) -> DataFrame:
@@ -265,7 +265,6 @@ def season_coverage(wh: Warehouse, min_year: int = 2023) -> DataFrame:
         wh.dim_race.filter(F.col("year") >= min_year)
         .groupBy(*SEASON)
         .agg(F.count_distinct("round").alias("races_count"), F.max("race_date").alias("last_race"))
-        .orderBy(*SEASON)
     )
 
 
@@ -300,7 +299,6 @@ def season_summary(wh: Warehouse) -> DataFrame:
             "series_id", "year", "races_count", "last_race", "entries", "drivers", "constructors",
             "total_points", "leader_driver_key", "leader_points", "runner_up_points",
         )
-        .orderBy(*SEASON)
     )
 
 

@@ -129,9 +129,7 @@ def top_driver_progression(view: DataFrame, year: int = 2023, n: int = 5) -> Dat
     top = top_names(rows, F.sum("points"), n)
     per_round = keep_names(rows, top).groupBy("driver_name", "round").agg(F.sum("points").alias("round_points"))
     running = Window.partitionBy("driver_name").orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
-    return per_round.withColumn("cumulative_points", F.sum("round_points").over(running)).orderBy(
-        "driver_name", "round"
-    )
+    return per_round.withColumn("cumulative_points", F.sum("round_points").over(running))
 
 
 def failure_rate_heatmap(view: DataFrame, first_year: int = 2019, last_year: int = 2024) -> DataFrame:
@@ -209,7 +207,7 @@ def kpi_totals(view: DataFrame, first_year: int = 2020, last_year: int = 2024) -
 def points_by_season(view: DataFrame, first_year: int = 2020, last_year: int = 2024,
                      excluded: Sequence[str] = ()) -> DataFrame:
     rows = member_filter(years(view, first_year, last_year), excluded, "exclude")
-    return rows.groupBy("driver_name", "year").agg(F.sum("points").alias("points")).orderBy("driver_name", "year")
+    return rows.groupBy("driver_name", "year").agg(F.sum("points").alias("points"))
 
 
 def _retirements(view: DataFrame, by: str, total_name: str) -> DataFrame:
