@@ -73,13 +73,20 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+# Published tables whose readers filter by year: stored in one folder per year.
+# (The feature store is read whole for model training, so it stays unpartitioned.)
+PARTITIONED = {"dashboard_extract": "year"}
+
+
 class Store:
     """Versioned tables under one root folder with an append-only commit log."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, parallel_writes: int = 4):
+    def __init__(self, spark: SparkSession, root: str | None = None, parallel_writes: int = 4,
+                 partitioned: dict[str, str] | None = None):
         self.spark = spark
         self.root = (root or output_root(spark)).rstrip("/")
         self.parallel_writes = max(1, parallel_writes)
+        self.partitioned = dict(PARTITIONED if partitioned is None else partitioned)
 
     def table_path(self, name: str, version: str) -> str:
         return f"{self.root}/tables/{name}/v={version}"
@@ -89,10 +96,30 @@ class Store:
         return f"{self.root}/tables/_commits"
 
     def stage(self, name: str, df: DataFrame, version: str) -> DataFrame:
-        """Write a table version (not yet visible) and return it read back, lineage cut."""
+        """Write a table version (not yet visible) and return it read back, lineage cut.
+
+        Tables listed in ``partitioned`` are laid out in one folder per value of
+        their partition column, so readers filtering on it skip the rest.
+        """
         path = self.table_path(name, version)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        writer = df.write.mode("overwrite")
+        column = self.partitioned.get(name)
+        if column:
+            writer = writer.partitionBy(column)
+        writer.parquet(path)
+        return self._read_version(name, path, df.columns)
+
+    def _read_version(self, name: str, path: str, columns: list[str] | None = None) -> DataFrame:
+        df = self.spark.read.parquet(path)
+        if name in self.partitioned:
+            # Partition discovery puts the partition column last; restore the table's order.
+            order = columns or self._column_order(name)
+            if order:
+                df = df.select(*order)
+        return df
+
+    def _column_order(self, name: str) -> list[str] | None:
+        return None
 
     def commit(self, versions: dict[str, str]) -> None:
         """Make the staged versions visible together, with one single-file append."""
@@ -112,11 +139,15 @@ class Store:
         latest = log.groupBy("table_name").agg(F.max("version").alias("version")).collect()
         return {r["table_name"]: r["version"] for r in latest}
 
-    def read(self, name: str) -> DataFrame | None:
+    def read(self, name: str, columns: list[str] | None = None) -> DataFrame | None:
+        """The published version of a table (None before its first publish).
+
+        For a partitioned table pass ``columns`` to get the published column order.
+        """
         version = self.current_versions().get(name)
         if version is None:
             return None
-        return self.spark.read.parquet(self.table_path(name, version))
+        return self._read_version(name, self.table_path(name, version), columns)
 
     def publish(self, tables: dict[str, DataFrame], validate=None) -> dict[str, DataFrame]:
         """Stage all tables, validate the staged data, then commit them together.
