@@ -218,9 +218,20 @@ def sorted_preview(spark: SparkSession, raw_dir: str, n: int = 5, end: str = "he
 
 
 def feature_store(spark: SparkSession, raw_dir: str, window: int = 5) -> DataFrame:
-    """Build the feature table and publish it as Parquet, replacing the earlier version."""
-    table = features.feature_store(_wh(spark, raw_dir), window)
-    return Store(spark).publish({"feature_store": table})["feature_store"]
+    """Build the feature table and publish it as Parquet, replacing the earlier version.
+
+    The enriched results feed three branches (season windows and both sides of
+    the teammate pairs), so they are persisted for the duration of the write.
+    """
+    from pyspark import StorageLevel
+
+    wh = _wh(spark, raw_dir)
+    base = features.results_base(wh).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        table = features.feature_store(wh, window, base)
+        return Store(spark).publish({"feature_store": table})["feature_store"]
+    finally:
+        base.unpersist()
 
 
 # ----------------------------------------------------------------- dashboards

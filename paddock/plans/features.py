@@ -181,17 +181,36 @@ def teammate_delta_mean(wh: Warehouse) -> DataFrame:
     )
 
 
-def feature_store(wh: Warehouse, window: int = 5) -> DataFrame:
+def teammate_differences(base: DataFrame) -> DataFrame:
+    """(driver_key, race_key, teammate_finish_delta) for every ordered teammate pair.
+
+    Both sides of the self-join are the same narrow projection, so Spark
+    shuffles it once and reuses the exchange for the other side.
+    """
+    cars = base.select("race_key", "constructor_key", "driver_key", "position_order")
+    own, mate = cars.alias("own"), cars.alias("mate")
+    return (
+        own.join(mate, (F.col("own.race_key") == F.col("mate.race_key"))
+                 & (F.col("own.constructor_key") == F.col("mate.constructor_key"))
+                 & (F.col("own.driver_key") != F.col("mate.driver_key")))
+        .select(
+            F.col("own.driver_key").alias("driver_key"), F.col("own.race_key").alias("race_key"),
+            (F.col("mate.position_order") - F.col("own.position_order")).cast("int").alias("teammate_finish_delta"),
+        )
+    )
+
+
+def feature_store(wh: Warehouse, window: int = 5, base: DataFrame | None = None) -> DataFrame:
     """The per-result feature table (23 columns).
 
     Each result is joined on (driver, race) to every teammate difference, so a
     driver in a team of k >= 2 cars has k - 1 rows per race; a lone entrant
-    keeps one row with a NULL difference.
+    keeps one row with a NULL difference.  ``base`` may be a persisted
+    ``results_base`` shared by the season features and the pairs.
     """
-    base = results_base(wh)
+    base = base if base is not None else results_base(wh)
     features = add_grid_delta(add_reliability(add_rolling_form(base, window)))
-    deltas = teammate_delta_rows(base).select("driver_key", "race_key", "teammate_finish_delta")
-    return features.join(deltas, ["driver_key", "race_key"], "left").select(FEATURE_COLUMNS)
+    return features.join(teammate_differences(base), ["driver_key", "race_key"], "left").select(FEATURE_COLUMNS)
 
 
 def driver_season_scorecard(wh: Warehouse) -> DataFrame:
