@@ -15,5 +15,5 @@ win AS (
   WINDOW w AS (PARTITION BY driver_key, year ORDER BY round, result_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
 )
 SELECT result_id, driver_key, forename, surname, series_id, round, race_date, points,
-       CASE WHEN (n) > 0 THEN CAST(sign(cents) * ((abs(cents) * 200 + (n)) // (2 * (n))) / 100.0 AS DECIMAL(10,2)) END AS rolling_5race_form
+       CASE WHEN n > 0 THEN CAST(sign(cents) * ((abs(cents) * 2 + n) // (2 * n)) / 100.0 AS DECIMAL(10,2)) END AS rolling_5race_form
 FROM win

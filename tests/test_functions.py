@@ -74,3 +74,11 @@ def test_half_even_on_doubles(spark):
     df = spark.createDataFrame([(1, 16), (3, 16), (2, 3)], "f int, r int")
     got = [r[0] for r in df.select(half_even(F.col("f") / F.col("r") * 100, 1)).collect()]
     assert got == [6.2, 18.8, 66.7]
+
+
+def test_exact_mean_of_decimals(spark):
+    from paddock.functions.rounding import mean_half_up
+    df = spark.createDataFrame([("10.00", 1), ("25.00", 2), ("0.05", 2), ("-0.05", 2), ("1.00", 3)], "t string, n long")
+    got = [r[0] for r in df.select(
+        mean_half_up(F.col("t").cast("decimal(16,2)"), F.col("n"), 2, 2).cast("string")).collect()]
+    assert got == ["10.00", "12.50", "0.03", "-0.03", "0.33"]
