@@ -417,12 +417,6 @@ def driver_career_enrichment(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _career_enrichment(wh.dim_driver, wh.raw["driver_careers"])
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "logging", "Sequence", "DataFrame", "SparkSession", "F", "Warehouse", "RawTables",
-    "PublishError", "Store", "output_root", "RAW_TABLES", "log", "analytics", "dashboards", "features",
-    "quality", "warehouse", "files", "approx_quartiles", "exact_quartiles", "DASHBOARD_VIEW",
-}]
-
 
 # ------------------------------------------------------------------ streaming
 
