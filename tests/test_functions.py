@@ -82,3 +82,45 @@ def test_exact_mean_of_decimals(spark):
     got = [r[0] for r in df.select(
         mean_half_up(F.col("t").cast("decimal(16,2)"), F.col("n"), 2, 2).cast("string")).collect()]
     assert got == ["10.00", "12.50", "0.03", "-0.03", "0.33"]
+
+
+def _python_lap_ms(text):
+    """Plain-Python statement of the lap-time rule, for comparison with the Spark expression."""
+    import re
+    if text is None:
+        return None
+    t = text.strip()
+    if t in ("", "\\N") or "_" in t or re.search(r"[^0-9+\-.:eE]", t):
+        return None
+    parts = t.split(":")
+    try:
+        if len(parts) == 2:
+            if not re.fullmatch(r"[+-]?[0-9]+", parts[0]):
+                return None
+            value = (int(parts[0]) * 60 + float(parts[1])) * 1000
+        elif len(parts) == 1:
+            value = float(parts[0]) * 1000
+        else:
+            return None
+    except ValueError:
+        return None
+    if value != value or value in (float("inf"), float("-inf")):
+        return None
+    ms = round(value)
+    return ms if -2**31 <= ms < 2**31 else None
+
+
+@pytest.mark.parametrize("delivery", ["sf0.001", "odd"])
+def test_lap_times_of_every_delivered_text(spark, delivery):
+    import os
+    from tests.conftest import data_root
+    folder = os.path.join(data_root(), delivery)
+    if not os.path.isdir(folder):
+        folder = os.path.join(os.path.dirname(data_root().rstrip("/")), delivery)
+    texts = spark.read.parquet(f"{folder}/results.parquet").select(F.col("fastestLapTime").alias("s"))
+    for q in ("q1", "q2", "q3"):
+        texts = texts.unionByName(spark.read.parquet(f"{folder}/qualifying.parquet").select(F.col(q).alias("s")))
+    rows = texts.distinct().select("s", lap_time_ms("s").alias("ms")).collect()
+    assert len(rows) > 100
+    mismatches = [(r["s"], r["ms"], _python_lap_ms(r["s"])) for r in rows if r["ms"] != _python_lap_ms(r["s"])]
+    assert mismatches == []
