@@ -298,10 +298,6 @@ class Warehouse:
             "dim_circuit": (conform_circuits(raw["circuits"]), "circuit_id"),
             "dim_status": (conform_status(raw["status_codes"]), "status_id"),
             "dim_race": (raw["races"].select(as_long(raw["races"], "raceId").alias("race_id")), "race_id"),
-            # Fact keys are sized from the raw ids: a superset of the kept rows,
-            # which is all bucket sizing needs, without running the joins.
-            "fact_race_results": (_ids(raw.as_delivered("results"), "resultId", "result_id"), "result_id"),
-            "fact_qualifying": (_ids(raw.as_delivered("qualifying"), "qualifyId", "qualify_id"), "qualify_id"),
         }
         stats = key_stats(conformed)
 
@@ -333,7 +329,19 @@ class Warehouse:
         )
 
     def _stats(self, name: str):
-        return (self.stats or {}).get(name)
+        """Id statistics for a table's keys; the two facts' are gathered together on first use.
+
+        Fact keys are sized from the raw ids: a superset of the kept rows,
+        which is all bucket sizing needs, without running the key joins.
+        Queries that never read fact keys never pay for this scan.
+        """
+        self.stats = self.stats or {}
+        if name in FACTS and name not in self.stats:
+            self.stats.update(key_stats({
+                "fact_race_results": (_ids(self.raw.as_delivered("results"), "resultId", "result_id"), "result_id"),
+                "fact_qualifying": (_ids(self.raw.as_delivered("qualifying"), "qualifyId", "qualify_id"), "qualify_id"),
+            }))
+        return self.stats.get(name)
 
     def fact_race_results(self) -> DataFrame:
         return load_fact_race_results(self.results(), self._stats("fact_race_results"))
