@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.rounding import half_even, ratio_half_up
 from paddock.functions.status import FINISHED
+from paddock.operators.sorting import sorted_rows
 from paddock.plans.warehouse import Warehouse
 
 BASE_COLUMNS = [
@@ -243,10 +244,4 @@ def driver_season_scorecard(wh: Warehouse) -> DataFrame:
 def sorted_preview(wh: Warehouse, n: int = 5, end: str = "head") -> DataFrame:
     """First or last n results in race-date order, presented ascending."""
     base = results_base(wh).select("result_id", "driver_key", "race_date", "points")
-    asc = [F.col("race_date").asc_nulls_last(), F.col("result_id").asc()]
-    if end == "head":
-        return base.orderBy(*asc).limit(n)
-    if end != "tail":
-        raise ValueError("end must be 'head' or 'tail'")
-    desc = [F.col("race_date").desc_nulls_first(), F.col("result_id").desc()]
-    return base.orderBy(*desc).limit(n).orderBy(*asc)
+    return sorted_rows(base, [("race_date", True), ("result_id", True)], n, end)

@@ -100,3 +100,15 @@ def test_csv_exports_convert_to_cleaned_parquet(spark, scratch):
     assert (summary["rows"], summary["columns"], summary["nulls_before"], summary["nulls_after"]) == (3, 3, 1, 3)
     back = spark.read.parquet(scratch + "/csv-cleaned/circuits.parquet").orderBy("circuitId").collect()
     assert [tuple(r) for r in back] == [("1", "Circuit, North", None), ("2", None, "120"), ("3", "Plain", None)]
+
+
+def test_sorted_rows_head_and_tail(spark):
+    from paddock.operators.sorting import sorted_rows
+    df = spark.createDataFrame([(1, None), (2, 5), (3, 5), (4, 1), (5, 9)], "id int, v int")
+    # Descending puts the NULL first, ascending puts it last.
+    keys = [("v", False), ("id", True)]
+    assert [r["id"] for r in sorted_rows(df, keys).collect()] == [1, 5, 2, 3, 4]
+    assert [r["id"] for r in sorted_rows(df, keys, 2).collect()] == [1, 5]
+    assert [r["id"] for r in sorted_rows(df, keys, 2, "tail").collect()] == [3, 4]
+    up = [("v", True), ("id", True)]
+    assert [r["id"] for r in sorted_rows(df, up, 2, "tail").collect()] == [5, 1]
