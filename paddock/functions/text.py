@@ -19,7 +19,8 @@ from pyspark.sql.types import DataType, DecimalType, IntegerType
 # and next-line.  Java's plain \s misses the non-breaking space.
 WHITESPACE = r"[\p{Z}\x{0009}-\x{000D}\x{0085}]"
 
-# A whole cell that is blank or exactly \N once surrounding white space is ignored.
+# A whole cell that is blank or exactly \N once surrounding white space is ignored
+# (the rule as a regular expression; ``is_missing`` is the equivalent fast form).
 MISSING_PATTERN = "^" + WHITESPACE + r"*(\\N)?" + WHITESPACE + "*$"
 
 # The same white space as literal characters, for ``translate``: tab to carriage
@@ -32,7 +33,6 @@ WHITESPACE_CHARS = (
     + "\u2028\u2029\u202f\u205f\u3000"
 )
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 

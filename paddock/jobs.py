@@ -20,7 +20,7 @@ from paddock.plans.careers import driver_career_enrichment as _career_enrichment
 from paddock.plans.warehouse import Warehouse
 from paddock.sources import files
 from paddock.sources.raw import RAW_TABLES, RawTables
-from paddock.sources.store import PublishError, Store, output_root
+from paddock.sources.store import Store, output_root
 
 log = logging.getLogger(__name__)
 

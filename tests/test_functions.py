@@ -124,3 +124,21 @@ def test_lap_times_of_every_delivered_text(spark, delivery):
     assert len(rows) > 100
     mismatches = [(r["s"], r["ms"], _python_lap_ms(r["s"])) for r in rows if r["ms"] != _python_lap_ms(r["s"])]
     assert mismatches == []
+
+
+def test_fast_missing_test_equals_the_regex_rule(spark):
+    import os
+    from functools import reduce
+    from pyspark.sql.types import StringType
+    from paddock.functions.text import MISSING_PATTERN, WHITESPACE_CHARS, is_missing
+    from paddock.sources.raw import RAW_TABLES, RawTables
+    from tests.conftest import data_root
+    raw = RawTables(spark, os.path.join(data_root(), "sf0.001"))
+    cells = []
+    for t in RAW_TABLES:
+        df = raw[t]
+        cells += [df.select(F.col(f.name).alias("s")) for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    crafted = [c + "\\N" + c for c in WHITESPACE_CHARS] + [c * 3 for c in WHITESPACE_CHARS] + ["\u200b", "\\N\u200b", "x\u00a0"]
+    values = reduce(lambda a, b: a.unionByName(b), cells).unionByName(one_column(spark, crafted)).distinct()
+    diff = values.filter(~is_missing("s").eqNullSafe(F.col("s").rlike(MISSING_PATTERN)))
+    assert diff.count() == 0
