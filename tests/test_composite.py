@@ -54,3 +54,26 @@ def test_run_resumes_at_the_first_unfinished_step(spark, scratch):
     status = run_steps(spark, run_dir, [("a", step("a")), ("b", step("b")), ("c", step("c"))])
     assert calls == ["a", "b", "b", "c"]
     assert [tuple(r) for r in status.collect()] == [("a", "skipped"), ("b", "done"), ("c", "done")]
+
+
+def test_dashboard_tiles_equal_the_single_queries(spark, fresh_store):
+    from paddock.sources.store import output_root
+    folder = os.path.join(data_root(), "sf0.001")
+    tiles = {r["tile"]: r["row_count"] for r in jobs.dashboard_refresh(spark, folder).collect()}
+    target = output_root(spark) + "/dashboards"
+    for name in ("driver_standings", "kpi_totals", "dnfs_by_team", "constructor_finish_rate", "season_leader"):
+        tile = spark.read.parquet(f"{target}/{name}")
+        single = getattr(jobs, name)(spark, folder)
+        assert tiles[name] == tile.count()
+        assert _rows(tile.select(single.columns)) == _rows(single), name
+
+
+def test_end_to_end_run_resumes_from_its_log(spark, fresh_store):
+    folder = os.path.join(data_root(), "sf0.001")
+    first = [tuple(r) for r in jobs.end_to_end_refresh(spark, folder, run_id="example-run").collect()]
+    again = [tuple(r) for r in jobs.end_to_end_refresh(spark, folder, run_id="example-run").collect()]
+    steps = ["manifest", "clean", "full_load", "feature_store", "extract", "csv"]
+    assert first == [(s, "done") for s in steps]
+    assert again == [(s, "skipped") for s in steps]
+    fact = Store(spark).read("fact_race_results")
+    assert fact.count() == jobs.load_fact_race_results(spark, folder).count()
