@@ -9,6 +9,11 @@ source's checkpoint remembers which files were processed, so a restart
 resumes where it stopped and a file delivered again under the same name adds
 nothing.
 
+Both streams also drop rows they have already seen, keyed by result id and a
+hash of the whole row, so the same rows delivered again under another file
+name add nothing either; two different rows that share an id are both kept.
+The state holds two longs per row; on a cluster use the RocksDB state store.
+
 ``standings`` keeps season points, entries and wins per driver in Spark's
 state store (no watermark: a late result for an early race still counts).
 The rows updated by each batch are appended to an upsert log; the current
@@ -33,6 +38,10 @@ INGEST_COLUMNS = [
 
 STANDINGS_KEY = ["series_id", "year", "driver_id"]
 
+# Part of every stream folder: a checkpoint only resumes the query shape that
+# wrote it, so a change to a stream's operators takes a new layout number.
+STREAM_LAYOUT = "2"
+
 
 def source_tag(path: str) -> str:
     """Short stable tag of a source path, so each source keeps its own checkpoint and output."""
@@ -52,6 +61,12 @@ def read_results_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.load(path)
 
 
+def unseen_rows(stream: DataFrame) -> DataFrame:
+    """Drop rows identical to one already streamed (same result id and same values)."""
+    row_hash = F.xxhash64(*[F.col(c) for c in stream.columns])
+    return stream.withColumn("_row_hash", row_hash).dropDuplicates(["resultId", "_row_hash"]).drop("_row_hash")
+
+
 def _ids(static: DataFrame, source: str, name: str) -> DataFrame:
     return static.select(F.col(source).alias(name)).filter(F.col(name).isNotNull()).distinct() \
         .withColumn(f"_{name}_known", F.lit(True))
@@ -95,7 +110,7 @@ def ingest_results(
             rows.unpersist()
 
     query = (
-        read_results_stream(spark, source, max_files_per_trigger).writeStream
+        unseen_rows(read_results_stream(spark, source, max_files_per_trigger)).writeStream
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -143,7 +158,7 @@ def run_standings(
         batch.write.mode("overwrite").parquet(f"{target}/updates/_batch={batch_id}")
 
     query = (
-        standings_updates(read_results_stream(spark, source, max_files_per_trigger), races, drivers)
+        standings_updates(unseen_rows(read_results_stream(spark, source, max_files_per_trigger)), races, drivers)
         .writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
@@ -164,5 +179,5 @@ def current_standings(spark: SparkSession, target: str) -> DataFrame:
 
 def stream_locations(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     """(output folder, checkpoint folder) of a streaming job for one source."""
-    tag = source_tag(source)
+    tag = f"layout{STREAM_LAYOUT}-{source_tag(source)}"
     return f"{output_root(spark)}/streams/{job}/{tag}", f"{checkpoint_root(spark)}/{job}/{tag}"

@@ -40,7 +40,10 @@ def test_ingest_resumes_without_duplicates(spark, scratch):
     first = stream.read_ingested(spark, target).count()
     _copy_files(spark, parts[2:], source, start=2)
     stream.ingest_results(spark, source + "/*", *args)
-    # Running again with nothing new adds nothing.
+    # Running again with nothing new adds nothing, and neither do the same rows
+    # delivered again under another file name.
+    stream.ingest_results(spark, source + "/*", *args)
+    _copy_files(spark, parts[:1], source, start=7)
     stream.ingest_results(spark, source + "/*", *args)
     got = stream.read_ingested(spark, target)
     quarantined = stream.read_ingested(spark, target, "quarantine")
@@ -65,6 +68,8 @@ def test_standings_equal_the_batch_computation(spark, scratch):
     stream.run_standings(spark, source + "/*", raw["races"], raw["drivers"], target, checkpoint, 1)
     _copy_files(spark, parts[::-1][2:], source, start=2)
     stream.run_standings(spark, source + "/*", raw["races"], raw["drivers"], target, checkpoint, 1)
+    _copy_files(spark, parts[:1], source, start=9)
+    stream.run_standings(spark, source + "/*", raw["races"], raw["drivers"], target, checkpoint, 1)
     got = stream.current_standings(spark, target)
     expected = stream.standings_updates(raw["results"], raw["races"], raw["drivers"])
     assert sorted(got.collect()) == sorted(expected.select(got.columns).collect())
