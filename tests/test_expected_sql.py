@@ -75,3 +75,30 @@ ODD_NAMES = [
 @pytest.mark.parametrize("name", ODD_NAMES)
 def test_odd_delivery_matches_expected_sql(spark, fresh_store, odd, name):
     _compare(spark, odd[0], odd[1], name)
+
+
+def test_constraint_check_on_a_delivery_with_violations(spark, scratch):
+    import tempfile
+    from tests.builders import delivery, driver, race, result
+    # A made-up delivery that breaks several load rules on purpose.
+    drivers = [driver(1, "Ada", "Example", code="TOOLONGCODE!"), driver(2, "Bo", "\\N"),
+               driver(2, "Bo", "Again"), driver(3, "X" * 101, "Y")]
+    races = [race(1, 2023, 1), race(2, 2023, 2, circuit=999)]
+    races[1]["name"] = "A very long sponsor title " * 7
+    results = [result(1, 1, 1, 1, 1, points=12345.5), result(2, 1, 3, 1, 2, fastestLapSpeed="123456.5"),
+               result(3, 2, 2, 2, 3), result(3, 2, 1, 1, 4)]
+    raw = delivery(spark, drivers, races, results)
+    folder = tempfile.mkdtemp(prefix="violations-", dir=scratch)
+    for name in RAW_TABLES:
+        raw[name].coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    got = jobs.constraint_check(spark, folder)
+    con = _duck(folder)
+    res = con.execute(expected_sql("constraint_check"))
+    assert got.columns == [d[0] for d in res.description]
+    got_rows, want = _rows(got.collect()), _rows(res.fetchall())
+    assert got_rows == want
+    rules = {(r[0], r[1], r[2]) for r in got_rows}
+    assert {("dim_driver", "unique", "driver_id"), ("dim_driver", "length", "code"),
+            ("dim_driver", "not_null", "surname"), ("dim_driver", "length", "forename"),
+            ("dim_race", "length", "name"), ("fact_race_results", "unique", "result_id"),
+            ("fact_race_results", "range", "points"), ("fact_race_results", "range", "fastest_lap_speed")} <= rules
