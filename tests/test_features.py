@@ -165,3 +165,13 @@ def test_later_races_never_change_earlier_features(spark):
     cut = features.feature_store(Warehouse.from_raw(delivery(spark, [driver(1, "Ada", "Example")], races[:3], res[:3])))
     first_three = full.filter(F.col("round") <= 3).orderBy("result_id").collect()
     assert first_three == cut.orderBy("result_id").collect()
+
+
+def test_failure_rate_matrix_leaves_absent_pairs_empty(spark):
+    races = [race(1, 2022, 1), race(2, 2023, 1)]
+    res = [result(1, 1, 1, 1, 1, status=3), result(2, 1, 2, 1, 2, status=1), result(3, 2, 3, 2, 1, status=1)]
+    drivers = [driver(i, f"F{i}", f"S{i}") for i in range(1, 4)]
+    view = dashboards.bi_view(Warehouse.from_raw(delivery(spark, drivers, races, res)))
+    matrix = dashboards.failure_rate_matrix(dashboards.failure_rate_heatmap(view, 2022, 2023), [2022, 2023])
+    got = {r["constructor_name"]: (r["2022"], r["2023"]) for r in matrix.collect()}
+    assert got == {"Team 1": (0.5, None), "Team 2": (None, 0.0)}
