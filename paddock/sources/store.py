@@ -16,6 +16,7 @@ cluster).
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -107,19 +108,19 @@ class Store:
         if column:
             writer = writer.partitionBy(column)
         writer.parquet(path)
-        return self._read_version(name, path, df.columns)
+        if column:
+            # An empty partitioned table has no data files to infer a schema from,
+            # so the schema is kept beside the data (hidden from Parquet readers).
+            self.spark.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1) \
+                .write.mode("overwrite").text(f"{path}/_schema")
+        return self._read_version(name, path)
 
     def _read_version(self, name: str, path: str, columns: list[str] | None = None) -> DataFrame:
-        df = self.spark.read.parquet(path)
-        if name in self.partitioned:
-            # Partition discovery puts the partition column last; restore the table's order.
-            order = columns or self._column_order(name)
-            if order:
-                df = df.select(*order)
-        return df
-
-    def _column_order(self, name: str) -> list[str] | None:
-        return None
+        if name not in self.partitioned:
+            return self.spark.read.parquet(path)
+        schema = StructType.fromJson(json.loads(self.spark.read.text(f"{path}/_schema").first()[0]))
+        # Partition discovery puts the partition column last; restore the table's order.
+        return self.spark.read.schema(schema).parquet(path).select(*(columns or schema.fieldNames()))
 
     def commit(self, versions: dict[str, str]) -> None:
         """Make the staged versions visible together, with one single-file append."""
@@ -142,7 +143,7 @@ class Store:
     def read(self, name: str, columns: list[str] | None = None) -> DataFrame | None:
         """The published version of a table (None before its first publish).
 
-        For a partitioned table pass ``columns`` to get the published column order.
+        Partitioned tables come back in their published column order.
         """
         version = self.current_versions().get(name)
         if version is None:

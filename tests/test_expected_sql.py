@@ -102,3 +102,22 @@ def test_constraint_check_on_a_delivery_with_violations(spark, scratch):
             ("dim_driver", "not_null", "surname"), ("dim_driver", "length", "forename"),
             ("dim_race", "length", "name"), ("fact_race_results", "unique", "result_id"),
             ("fact_race_results", "range", "points"), ("fact_race_results", "range", "fastest_lap_speed")} <= rules
+
+
+@pytest.fixture(scope="module")
+def empty(spark, scratch):
+    import tempfile
+    from paddock.sources.raw import RAW_SCHEMAS
+    folder = tempfile.mkdtemp(prefix="empty-", dir=scratch)
+    for name, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder, _duck(folder)
+
+
+EMPTY_NAMES = ["bi_view_extract", "full_load", "feature_store", "results_stream_ingest", "kpi_totals",
+               "grid_delta_distribution", "season_summary", "clean_raw_tables", "constraint_check"]
+
+
+@pytest.mark.parametrize("name", EMPTY_NAMES)
+def test_empty_delivery_matches_expected_sql(spark, fresh_store, empty, name):
+    _compare(spark, empty[0], empty[1], name)
