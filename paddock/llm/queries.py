@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.columns import read_table
 from paddock.llm.decontaminate import leak_report
+from paddock.llm.html_text import extract_main_text
 from paddock.llm.line_dedup import remove_repeated_lines
 from paddock.llm.mix import mix_sources
 from paddock.llm.top_k import top_k_inner_products
@@ -44,3 +45,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
