@@ -36,3 +36,15 @@ def add_by_batch(df: DataFrame, name: str, kind: DataType, values: Callable[[pa.
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, name])
 
     return df.mapInArrow(run, StructType([*df.schema.fields]).add(name, kind))
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` computed once and read from the shared checkpoint folder from then on.
+
+    The folder is the session's own; where it has none, one under the warehouse is set.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        warehouse = df.sparkSession.conf.get("spark.sql.warehouse.dir")
+        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", f"{warehouse}/checkpoints"))
+    return df.checkpoint()

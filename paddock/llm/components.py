@@ -1,0 +1,33 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paddock.llm.columns import checkpointed
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of `links` (a, b): root is the smallest node it reaches.
+
+    Each round links the larger neighbours of a node, then the smaller ones, to its smallest
+    neighbour, until all components are stars. That takes about as many rounds as the
+    logarithm of the longest path. Neighbours are only ever reduced to their minimum, so a
+    node with very many links is no bottleneck.
+    """
+    links = checkpointed(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = None
+    while True:
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("least"))
+        small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+        links = checkpointed(small.where("a != b").distinct())
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+                links.select("b", "b").distinct()
+            )
+        state = now

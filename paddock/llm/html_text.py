@@ -34,7 +34,7 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup td th time tt u var wbr br".split()
 )
-_HIDDEN = frozenset("head title button".split())
+_HIDDEN = frozenset("head title button label legend".split())
 #: Elements that end an open element of the same group when they begin.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 

@@ -10,6 +10,7 @@ from paddock.llm.decontaminate import leak_report
 from paddock.llm.html_text import extract_main_text
 from paddock.llm.line_dedup import remove_repeated_lines
 from paddock.llm.mix import mix_sources
+from paddock.llm.near_duplicates import find_near_duplicates
 from paddock.llm.top_k import top_k_inner_products
 from paddock.llm.toxicity import train_toxicity
 
@@ -51,3 +52,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return find_near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "class_id")

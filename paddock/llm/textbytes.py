@@ -83,3 +83,22 @@ class SpanHasher:
             return np.zeros(0, np.uint64)
         with np.errstate(over="ignore"):
             return mix((self._sums[length:] - self._sums[:count]) * SpanHasher._inverses[:count])
+
+#: Letters, digits and non-ASCII bytes, lower-cased; everything else is a gap between words.
+WORD_BYTES = np.array(
+    [b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8
+)
+
+
+def token_spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, first): runs of True in `inside`, cut at row borders.
+
+    `offsets` bounds the rows; tokens first[i]:first[i + 1] belong to row i.
+    """
+    edge = np.zeros(len(inside) + 1, bool)
+    edge[offsets] = True
+    before = np.concatenate([[False], inside[:-1]]) if len(inside) else inside
+    after = np.concatenate([inside[1:], [False]]) if len(inside) else inside
+    starts = np.flatnonzero(inside & (~before | edge[:-1]))
+    ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
+    return starts, ends, np.searchsorted(starts, offsets)

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.columns import checkpointed
+
 #: Vectors in a leaf of a ball tree.
 LEAF = 128
 #: Vectors of a shard and queries of a block: what one task holds at a time.
@@ -149,7 +151,7 @@ def top_k_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale
     if shards == 1:
         found = first
     else:
-        first = first.checkpoint()
+        first = checkpointed(first)
         floors = _best(first, k).select("query_id", (-F.get("best", F.lit(k - 1))["minus"]).alias("floor"))
         away = (
             queries.join(floors, "query_id", "left")
