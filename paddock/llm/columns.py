@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -38,13 +39,26 @@ def add_by_batch(df: DataFrame, name: str, kind: DataType, values: Callable[[pa.
     return df.mapInArrow(run, StructType([*df.schema.fields]).add(name, kind))
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder; where it has none, one under the warehouse is set."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", f"{warehouse}/checkpoints"))
+    return context.getCheckpointDir()
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
-    """`df` computed once and read from the shared checkpoint folder from then on.
+    """`df` computed once and read from the shared checkpoint folder from then on."""
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint()
 
-    The folder is the session's own; where it has none, one under the warehouse is set.
+
+def stored(df: DataFrame) -> DataFrame:
+    """`df` written as Parquet under the shared checkpoint folder and read back.
+
+    Smaller than a checkpoint for tables with long texts, and columns can be left unread.
     """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        warehouse = df.sparkSession.conf.get("spark.sql.warehouse.dir")
-        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", f"{warehouse}/checkpoints"))
-    return df.checkpoint()
+    folder = f"{checkpoint_folder(df.sparkSession)}/table-{uuid.uuid4()}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

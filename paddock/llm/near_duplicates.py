@@ -144,6 +144,9 @@ def find_near_duplicates(
 ) -> DataFrame:
     """`docs` with the class of each document: the smallest key among its near-duplicates.
 
+    A second column, `result_col` with "_text" added, is a number that differs between classes
+    even where unrelated documents repeat a key.
+
     Two texts are linked if they share at least `similarity` of their different five-word runs
     in the same order; letter case and punctuation do not count. Classes are the connected groups.
 
@@ -155,7 +158,7 @@ def find_near_duplicates(
     Null and empty texts, and texts without words, form one class. Repeated rows are in the
     same class. A class whose keys are all null has a null class. An empty table stays empty.
     """
-    docs = without(docs, result_col).withColumn("near text", F.xxhash64(F.coalesce(text_col, F.lit(""))))
+    docs = without(docs, result_col, f"{result_col}_text").withColumn("near text", F.xxhash64(F.coalesce(text_col, F.lit(""))))
     nodes = docs.select(F.col("near text").alias("id"), F.col(key_col).alias("key"), F.coalesce(text_col, F.lit("")).alias("text"))
     keys = nodes.groupBy("id").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
 
@@ -189,5 +192,5 @@ def find_near_duplicates(
 
     rooted = keys.join(classes, F.col("id") == F.col("node"), "left").select("id", "key", F.coalesce("root", "id").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("key").alias(result_col))
-    found = rooted.join(smallest, "root").select(F.col("id").alias("near text"), result_col)
+    found = rooted.join(smallest, "root").select(F.col("id").alias("near text"), result_col, F.col("root").alias(f"{result_col}_text"))
     return docs.join(found, "near text").drop("near text")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paddock.llm.columns import read_table
 from paddock.llm.decontaminate import leak_report
 from paddock.llm.html_text import extract_main_text
+from paddock.llm.language_model import score_texts
 from paddock.llm.line_dedup import remove_repeated_lines
 from paddock.llm.mix import mix_sources
 from paddock.llm.near_duplicates import find_near_duplicates
@@ -57,3 +58,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return find_near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "class_id")
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a seventh of the documents is held out of training."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return score_texts(docs, ~held_out).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.tokens").alias("n_tokens"),
+        F.col("language.known").alias("n_known"),
+        F.col("language.train_tokens").alias("train_tokens"),
+        F.col("language.base").alias("base_score"),
+        F.col("language.score").alias("score"),
+    )
