@@ -12,6 +12,7 @@ from paddock.llm.language_model import score_texts
 from paddock.llm.line_dedup import remove_repeated_lines
 from paddock.llm.mix import mix_sources
 from paddock.llm.near_duplicates import find_near_duplicates
+from paddock.llm.repeated_passages import remove_repeated_passages
 from paddock.llm.top_k import top_k_inner_products
 from paddock.llm.toxicity import train_toxicity
 
@@ -73,3 +74,15 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.col("language.base").alias("base_score"),
         F.col("language.score").alias("score"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere."""
+    cut = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id",
+        F.col("repeats.bytes").alias("n_bytes"),
+        F.col("repeats.removed").alias("n_removed"),
+        F.size("repeats.spans").cast("long").alias("n_spans"),
+        F.sha2("repeats.kept", 256).alias("kept_sha256"),
+    )
