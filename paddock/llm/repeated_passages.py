@@ -104,7 +104,10 @@ def _rows(**columns: np.ndarray) -> pa.RecordBatch:
 
 
 class Splitters:
-    """Fingerprints that divide suffixes evenly over buckets."""
+    """Beginnings of fingerprints that divide suffixes evenly over buckets.
+
+    The 52 bits that are compared are what percentiles, being doubles, give back exactly.
+    """
 
     def __init__(self, keys: np.ndarray, buckets: int):
         keys = np.sort(keys)
@@ -112,17 +115,17 @@ class Splitters:
 
     def bucket(self, keys: np.ndarray, spread: np.ndarray) -> np.ndarray:
         """The bucket of each key; one equal to several splitters is spread over theirs."""
-        low, high = np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right")
+        low, high = np.searchsorted(self.keys, keys >> 12, "left"), np.searchsorted(self.keys, keys >> 12, "right")
         return low + (spread & 0x7FFFFFFF) % (high - low + 1)
 
     def shared(self, keys: np.ndarray) -> np.ndarray:
-        return np.isin(keys, self.keys)
+        return np.isin(keys >> 12, self.keys)
 
 
 def _place_splitters(sample: DataFrame, key: str) -> Splitters:
     buckets = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = [i / (16 * buckets) for i in range(16 * buckets + 1)]
-    found = sample.agg(F.percentile_approx(key, cuts, 100_000)).first()[0]
+    found = sample.agg(F.percentile_approx(F.shiftright(key, 12), cuts, 100_000)).first()[0]
     return Splitters(np.array(found or [], np.int64), buckets)
 
 
