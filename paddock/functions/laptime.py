@@ -3,7 +3,7 @@
 ``M:SS.mmm`` gives ``(M * 60 + SS.mmm) * 1000`` with ``M`` an optionally
 signed integer; a bare ``SS.mmm`` gives ``SS.mmm * 1000``.  Seconds may exceed
 59 and may carry a sign or an exponent.  The result is rounded half to even.
-Two colons, letters, ``inf``, ``nan`` and digit separators give NULL; a regex
+Times too long for an integer, two colons, letters, ``inf``, ``nan`` and digit separators give NULL; a regex
 guard runs first because Spark's casts accept forms such as ``1d`` or ``inf``.
 """
 
@@ -25,8 +25,8 @@ def lap_time_ms(c: Column | str) -> Column:
     t = squeezed(c)
     minutes = F.regexp_extract(t, MINUTES_SECONDS_PATTERN, 1)
     seconds = F.regexp_extract(t, MINUTES_SECONDS_PATTERN, 2)
-    with_minutes = (minutes.cast("bigint") * 60 + seconds.cast("double")) * 1000
-    plain = t.cast("double") * 1000
+    with_minutes = (minutes.try_cast("double") * 60 + seconds.try_cast("double")) * 1000
+    plain = t.try_cast("double") * 1000
     # regexp_extract gives '' when the text does not match, so one pattern
     # both validates and splits ``M:SS.mmm``.
     ms = (

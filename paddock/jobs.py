@@ -14,10 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.quantiles import approx_quartiles, exact_quartiles
+from paddock.operators.quantiles import approx_quartiles
 from paddock.plans import analytics, dashboards, features, quality, warehouse
 from paddock.plans.careers import driver_career_enrichment as _career_enrichment
-from paddock.plans.warehouse import Warehouse
+from paddock.plans.warehouse import PublishedWarehouse, Warehouse
 from paddock.sources import files
 from paddock.sources.raw import RAW_TABLES, RawTables
 from paddock.sources.store import Store, output_root
@@ -36,11 +36,21 @@ def _view(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ------------------------------------------------------------- warehouse loads
 
 def _publish_one(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Publish one table, aborting on a repeated natural id."""
+    """Publish one table, aborting on a repeated natural id.
+
+    Tables loaded one by one are kept apart from the warehouse, whose keys a
+    merge may have assigned in another order: its facts always find their own
+    drivers, teams and races.
+    """
     def validate(staged):
         rules = quality.constraint_check({name: staged[name]})
         return rules.filter(F.col("rule") == "unique")
-    return Store(spark).publish({name: df}, validate)[name]
+    return Store(spark, output_root(spark) + "/single_loads").publish({name: df}, validate)[name]
+
+
+def _report_dropped(name: str, delivered: int, kept: int) -> None:
+    if delivered > kept:
+        log.warning("%s: %d rows dropped for an unknown race, driver or constructor", name, delivered - kept)
 
 
 def load_dim_driver(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -66,21 +76,19 @@ def load_dim_race(spark: SparkSession, raw_dir: str) -> DataFrame:
 def load_fact_race_results(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
     staged = _publish_one(spark, "fact_race_results", wh.fact_race_results())
-    dropped = wh.raw.as_delivered("results").count() - staged.count()
-    log.info("fact_race_results: %d rows dropped for an unknown race, driver or constructor", dropped)
+    _report_dropped("fact_race_results", wh.raw.as_delivered("results").count(), staged.count())
     return staged
 
 
 def load_fact_qualifying(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
     staged = _publish_one(spark, "fact_qualifying", wh.fact_qualifying())
-    dropped = wh.raw.as_delivered("qualifying").count() - staged.count()
-    log.info("fact_qualifying: %d rows dropped for an unknown race, driver or constructor", dropped)
+    _report_dropped("fact_qualifying", wh.raw.as_delivered("qualifying").count(), staged.count())
     return staged
 
 
 def full_load(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Rebuild all seven tables, validate them, publish them together, and report counts.
+    """Rebuild all seven tables, dimensions first, validate, publish them together, and report counts.
 
     Keys are recomputed from scratch, so a rerun on the same input gives
     identical tables.  A violation raises ``PublishError`` and leaves the
@@ -88,9 +96,13 @@ def full_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     """
     wh = _wh(spark, raw_dir)
     range_sources = _range_sources(wh)
-    staged = Store(spark).publish(
-        wh.tables(), lambda s: quality.constraint_check(s, range_sources=range_sources)
+    store = Store(spark)
+    staged = store.publish(
+        wh.dimensions(),
+        validate=lambda s: quality.constraint_check(s, range_sources=range_sources),
+        then=lambda s: wh.with_dimensions(s).facts(),
     )
+    follow_published(spark, store)
     raw_counts = {"fact_race_results": wh.raw.as_delivered("results").count(),
                   "fact_qualifying": wh.raw.as_delivered("qualifying").count()}
     rows = []
@@ -240,12 +252,21 @@ DASHBOARD_VIEW = "vw_dashboard"
 
 
 def bi_view_extract(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Create or replace the dashboard view, and publish its typed extract."""
+    """Create or replace the dashboard view, and publish its typed extract.
+
+    The view follows the warehouse: each later load points it at the tables published then.
+    """
     view = _view(spark, raw_dir)
     view.createOrReplaceTempView(DASHBOARD_VIEW)
     return Store(spark).publish({"dashboard_extract": view})["dashboard_extract"]
 
 
+def follow_published(spark: SparkSession, store: Store) -> None:
+    """Point an existing dashboard view at the warehouse tables just published."""
+    if spark.catalog.tableExists(DASHBOARD_VIEW):
+        dashboards.bi_view(PublishedWarehouse(store)).createOrReplaceTempView(DASHBOARD_VIEW)
+
+
 def bi_csv_export(spark: SparkSession, raw_dir: str, single_file: bool = False, path: str | None = None) -> DataFrame:
     """Export the extract as headered CSV (replacing the earlier export) and read it back typed.
 
@@ -358,12 +379,7 @@ def grid_vs_finish(spark: SparkSession, raw_dir: str, year: int = 2023, names: S
 
 
 def grid_delta_distribution(spark: SparkSession, raw_dir: str, first_year: int = 2020, last_year: int = 2024) -> DataFrame:
-    rows = dashboards.years(_view(spark, raw_dir), first_year, last_year)
-    q = exact_quartiles(rows, "driver_name", "grid_delta")
-    return q.select(
-        "driver_name", F.col("count").alias("starts"), F.col("min").cast("int").alias("min_delta"),
-        "q1", "median", "q3", F.col("max").cast("int").alias("max_delta"),
-    )
+    return dashboards.grid_delta_distribution(_view(spark, raw_dir), first_year, last_year)
 
 
 def grid_delta_quantiles_approx(spark: SparkSession, raw_dir: str, first_year: int = 2020, last_year: int = 2024,
@@ -469,7 +485,10 @@ def incremental_load(spark: SparkSession, raw_dir: str, store_root: str | None =
     """Merge the delivery into the published warehouse by natural id; report inserted, updated, unchanged."""
     from paddock.plans.incremental import incremental_load as merge
 
-    return merge(RawTables(spark, raw_dir), Store(spark, store_root))
+    store = Store(spark, store_root)
+    report = merge(RawTables(spark, raw_dir), store)
+    follow_published(spark, store)
+    return report
 
 
 def sql_analytics_suite(spark: SparkSession, raw_dir: str, year: int = 2023, surname: str | None = None,
@@ -494,21 +513,21 @@ def dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     from paddock.plans.refresh import refresh_dashboards
 
     extract = bi_view_extract(spark, raw_dir)
-    return refresh_dashboards(extract, output_root(spark) + "/dashboards")
+    return refresh_dashboards(extract, Store(spark, output_root(spark) + "/dashboards"))
 
 
 def end_to_end_refresh(spark: SparkSession, raw_dir: str, run_id: str | None = None,
                        dataset: str = "race-history") -> DataFrame:
     """Manifest, cleaning, full load, feature store, extract and CSV, as one restartable run.
 
-    Every finished step is logged under the run's folder; running again with
-    the same ``run_id`` resumes at the first unfinished step.  The load and
+    Every finished step is logged under the run's folder.  After a stop, running
+    again resumes at the first unfinished step; after a finished run a new one
+    begins.  ``run_id`` names a run explicitly.  The load and
     everything after it read the cleaned tables.
     """
-    from paddock.plans.refresh import run_steps
-    from paddock.sources.store import new_version
+    from paddock.plans.refresh import run_steps, unfinished_run
 
-    run_id = run_id or new_version()
+    run_id = run_id or unfinished_run(spark, f"{output_root(spark)}/runs", raw_dir, last_step="csv")
     run_dir = f"{output_root(spark)}/runs/{run_id}"
     cleaned = f"{run_dir}/cleaned"
     steps = [
@@ -517,7 +536,7 @@ def end_to_end_refresh(spark: SparkSession, raw_dir: str, run_id: str | None = N
         ("full_load", lambda: full_load(spark, cleaned).count()),
         ("feature_store", lambda: feature_store(spark, cleaned).count()),
         ("extract", lambda: bi_view_extract(spark, cleaned).count()),
-        ("csv", lambda: bi_csv_export(spark, cleaned, True, f"{run_dir}/dashboard_extract_csv").count()),
+        ("csv", lambda: bi_csv_export(spark, cleaned, path=f"{run_dir}/dashboard_extract_csv").count()),
     ]
     return run_steps(spark, run_dir, steps)
 

@@ -2,37 +2,35 @@
 
 Keys number the rows 1..n by natural id ascending, identically on every run.
 A global ``row_number()`` would pull every row into one task, and
-``monotonically_increasing_id`` depends on partitioning, so instead the id
-range is cut into buckets of consecutive ids: rows are numbered inside each
-bucket (one task per bucket, in parallel) and each bucket adds the number of
-rows in all lower buckets.  Only the per-bucket counts, whose number is
-bounded by ``max_buckets``, travel to a single task and are broadcast back.
+``monotonically_increasing_id`` depends on partitioning, so instead the ids
+are cut at their quantiles into buckets of about equal size: rows are numbered
+inside each bucket (one task per bucket, in parallel) and each bucket adds the
+number of rows in all lower buckets.  There are as many buckets as shuffle
+partitions, and only their row counts are broadcast back.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 4_000_000
-MAX_BUCKETS = 65_536
 
+def _cuts_of(df: DataFrame, id_col: str, buckets: int) -> DataFrame:
+    shares = [i / buckets for i in range(1, buckets)]
+    return df.agg(F.percentile_approx(F.col(id_col).cast("long"), F.array(*map(F.lit, shares)), 10_000).alias("cuts"))
 
-def _stats_of(df: DataFrame, id_col: str) -> DataFrame:
-    return df.agg(
-        F.min(id_col).cast("long").alias("lo"), F.max(id_col).cast("long").alias("hi"),
-        F.count(F.lit(1)).alias("n"),
-    )
+
+def _buckets(df: DataFrame) -> int:
+    return max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def key_stats(frames: dict[str, tuple[DataFrame, str]]) -> dict[str, Row]:
-    """Id range and row count of several tables, gathered in one Spark job (one row per table)."""
-    parts = [_stats_of(df, id_col).select(F.lit(name).alias("table"), "lo", "hi", "n")
+def key_cuts(frames: dict[str, tuple[DataFrame, str]]) -> dict[str, list[int]]:
+    """Ids that cut several tables into even buckets, gathered in one Spark job."""
+    parts = [_cuts_of(df, id_col, _buckets(df)).select(F.lit(name).alias("table"), "cuts")
              for name, (df, id_col) in frames.items()]
-    return {r["table"]: r for r in reduce(lambda a, b: a.unionByName(b), parts).collect()}
+    return {r["table"]: r["cuts"] or [] for r in reduce(lambda a, b: a.unionByName(b), parts).collect()}
 
 
 def dense_keys(
@@ -40,42 +38,24 @@ def dense_keys(
     id_col: str,
     key_col: str,
     key_type: str = "int",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    stats: Row | None = None,
+    cuts: list[int] | None = None,
 ) -> DataFrame:
-    """Add ``key_col`` numbering rows densely by ``id_col`` ascending; the key comes first.
+    """Add ``key_col`` numbering rows densely by ``id_col`` ascending, NULL ids last; the key comes first.
 
     Ids must be unique for the numbering to be deterministic; duplicates are a
-    constraint violation that the loaders reject before publishing.  The id
-    range only sizes the buckets, so ``stats`` gathered earlier (see
-    ``key_stats``) may be passed in; stale figures cost balance, never correctness.
+    constraint violation that the loaders reject before publishing.  ``cuts``
+    gathered earlier (see ``key_cuts``) may be passed in; stale ones cost
+    balance, never correctness.
     """
-    if stats is None:
-        stats = _stats_of(df, id_col).first()
-    cols = [F.col(key_col)] + [F.col(c) for c in df.columns]
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
-        return df.withColumn(key_col, F.row_number().over(Window.orderBy(id_col)).cast(key_type)).select(cols)
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    if n <= rows_per_bucket:
-        # Everything fits one bucket: a single ordered numbering, bounded by rows_per_bucket rows.
-        return df.withColumn(
-            key_col, F.row_number().over(Window.orderBy(F.col(id_col).asc_nulls_last())).cast(key_type)
-        ).select(cols)
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    bucketed = df.withColumn("_bucket", F.call_function("div", F.col(id_col) - F.lit(lo), F.lit(width)))
+    if cuts is None:
+        cuts = key_cuts({key_col: (df, id_col)})[key_col]
+    bounds = F.array(*[F.lit(int(c)).cast("long") for c in sorted(set(cuts))]) if cuts else F.array().cast("array<bigint>")
+    bucket = F.when(F.col(id_col).isNotNull(), F.size(F.filter(bounds, lambda c: c <= F.col(id_col))))
+    bucketed = df.withColumn("_bucket", bucket)
+    lower = Window.orderBy(F.col("_bucket").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_rows").over(
-                    Window.orderBy(F.col("_bucket").asc_nulls_last())
-                    .rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
-        .select(F.col("_bucket").alias("_offset_bucket"), "_offset")
+        .select(F.col("_bucket").alias("_offset_bucket"), F.coalesce(F.sum("_rows").over(lower), F.lit(0)).alias("_offset"))
     )
     numbered = bucketed.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(id_col).asc_nulls_last()))
@@ -83,5 +63,5 @@ def dense_keys(
     return (
         numbered.join(F.broadcast(offsets), F.col("_bucket").eqNullSafe(F.col("_offset_bucket")))
         .withColumn(key_col, (F.col("_offset") + F.col("_rn")).cast(key_type))
-        .select(cols)
+        .select(F.col(key_col), *[F.col(c) for c in df.columns])
     )

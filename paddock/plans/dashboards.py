@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from paddock.functions.names import full_name
 from paddock.functions.status import ACCIDENT, FINISHED, MECHANICAL_OTHER
-from paddock.plans.warehouse import Warehouse
+from paddock.operators.quantiles import exact_quartiles
+from paddock.plans.warehouse import PublishedWarehouse, Warehouse
 
 VIEW_COLUMNS = [
     ("result_id", "bigint"), ("driver_name", "string"), ("driver_nationality", "string"),
@@ -32,7 +33,7 @@ VIEW_COLUMNS = [
 VIEW_SCHEMA_DDL = ", ".join(f"{name} {kind}" for name, kind in VIEW_COLUMNS)
 
 
-def bi_view(wh: Warehouse) -> DataFrame:
+def bi_view(wh: Warehouse | PublishedWarehouse) -> DataFrame:
     """One typed row per result with a known status and a race at a known circuit.
 
     Rows without a grid slot stay, with a NULL grid delta.
@@ -288,6 +289,15 @@ def grid_vs_finish(view: DataFrame, year: int = 2023, names: Sequence[str] = ())
     return rows.select("result_id", "driver_name", "grid", "finish_position", F.col("grid").alias("diagonal"))
 
 
+def grid_delta_distribution(view: DataFrame, first_year: int = 2020, last_year: int = 2024) -> DataFrame:
+    """Box-plot figures of the places gained per driver name."""
+    q = exact_quartiles(years(view, first_year, last_year), "driver_name", "grid_delta")
+    return q.select(
+        "driver_name", F.col("count").alias("starts"), F.col("min").cast("int").alias("min_delta"),
+        "q1", "median", "q3", F.col("max").cast("int").alias("max_delta"),
+    )
+
+
 def top_names_of(view: DataFrame, n: int, first_year: int | None = None, last_year: int | None = None) -> list[str]:
     """The n top-scoring names as a Python list (n rows reach the driver)."""
     rows = view if first_year is None else years(view, first_year, last_year)

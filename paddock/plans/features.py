@@ -32,16 +32,11 @@ FEATURE_COLUMNS = BASE_COLUMNS + [
 ]
 
 
-def season_order(columns: list[str] | None = None) -> Window:
-    """A driver's rows of one season in race order.
-
-    The season is (series_id, year), or the year alone for inputs without a
-    series; ties on a date are broken by result_id when the input has one.
-    """
-    columns = columns if columns is not None else ["series_id", "result_id"]
-    season = ["driver_key"] + (["series_id"] if "series_id" in columns else []) + ["year"]
-    order = [F.col("race_date").asc_nulls_last()] + ([F.col("result_id").asc()] if "result_id" in columns else [])
-    return Window.partitionBy(*season).orderBy(*order)
+def season_order() -> Window:
+    """A driver's rows of one season (series and year) in race order, ties on a date by result id."""
+    return Window.partitionBy("driver_key", "series_id", "year").orderBy(
+        F.col("race_date").asc_nulls_last(), F.col("result_id").asc()
+    )
 
 
 def results_base(wh: Warehouse) -> DataFrame:
@@ -51,13 +46,13 @@ def results_base(wh: Warehouse) -> DataFrame:
 
 def add_rolling_form(base: DataFrame, window: int = 5) -> DataFrame:
     """Mean points over this race and up to ``window - 1`` before it in the season; NULL points skipped."""
-    frame = season_order(base.columns).rowsBetween(-(window - 1), 0)
+    frame = season_order().rowsBetween(-(window - 1), 0)
     return base.withColumn("rolling_form_index", F.avg(F.col("points").cast("double")).over(frame))
 
 
 def add_reliability(base: DataFrame) -> DataFrame:
     """Finish flag and season-to-date finish percentage (1 dp, half to even on the double)."""
-    order = season_order(base.columns)
+    order = season_order()
     to_date = order.rowsBetween(Window.unboundedPreceding, 0)
     with_flag = base.withColumn("is_finished", (F.col("status_category") == FINISHED).cast("int"))
     return (
@@ -77,7 +72,7 @@ def add_grid_delta(base: DataFrame) -> DataFrame:
     Rows without a grid slot keep their raw delta, are left out of the mean
     and get a NULL mean rather than the previous value.
     """
-    to_date = season_order(base.columns).rowsBetween(Window.unboundedPreceding, 0)
+    to_date = season_order().rowsBetween(Window.unboundedPreceding, 0)
     real_start = F.col("grid") > 0
     delta = F.col("grid") - F.col("position_order")
     return base.withColumn("grid_delta", delta.cast("int")).withColumn(
@@ -114,7 +109,7 @@ def latest_per_group(wh: Warehouse) -> DataFrame:
     """
     base = results_base(wh)
     rows = add_reliability(base)
-    season = season_order(base.columns)
+    season = season_order()
     season_rows = F.count(F.lit(1)).over(season.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
         rows.withColumn("_season_rows", season_rows)

@@ -96,7 +96,8 @@ def incremental_load(raw: RawTables, store: Store) -> DataFrame:
     )
     merge("fact_qualifying", qualifying.select([c for c in FACT_QUALIFYING_COLUMNS if c != "qualify_key"]))
     report = reduce(lambda a, b: a.unionByName(b), reports).collect()
-    store.publish(merged, lambda staged: quality.constraint_check(staged))
+    sources = conform_result_rows(raw["results"]).select("result_id", "points_source", "speed_source")
+    store.publish(merged, lambda staged: quality.constraint_check(staged, range_sources=sources))
     return spark.createDataFrame(
         [(r["table_name"], r["inserted"], r["updated"], r["unchanged"]) for r in report],
         "table_name string, inserted long, updated long, unchanged long",

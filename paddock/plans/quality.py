@@ -112,14 +112,17 @@ REFERENCES = [
 
 
 def orphan_check(raw: RawTables) -> DataFrame:
-    """Per reference: child rows whose value is NULL or has no parent, and the distinct missing values."""
+    """Per reference: child rows whose value is NULL or has no parent, and the distinct missing values.
+
+    Rows are counted per value before the join, so a value that very many rows share is one row there.
+    """
     frames = []
     for child, col, parent, pcol in REFERENCES:
-        values = raw[child].select(F.col(col).alias("_v"))
+        values = raw[child].groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
         parents = raw[parent].select(F.col(pcol).alias("_v")).distinct()
         orphans = values.join(parents, "_v", "left_anti")
         frames.append(orphans.agg(
-            F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct("_v").alias("orphan_values"),
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_rows"), F.count("_v").alias("orphan_values"),
         ).select(
             F.lit(child).alias("child_table"), F.lit(col).alias("child_column"), F.lit(parent).alias("parent_table"),
             "orphan_rows", "orphan_values",
@@ -234,18 +237,18 @@ def constraint_check(tables: dict[str, DataFrame], range_sources: DataFrame | No
 def range_violations(fact: DataFrame, sources: DataFrame) -> DataFrame:
     """Fact rows whose points or lap speed did not fit their decimal type.
 
-    Only fact rows with a NULL decimal can violate, so just those (normally
-    none) are joined to the source values by result id.
+    Source values that do not fit are found first (normally none), so only their
+    ids are looked up among the fact rows whose decimal is NULL.  Both sides are
+    counted per id, so an id that repeats does not count its rows several times.
     """
-    narrowed = [column for column, _ in RANGE_RULES]
-    candidates = fact.filter(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in narrowed])).select(
-        "result_id", *narrowed
-    )
-    joined = candidates.join(sources.select("result_id", *[s for _, s in RANGE_RULES]), "result_id")
     frames = []
     for column, source in RANGE_RULES:
-        bad = F.col(source).isNotNull() & ~F.isnan(F.col(source)) & F.col(column).isNull()
-        frames.append(joined.agg(*_violation("fact_race_results", "range", column, F.count_if(bad))))
+        value = F.col(source)
+        unfit = value.isNotNull() & ~F.isnan(value) & value.try_cast(fact.schema[column].dataType).isNull()
+        sent = sources.filter(unfit).groupBy("result_id").agg(F.count(F.lit(1)).alias("_sent"))
+        empty = fact.filter(F.col(column).isNull()).groupBy("result_id").agg(F.count(F.lit(1)).alias("_empty"))
+        offending = F.coalesce(F.sum(F.least("_sent", "_empty")), F.lit(0))
+        frames.append(empty.join(sent, "result_id").agg(*_violation("fact_race_results", "range", column, offending)))
     return _union(frames)
 
 

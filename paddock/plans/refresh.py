@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paddock.functions.status import status_category, status_category_bi
-from paddock.operators.quantiles import exact_quartiles
 from paddock.plans import dashboards
 from paddock.plans.warehouse import TABLES
 from paddock.sources.store import Store, path_exists
@@ -70,22 +70,20 @@ def dashboard_tiles(extract: DataFrame) -> dict[str, DataFrame]:
         "season_leader": dashboards.season_leader(extract),
         "season_leader_all_time_scope": dashboards.season_leader_all_time_scope(extract),
         "leader_highlight": dashboards.leader_highlight(extract),
-        "grid_delta_distribution": exact_quartiles(dashboards.years(extract, 2020, 2024), "driver_name", "grid_delta"),
+        "fixed_max_winner": dashboards.fixed_max_winner(extract),
+        "grid_vs_finish": dashboards.grid_vs_finish(extract, 2023, dashboards.top_names_of(extract, 3, 2023, 2023)),
+        "grid_delta_distribution": dashboards.grid_delta_distribution(extract),
     }
 
 
-def refresh_dashboards(extract: DataFrame, target: str) -> DataFrame:
-    """Write every tile from the same flagged extract, persisted once, and list their row counts."""
-    spark = extract.sparkSession
-    shared = dashboards.with_flags(extract).persist()
-    try:
-        rows = []
-        for name, tile in dashboard_tiles(shared).items():
-            tile.write.mode("overwrite").parquet(f"{target}/{name}")
-            rows.append((name, spark.read.parquet(f"{target}/{name}").count()))
-    finally:
-        shared.unpersist()
-    return spark.createDataFrame(rows, "tile string, row_count long")
+def refresh_dashboards(extract: DataFrame, store: Store) -> DataFrame:
+    """Publish every tile from the same extract in one commit, and list their row counts.
+
+    Each tile reads the extract itself, which is stored by year, so it reads only its years.
+    """
+    staged = store.publish(dashboard_tiles(extract))
+    rows = [(name, tile.count()) for name, tile in staged.items()]
+    return extract.sparkSession.createDataFrame(rows, "tile string, row_count long")
 
 
 # ------------------------------------------------------------------ end to end
@@ -112,6 +110,17 @@ class RunLog:
         self.spark.createDataFrame([(step, now)], STEP_SCHEMA).coalesce(1).write.mode("append").json(self.path)
 
 
+def unfinished_run(spark: SparkSession, runs_dir: str, source: str, last_step: str) -> str:
+    """Name of the run of a delivery to go on with: its latest one if that stopped early, else a new one."""
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    number = 1
+    while path_exists(spark, f"{runs_dir}/{tag}-{number + 1}/_steps"):
+        number += 1
+    if last_step in RunLog(spark, f"{runs_dir}/{tag}-{number}").finished():
+        number += 1
+    return f"{tag}-{number}"
+
+
 def run_steps(spark: SparkSession, run_dir: str, steps: list[tuple[str, object]]) -> DataFrame:
     """Run steps in order, skipping those a previous attempt of the same run finished."""
     log = RunLog(spark, run_dir)

@@ -19,7 +19,7 @@ keys such as the works team that enters every race.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from paddock.functions.laptime import lap_time_ms
 from paddock.functions.status import status_category, status_category_bi
 from paddock.functions.typed import as_date, as_decimal, as_double, as_int, as_long, as_text
-from paddock.operators.keys import dense_keys, key_stats
+from paddock.operators.keys import dense_keys, key_cuts
 from paddock.sources.raw import RawTables
+from paddock.sources.store import Store
 
 DIMENSIONS = ["dim_driver", "dim_constructor", "dim_circuit", "dim_status", "dim_race"]
 FACTS = ["fact_race_results", "fact_qualifying"]
@@ -260,15 +261,15 @@ def enrich_qualifying(
     )
 
 
-def load_fact_race_results(enriched_results: DataFrame, stats=None) -> DataFrame:
+def load_fact_race_results(enriched_results: DataFrame, cuts=None) -> DataFrame:
     """Published shape of the results fact, keyed 1..n by result id."""
     cols = [c for c in FACT_RESULT_COLUMNS if c != "result_key"]
-    return dense_keys(enriched_results.select(cols), "result_id", "result_key", "long", stats=stats)
+    return dense_keys(enriched_results.select(cols), "result_id", "result_key", "long", cuts=cuts)
 
 
-def load_fact_qualifying(enriched_qualifying: DataFrame, stats=None) -> DataFrame:
+def load_fact_qualifying(enriched_qualifying: DataFrame, cuts=None) -> DataFrame:
     cols = [c for c in FACT_QUALIFYING_COLUMNS if c != "qualify_key"]
-    return dense_keys(enriched_qualifying.select(cols), "qualify_id", "qualify_key", "long", stats=stats)
+    return dense_keys(enriched_qualifying.select(cols), "qualify_id", "qualify_key", "long", cuts=cuts)
 
 
 # ----------------------------------------------------------------- warehouse
@@ -287,11 +288,11 @@ class Warehouse:
     dim_circuit: DataFrame
     dim_status: DataFrame
     dim_race: DataFrame
-    stats: dict | None = None
+    cuts: dict | None = None
 
     @classmethod
     def from_raw(cls, raw: RawTables) -> "Warehouse":
-        """Key the five dimensions; their id statistics are gathered in a single job."""
+        """Key the five dimensions; the ids that cut them into buckets are gathered in a single job."""
         conformed = {
             "dim_driver": (conform_drivers(raw["drivers"]), "driver_id"),
             "dim_constructor": (conform_constructors(raw["constructors"]), "constructor_id"),
@@ -299,10 +300,10 @@ class Warehouse:
             "dim_status": (conform_status(raw["status_codes"]), "status_id"),
             "dim_race": (raw["races"].select(as_long(raw["races"], "raceId").alias("race_id")), "race_id"),
         }
-        stats = key_stats(conformed)
+        cuts = key_cuts(conformed)
 
         def keyed(name: str, df: DataFrame) -> DataFrame:
-            return dense_keys(df, NATURAL_IDS[name], SURROGATE_KEYS[name], stats=stats[name])
+            return dense_keys(df, NATURAL_IDS[name], SURROGATE_KEYS[name], cuts=cuts[name])
 
         dim_circuit = keyed("dim_circuit", conformed["dim_circuit"][0])
         return cls(
@@ -312,7 +313,7 @@ class Warehouse:
             dim_circuit=dim_circuit,
             dim_status=keyed("dim_status", conformed["dim_status"][0]),
             dim_race=keyed("dim_race", conform_races(raw["races"], dim_circuit)),
-            stats=stats,
+            cuts=cuts,
         )
 
     def results(self) -> DataFrame:
@@ -328,34 +329,58 @@ class Warehouse:
             self.dim_race, self.dim_driver, self.dim_constructor,
         )
 
-    def _stats(self, name: str):
-        """Id statistics for a table's keys; the two facts' are gathered together on first use.
+    def _cuts(self, name: str):
+        """Ids that cut a table into even buckets; the two facts' are gathered together on first use.
 
-        Fact keys are sized from the raw ids: a superset of the kept rows,
-        which is all bucket sizing needs, without running the key joins.
+        Facts are cut by the raw ids: a superset of the kept rows, which is
+        all that even buckets need, without running the key joins.
         Queries that never read fact keys never pay for this scan.
         """
-        self.stats = self.stats or {}
-        if name in FACTS and name not in self.stats:
-            self.stats.update(key_stats({
+        self.cuts = self.cuts or {}
+        if name in FACTS and name not in self.cuts:
+            self.cuts.update(key_cuts({
                 "fact_race_results": (_ids(self.raw.as_delivered("results"), "resultId", "result_id"), "result_id"),
                 "fact_qualifying": (_ids(self.raw.as_delivered("qualifying"), "qualifyId", "qualify_id"), "qualify_id"),
             }))
-        return self.stats.get(name)
+        return self.cuts.get(name)
 
     def fact_race_results(self) -> DataFrame:
-        return load_fact_race_results(self.results(), self._stats("fact_race_results"))
+        return load_fact_race_results(self.results(), self._cuts("fact_race_results"))
 
     def fact_qualifying(self) -> DataFrame:
-        return load_fact_qualifying(self.qualifying(), self._stats("fact_qualifying"))
+        return load_fact_qualifying(self.qualifying(), self._cuts("fact_qualifying"))
+
+    def with_dimensions(self, staged: dict[str, DataFrame]) -> "Warehouse":
+        """The same delivery with its dimensions read from staged tables."""
+        return replace(self, **{name: staged[name] for name in TABLES if name not in FACTS})
+
+    def dimensions(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in TABLES if name not in FACTS}
+
+    def facts(self) -> dict[str, DataFrame]:
+        return {"fact_race_results": self.fact_race_results(), "fact_qualifying": self.fact_qualifying()}
 
     def tables(self) -> dict[str, DataFrame]:
-        return {
-            "dim_driver": self.dim_driver,
-            "dim_constructor": self.dim_constructor,
-            "dim_circuit": self.dim_circuit,
-            "dim_status": self.dim_status,
-            "dim_race": self.dim_race,
-            "fact_race_results": self.fact_race_results(),
-            "fact_qualifying": self.fact_qualifying(),
-        }
+        return self.dimensions() | self.facts()
+
+
+@dataclass
+class PublishedWarehouse:
+    """The tables that a store currently publishes, joined the way the conformed ones are."""
+
+    store: Store
+
+    @property
+    def dim_circuit(self) -> DataFrame:
+        return self.store.read("dim_circuit")
+
+    def results(self) -> DataFrame:
+        """Published result rows with all dimension attributes."""
+        read = self.store.read
+        return (
+            read("fact_race_results")
+            .join(race_attributes(read("dim_race")), "race_key", "inner")
+            .join(driver_attributes(read("dim_driver")), "driver_key", "inner")
+            .join(constructor_attributes(read("dim_constructor")), "constructor_key", "inner")
+            .join(F.broadcast(status_attributes(read("dim_status"))), "status_key", "left")
+        )

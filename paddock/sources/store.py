@@ -2,11 +2,12 @@
 
 Parquet has no multi-table transaction, so every load writes its tables to a
 new version folder first.  Nothing there is visible until one small commit
-record is appended to the store's commit log, naming the version of each
-table.  Readers resolve each table to its latest committed version, so a load
-that fails validation or stops half-way leaves the published tables as they
-were.  The commit record is written as a single file, which the output
-committer makes appear atomically.
+record appears in the store's commit log, naming the version of each table.
+Readers take each table from the latest commit that names it, so a load that
+fails validation or stops half-way leaves the published tables as they were.
+A commit record is a file of its own, written under a hidden name and renamed
+when complete: loads that run side by side never touch each other's files, and
+the order of commits, not of starts, decides what is current.
 
 The store root comes from the session: ``paddock.output.dir`` when set, else
 a ``paddock`` folder under ``spark.sql.warehouse.dir`` (shared storage on a
@@ -21,15 +22,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-COMMIT_SCHEMA = StructType([
-    StructField("table_name", StringType(), False),
-    StructField("version", StringType(), False),
-    StructField("committed_at", StringType(), False),
-])
-
+from pyspark.sql.types import StructType
 
 def output_root(spark: SparkSession) -> str:
     root = spark.conf.get("paddock.output.dir", None)
@@ -94,7 +87,7 @@ class Store:
 
     @property
     def commit_log(self) -> str:
-        return f"{self.root}/tables/_commits"
+        return f"{self.root}/tables/_commit_records"
 
     def stage(self, name: str, df: DataFrame, version: str) -> DataFrame:
         """Write a table version (not yet visible) and return it read back, lineage cut.
@@ -103,8 +96,9 @@ class Store:
         their partition column, so readers filtering on it skip the rest.
         """
         path = self.table_path(name, version)
-        writer = df.write.mode("overwrite")
         column = self.partitioned.get(name)
+        # Rows of a value come together first, or every task would write a file for each.
+        writer = (df.hint("rebalance", column) if column else df).write.mode("overwrite")
         if column:
             writer = writer.partitionBy(column)
         writer.parquet(path)
@@ -122,58 +116,94 @@ class Store:
         # Partition discovery puts the partition column last; restore the table's order.
         return self.spark.read.schema(schema).parquet(path).select(*(columns or schema.fieldNames()))
 
+    def _commit_names(self) -> list[str]:
+        """Names of the commit records, in commit order."""
+        folder, fs = _hadoop_path(self.spark, self.commit_log)
+        if not fs.exists(folder):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return sorted(name for name in names if name.endswith(".json") and not name.startswith((".", "_")))
+
     def commit(self, versions: dict[str, str]) -> None:
-        """Make the staged versions visible together, with one single-file append."""
-        now = _dt.datetime.now(_dt.timezone.utc).isoformat()
-        rows = [(name, version, now) for name, version in versions.items()]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.commit_log)
+        """Make the staged versions visible together.
+
+        Records are numbered; two commits that take the same number at once are
+        both kept, and the record names order them the same way for all readers.
+        """
+        record = uuid.uuid4().hex
+        hidden, fs = _hadoop_path(self.spark, f"{self.commit_log}/_{record}.json")
+        out = fs.create(hidden, False)
+        try:
+            out.write(bytearray(json.dumps(versions).encode()))
+        finally:
+            out.close()
+        names = self._commit_names()
+        number = int(names[-1].split("-")[0]) + 1 if names else 1
+        final, _ = _hadoop_path(self.spark, f"{self.commit_log}/{number:012d}-{record}.json")
+        if not fs.rename(hidden, final):
+            raise OSError(f"commit record {final} could not be written")
 
     def discard(self, versions: dict[str, str]) -> None:
         """Remove versions staged by this run that will never be committed."""
         for name, version in versions.items():
             remove_own(self.spark, self.table_path(name, version))
 
-    def current_versions(self) -> dict[str, str]:
-        if not path_exists(self.spark, self.commit_log):
-            return {}
-        log = self.spark.read.schema(COMMIT_SCHEMA).json(self.commit_log)
-        latest = log.groupBy("table_name").agg(F.max("version").alias("version")).collect()
-        return {r["table_name"]: r["version"] for r in latest}
+    def current_versions(self, wanted: str | None = None) -> dict[str, str]:
+        """Latest committed version of each table, or of the ``wanted`` one only."""
+        versions: dict[str, str] = {}
+        read = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString
+        for name in reversed(self._commit_names()):
+            path, fs = _hadoop_path(self.spark, f"{self.commit_log}/{name}")
+            record = fs.open(path)
+            try:
+                versions = json.loads(read(record, "UTF-8")) | versions
+            finally:
+                record.close()
+            if wanted in versions:
+                break
+        return versions
 
     def read(self, name: str, columns: list[str] | None = None) -> DataFrame | None:
         """The published version of a table (None before its first publish).
 
         Partitioned tables come back in their published column order.
         """
-        version = self.current_versions().get(name)
+        version = self.current_versions(name).get(name)
         if version is None:
             return None
         return self._read_version(name, self.table_path(name, version), columns)
 
-    def publish(self, tables: dict[str, DataFrame], validate=None) -> dict[str, DataFrame]:
+    def publish(self, tables: dict[str, DataFrame], validate=None, then=None) -> dict[str, DataFrame]:
         """Stage all tables, validate the staged data, then commit them together.
 
-        ``validate`` receives the staged tables and returns a DataFrame of
+        ``then`` receives the staged tables and returns further ones that are
+        built from them, such as facts that look up keys in staged dimensions.
+        ``validate`` receives all staged tables and returns a DataFrame of
         violations; any row aborts the publish, discards the staged versions
         and raises ``PublishError``.
         """
         version = new_version()
-        versions = {name: version for name in tables}
-        staged = {}
+        staged: dict[str, DataFrame] = {}
+        begun: dict[str, str] = {}
         try:
-            # Independent writes run as concurrent Spark jobs, so small tables
-            # do not wait behind the large ones.
-            with ThreadPoolExecutor(max_workers=min(self.parallel_writes, len(tables))) as pool:
-                futures = {name: pool.submit(self.stage, name, df, version) for name, df in tables.items()}
-                staged = {name: f.result() for name, f in futures.items()}
+            for build in (lambda _: tables, then):
+                group = build(dict(staged)) if build else {}
+                if not group:
+                    continue
+                begun |= {name: version for name in group}
+                # Independent writes run as concurrent Spark jobs, so small tables
+                # do not wait behind the large ones.
+                with ThreadPoolExecutor(max_workers=min(self.parallel_writes, len(group))) as pool:
+                    futures = {name: pool.submit(self.stage, name, df, version) for name, df in group.items()}
+                    staged |= {name: f.result() for name, f in futures.items()}
             if validate is not None:
                 violations = validate(staged).collect()
                 if violations:
                     raise PublishError([r.asDict() for r in violations])
         except BaseException:
-            self.discard(versions)
+            self.discard(begun)
             raise
-        self.commit(versions)
+        self.commit(begun)
         return staged
 
 
@@ -182,4 +212,4 @@ class PublishError(RuntimeError):
 
     def __init__(self, violations: list[dict]):
         self.violations = violations
-        super().__init__(f"{len(violations)} constraint rule(s) broken; nothing published: {violations[:10]}")
+        super().__init__(f"{len(violations)} constraint rule(s) broken; nothing published: {violations}")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans.warehouse import conform_result_rows
 from paddock.sources.raw import RAW_SCHEMAS
-from paddock.sources.store import checkpoint_root, output_root, path_exists
+from paddock.sources.store import output_root, path_exists
 
 INGEST_COLUMNS = [
     "result_id", "race_id", "driver_id", "constructor_id", "status_id", "grid", "position", "position_order",
@@ -40,7 +40,7 @@ STANDINGS_KEY = ["series_id", "year", "driver_id"]
 
 # Part of every stream folder: a checkpoint only resumes the query shape that
 # wrote it, so a change to a stream's operators takes a new layout number.
-STREAM_LAYOUT = "2"
+STREAM_LAYOUT = "3"
 
 
 def source_tag(path: str) -> str:
@@ -178,6 +178,10 @@ def current_standings(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_locations(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    """(output folder, checkpoint folder) of a streaming job for one source."""
-    tag = f"layout{STREAM_LAYOUT}-{source_tag(source)}"
-    return f"{output_root(spark)}/streams/{job}/{tag}", f"{checkpoint_root(spark)}/{job}/{tag}"
+    """(output folder, checkpoint folder) of a streaming job for one source.
+
+    The checkpoint lies beside the output: the session's own checkpoint folder is
+    new in every session, and a stream must find its progress again in the next.
+    """
+    home = f"{output_root(spark)}/streams/{job}/layout{STREAM_LAYOUT}-{source_tag(source)}"
+    return f"{home}/output", f"{home}/checkpoint"

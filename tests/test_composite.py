@@ -7,10 +7,10 @@ import pytest
 
 from paddock import jobs
 from paddock.plans import analytics
-from paddock.plans.refresh import run_steps, run_suite
+from paddock.plans.refresh import RunLog, run_steps, run_suite, unfinished_run
 from paddock.plans.warehouse import Warehouse
 from paddock.sources.raw import RawTables
-from paddock.sources.store import Store
+from paddock.sources.store import Store, output_root
 from tests.conftest import data_root
 
 
@@ -57,15 +57,16 @@ def test_run_resumes_at_the_first_unfinished_step(spark, scratch):
 
 
 def test_dashboard_tiles_equal_the_single_queries(spark, fresh_store):
-    from paddock.sources.store import output_root
     folder = os.path.join(data_root(), "sf0.001")
     tiles = {r["tile"]: r["row_count"] for r in jobs.dashboard_refresh(spark, folder).collect()}
-    target = output_root(spark) + "/dashboards"
-    for name in ("driver_standings", "kpi_totals", "dnfs_by_team", "constructor_finish_rate", "season_leader"):
-        tile = spark.read.parquet(f"{target}/{name}")
+    published = Store(spark, output_root(spark) + "/dashboards")
+    assert {"grid_vs_finish", "fixed_max_winner"} <= set(tiles)
+    for name in ("driver_standings", "kpi_totals", "dnfs_by_team", "constructor_finish_rate", "season_leader",
+                 "grid_delta_distribution", "grid_vs_finish"):
+        tile = published.read(name)
         single = getattr(jobs, name)(spark, folder)
         assert tiles[name] == tile.count()
-        assert _rows(tile.select(single.columns)) == _rows(single), name
+        assert tile.columns == single.columns and _rows(tile) == _rows(single), name
 
 
 def test_end_to_end_run_resumes_from_its_log(spark, fresh_store):
@@ -77,3 +78,16 @@ def test_end_to_end_run_resumes_from_its_log(spark, fresh_store):
     assert again == [(s, "skipped") for s in steps]
     fact = Store(spark).read("fact_race_results")
     assert fact.count() == jobs.load_fact_race_results(spark, folder).count()
+
+
+def test_a_stopped_run_is_found_again(spark, scratch):
+    runs = tempfile.mkdtemp(prefix="runs-", dir=scratch)
+    first = unfinished_run(spark, runs, "/deliveries/a", "last")
+    RunLog(spark, f"{runs}/{first}").mark("first")
+    assert unfinished_run(spark, runs, "/deliveries/a", "last") == first
+    assert unfinished_run(spark, runs, "/deliveries/b", "last") != first
+    RunLog(spark, f"{runs}/{first}").mark("last")
+    second = unfinished_run(spark, runs, "/deliveries/a", "last")
+    assert second != first
+    RunLog(spark, f"{runs}/{second}").mark("first")
+    assert unfinished_run(spark, runs, "/deliveries/a", "last") == second

@@ -14,19 +14,23 @@ def rows(df, *cols):
     return [tuple(r[c] for c in cols) for r in df.collect()]
 
 
-def test_rolling_form_has_no_lookahead(spark):
-    # Window 3 over points 10..50 on the 1st of January to May gives 10, 15, 20, 30, 40.
-    data = [(1, 2023, dt.date(2023, m, 1), p) for m, p in zip(range(1, 6), [10, 20, 30, 40, 50])]
-    df = spark.createDataFrame(data, "driver_key int, year int, race_date date, points int")
-    got = [r[0] for r in features.add_rolling_form(df, 3).orderBy("race_date").select("rolling_form_index").collect()]
-    assert got == pytest.approx([10, 15, 20, 30, 40], abs=1e-3)
-
-
-def test_rolling_form_resets_each_season(spark):
-    data = [(1, 2022, dt.date(2022, 11, 1), 100), (1, 2023, dt.date(2023, 1, 1), 10), (1, 2023, dt.date(2023, 2, 1), 20)]
-    df = spark.createDataFrame(data, "driver_key int, year int, race_date date, points int")
-    got = [r[0] for r in features.add_rolling_form(df, 5).orderBy("race_date").select("rolling_form_index").collect()]
-    assert got == pytest.approx([100, 10, 15])
+def form_rows(spark, rows):
+    """Rows of (series, year, day of June, result id, points) for one driver."""
+    data = [(1, s, y, dt.date(y, 6, d), i, p) for s, y, d, i, p in rows]
+    kinds = "driver_key int, series_id long, year int, race_date date, result_id long, points double"
+    return spark.createDataFrame(data, kinds)
+
+
+def test_form_window_is_capped_and_skips_missing_points(spark):
+    base = form_rows(spark, [(7, 1999, 2, 1, 6.0), (7, 1999, 9, 2, None), (7, 1999, 16, 3, 3.0), (7, 1999, 23, 4, 0.5)])
+    got = features.add_rolling_form(base, 2).orderBy("race_date")
+    assert rows(got, "rolling_form_index") == [(6.0,), (6.0,), (3.0,), (1.75,)]
+
+
+def test_form_is_kept_apart_by_series_and_breaks_date_ties_by_result(spark):
+    base = form_rows(spark, [(7, 1999, 2, 12, 4.0), (8, 1999, 2, 13, 9.0), (7, 1999, 2, 11, 1.0), (8, 1999, 5, 14, 0.0)])
+    got = {r["result_id"]: r["rolling_form_index"] for r in features.add_rolling_form(base, 3).collect()}
+    assert got == {11: 1.0, 12: 2.5, 13: 9.0, 14: 4.5}
 
 
 def season_of_one_driver(spark, grid_finish):

@@ -142,3 +142,9 @@ def test_fast_missing_test_equals_the_regex_rule(spark):
     values = reduce(lambda a, b: a.unionByName(b), cells).unionByName(one_column(spark, crafted)).distinct()
     diff = values.filter(~is_missing("s").eqNullSafe(F.col("s").rlike(MISSING_PATTERN)))
     assert diff.count() == 0
+
+
+def test_times_too_long_for_an_integer_are_missing(spark):
+    texts = ["99999999999999999999:05.0", "9000000000000000000:1", "1e400", "1:05.5"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(lap_time_ms("t").alias("ms"))
+    assert [r["ms"] for r in df.collect()] == [None, None, None, 65500]

@@ -14,16 +14,25 @@ from paddock.sources import files
 from paddock.sources.jdbc import roundtrip
 
 
-def test_dense_keys_across_buckets_match_a_global_numbering(spark):
+@pytest.mark.parametrize("outlier", [None, 2**60])
+def test_dense_keys_match_a_global_numbering(spark, outlier):
     rng = random.Random(7)
-    ids = rng.sample(range(-500, 5000), 300)
+    ids = rng.sample(range(-500, 5000), 300) + ([outlier] if outlier else [])
     df = spark.createDataFrame([(i, f"v{i}") for i in ids], "id long, v string").repartition(5)
-    keyed = dense_keys(df, "id", "k", "int", rows_per_bucket=17)
+    keyed = dense_keys(df, "id", "k", "int")
     expected = df.withColumn("k", F.row_number().over(Window.orderBy("id")))
     assert sorted(map(tuple, keyed.select("id", "k").collect())) == sorted(map(tuple, expected.select("id", "k").collect()))
     assert keyed.columns[0] == "k"
 
 
+def test_dense_keys_number_missing_ids_last_and_accept_stale_cuts(spark):
+    df = spark.createDataFrame([(5,), (None,), (3,), (9,)], "id long")
+    for cuts in (None, [], [4], [100, 200]):
+        got = {r["id"]: r["k"] for r in dense_keys(df, "id", "k", cuts=cuts).collect()}
+        assert got == {3: 1, 5: 2, 9: 3, None: 4}
+    assert dense_keys(df.limit(0), "id", "k").count() == 0
+
+
 def test_exact_quartiles_match_linear_interpolation(spark):
     rng = random.Random(3)
     data = [(g, rng.randint(-20, 20)) for g in ("a", "b", "c") for _ in range(rng.randint(1, 60))]

@@ -1,6 +1,7 @@
 """Publishing: validation gates, all-or-nothing commits, repeatable loads, incremental merges."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,3 +86,59 @@ def test_incremental_into_empty_equals_full_load(spark, fresh_store):
     loaded = {t: sorted(map(tuple, Store(spark).read(t).collect())) for t in TABLES}
     assert report == counts
     assert merged == loaded
+
+
+def test_loads_side_by_side_never_mix_versions(spark, fresh_store):
+    def load(number):
+        store = Store(spark)
+        tables = {name: spark.range(number, number + 1).toDF("load") for name in ("left", "right")}
+        return store.publish(tables)
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(load, range(12)))
+    store = Store(spark)
+    assert len(store._commit_names()) == 12
+    assert store.read("left").collect() == store.read("right").collect()
+
+
+def test_the_last_commit_counts_not_the_last_start(spark, fresh_store):
+    store = Store(spark)
+    early, late = "1-early", "2-late"
+    for version in (early, late):
+        store.stage("t", spark.createDataFrame([(version,)], "v string"), version)
+    store.commit({"t": late})
+    store.commit({"t": early})
+    assert store.read("t").first()["v"] == early
+
+
+def test_single_loads_leave_merged_keys_alone(spark, fresh_store, scratch):
+    store = Store(spark)
+    teams = [race(1, 2023, 1)]
+    incremental_load(delivery(spark, [driver(20, "Bo", "Sample")], teams, [result(1, 1, 20, 1, 1)]), store)
+    incremental_load(delivery(spark, [driver(5, "Cy", "New")], teams, [result(2, 1, 5, 1, 2)]), store)
+    jobs.load_dim_driver(spark, os.path.join(data_root(), "sf0.001"))
+    named = store.read("fact_race_results").join(store.read("dim_driver"), "driver_key")
+    assert {(r["result_id"], r["driver_id"]) for r in named.collect()} == {(1, 20), (2, 5)}
+
+
+def test_merge_rejects_points_that_do_not_fit(spark, fresh_store):
+    bad = delivery(spark, [driver(1, "Ada", "Example")], [race(1, 2023, 1)], [result(1, 1, 1, 1, 1, points=12345.5)])
+    with pytest.raises(PublishError) as err:
+        incremental_load(bad, Store(spark))
+    assert [(v["rule"], v["column_name"]) for v in err.value.violations] == [("range", "points")]
+
+
+def test_range_rule_counts_each_row_of_a_repeated_id_once(spark):
+    twice = [result(1, 1, 1, 1, 1, points=12345.5)] * 2
+    wh = Warehouse.from_raw(delivery(spark, [driver(1, "Ada", "Example")], [race(1, 2023, 1)], twice))
+    found = quality.constraint_check(wh.tables(), wh.results().select("result_id", "points_source", "speed_source"))
+    assert found.filter("rule = 'range'").first()["violations"] == 2
+
+
+def test_dashboard_view_follows_later_loads(spark, fresh_store):
+    folder = os.path.join(data_root(), "sf0.001")
+    extract = jobs.bi_view_extract(spark, folder)
+    jobs.full_load(spark, folder)
+    view = spark.table(jobs.DASHBOARD_VIEW)
+    assert any("dim_driver" in path for path in view.inputFiles())
+    assert view.exceptAll(extract.select(view.columns)).isEmpty() and view.count() == extract.count()

@@ -73,3 +73,9 @@ def test_standings_equal_the_batch_computation(spark, scratch):
     got = stream.current_standings(spark, target)
     expected = stream.standings_updates(raw["results"], raw["races"], raw["drivers"])
     assert sorted(got.collect()) == sorted(expected.select(got.columns).collect())
+
+
+def test_a_stream_finds_its_progress_in_the_next_session(spark, fresh_store, scratch):
+    before = stream.stream_locations(spark, "ingest", "/deliveries/results")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="other-session-", dir=scratch))
+    assert stream.stream_locations(spark, "ingest", "/deliveries/results") == before
