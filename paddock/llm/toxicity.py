@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from paddock.llm.columns import add_by_batch, without
+from paddock.llm.columns import add_by_batch, stored, without
 
 _WORD = re.compile(r"[^\W_](?:[^\W_]|[@$*0-9](?=[^\W_]))*")
 #: The same words for Spark's own functions: what stands between them.
@@ -150,7 +150,7 @@ def learn_lexicon(labelled: DataFrame, most_terms: int = 4_000) -> FuzzyLexicon:
     one of all candidates would get there by chance. Of beginnings that extend each other the most telling stays.
     """
     words = F.array_distinct(F.split(F.lower("text"), _BETWEEN))
-    by_word = (
+    by_word = stored(
         labelled.select("toxic", F.explode(words).alias("word"))
         .where(F.length("word") >= 3)
         .groupBy("word")
@@ -224,15 +224,16 @@ class ToxicityModel:
 def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, key_col: str = "doc_id") -> ToxicityModel:
     """Learn from the documents that `labels` (key, toxic 0 or 1) covers.
 
-    The lexicon counts all labelled documents. The logistic weights are fitted on at most
-    `most_rows` of them, taken by a hash of the key. Rows with a null key, label or text
+    The lexicon counts all labelled documents. The logistic weights are fitted on about
+    `most_rows` of them at most, taken by a hash of the key. Rows with a null key, label or text
     teach nothing; of several labels for a key the highest counts. Without toxic examples
     every score is the low rate that remains.
     """
     known = labels.where("toxic is not null").groupBy(key_col).agg((F.max("toxic") > 0).cast("int").alias("toxic"))
     labelled = docs.where("text is not null").select(key_col, "text").join(known, key_col)
     lexicon = learn_lexicon(labelled)
-    sample = labelled.orderBy(F.xxhash64(key_col)).limit(most_rows) if labelled.count() > most_rows else labelled
+    share = min(1.0, most_rows / max(labelled.count(), 1))
+    sample = labelled.where(F.pmod(F.xxhash64(key_col), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = _term_counts(sample, lexicon, "text", "counts").select("counts", "toxic").toPandas()
     x = np.ones((len(rows), FEATURES + 1))
     if len(rows):
