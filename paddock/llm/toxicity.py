@@ -221,33 +221,35 @@ class ToxicityModel:
         return scored.withColumn(result_col, 1 / (1 + F.exp(-total))).drop(counts)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, key_col: str = "doc_id") -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = 50_000, key_col: str = "doc_id") -> ToxicityModel:
     """Learn from the documents that `labels` (key, toxic 0 or 1) covers.
 
-    The lexicon counts all labelled documents. The logistic weights are fitted on about
-    `most_rows` of them at most, taken by a hash of the key. Rows with a null key, label or text
-    teach nothing; of several labels for a key the highest counts. Without toxic examples
-    every score is the low rate that remains.
+    Of more than `most_labels` labelled keys about that many are used, taken by a hash of the
+    key. So the labels fit into every task and no text is shuffled to meet its label. Rows
+    with a null key, label or text teach nothing; of several labels for a key the highest
+    counts. Without toxic examples every score is the low rate that remains.
     """
-    known = labels.where("toxic is not null").groupBy(key_col).agg((F.max("toxic") > 0).cast("int").alias("toxic"))
-    labelled = docs.where("text is not null").select(key_col, "text").join(known, key_col)
+    known = labels.where(f"toxic is not null and `{key_col}` is not null")
+    known = known.groupBy(key_col).agg((F.max("toxic") > 0).cast("int").alias("toxic"))
+    share = min(1.0, most_labels / max(known.count(), 1))
+    known = known.where(F.pmod(F.xxhash64(key_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    labelled = docs.where("text is not null").select(key_col, "text").join(F.broadcast(known), key_col)
     lexicon = learn_lexicon(labelled)
-    share = min(1.0, most_rows / max(labelled.count(), 1))
-    sample = labelled.where(F.pmod(F.xxhash64(key_col), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = _term_counts(sample, lexicon, "text", "counts").select("counts", "toxic").toPandas()
+    # Equal counts are one row with a weight, however many documents have them.
+    rows = _term_counts(labelled, lexicon, "text", "counts").groupBy("counts", "toxic").agg(F.count("*").alias("n")).toPandas()
     x = np.ones((len(rows), FEATURES + 1))
     if len(rows):
         x[:, 1:] = np.log1p(np.stack(rows["counts"].to_numpy()))
-    return ToxicityModel(lexicon, fit_logistic(x, rows["toxic"].to_numpy(np.float64)))
+    return ToxicityModel(lexicon, fit_logistic(x, rows["toxic"].to_numpy(np.float64), rows["n"].to_numpy(np.float64)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 50) -> np.ndarray:
-    """Newton's method with a small penalty; column 0 of x is the constant."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray, ridge: float = 0.1, steps: int = 50) -> np.ndarray:
+    """Newton's method with a small penalty; column 0 of x is the constant, n the weight of each row."""
     weights = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        gradient = x.T @ (y - p) - ridge * weights
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(x.shape[1]), gradient)
+        gradient = x.T @ (n * (y - p)) - ridge * weights
+        step = np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + ridge * np.eye(x.shape[1]), gradient)
         weights += step
         if np.abs(step).max() < 1e-6:
             break
