@@ -76,14 +76,14 @@ def load_dim_race(spark: SparkSession, raw_dir: str) -> DataFrame:
 def load_fact_race_results(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
     staged = _publish_one(spark, "fact_race_results", wh.fact_race_results())
-    _report_dropped("fact_race_results", wh.raw.as_delivered("results").count(), staged.count())
+    _report_dropped("fact_race_results", wh.raw["results"].count(), staged.count())
     return staged
 
 
 def load_fact_qualifying(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
     staged = _publish_one(spark, "fact_qualifying", wh.fact_qualifying())
-    _report_dropped("fact_qualifying", wh.raw.as_delivered("qualifying").count(), staged.count())
+    _report_dropped("fact_qualifying", wh.raw["qualifying"].count(), staged.count())
     return staged
 
 
@@ -103,8 +103,8 @@ def full_load(spark: SparkSession, raw_dir: str) -> DataFrame:
         then=lambda s: wh.with_dimensions(s).facts(),
     )
     follow_published(spark, store)
-    raw_counts = {"fact_race_results": wh.raw.as_delivered("results").count(),
-                  "fact_qualifying": wh.raw.as_delivered("qualifying").count()}
+    raw_counts = {"fact_race_results": wh.raw["results"].count(),
+                  "fact_qualifying": wh.raw["qualifying"].count()}
     rows = []
     for name in warehouse.TABLES:
         n = staged[name].count()
@@ -465,7 +465,7 @@ def standings_stream(spark: SparkSession, raw_dir: str, max_files_per_trigger: i
 
 # ------------------------------------------------------- composite and export
 
-def jdbc_roundtrip(spark: SparkSession, raw_dir: str, url: str | None = None, partitions: int = 4,
+def jdbc_roundtrip(spark: SparkSession, raw_dir: str, url: str | None = None, rows_per_range: int = 100_000,
                    properties: dict[str, str] | None = None) -> DataFrame:
     """Copy the seven warehouse tables to a relational database and read them back in key ranges.
 
@@ -478,7 +478,7 @@ def jdbc_roundtrip(spark: SparkSession, raw_dir: str, url: str | None = None, pa
 
     staged = Store(spark, checkpoint_root(spark) + "/jdbc_staging").publish(_wh(spark, raw_dir).tables())
     tables = {name: (staged[name], warehouse.SURROGATE_KEYS[name]) for name in warehouse.TABLES}
-    return roundtrip(spark, tables, url, partitions, properties)
+    return roundtrip(spark, tables, url, rows_per_range, properties)
 
 
 def incremental_load(spark: SparkSession, raw_dir: str, store_root: str | None = None) -> DataFrame:

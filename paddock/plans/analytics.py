@@ -268,33 +268,33 @@ def season_coverage(wh: Warehouse, min_year: int = 2023) -> DataFrame:
     )
 
 
-def _top_two(totals: DataFrame, partition: list[str], key: str, value: str) -> DataFrame:
-    """Leader and runner-up per partition: highest value, ties to the lowest key."""
-    order = Window.partitionBy(*partition).orderBy(F.col(value).desc_nulls_last(), F.col(key).asc())
-    ranked = totals.withColumn("_place", F.row_number().over(order)).filter(F.col("_place") <= 2)
-    return ranked.groupBy(*partition).agg(
-        F.max(F.when(F.col("_place") == 1, F.col(key))).alias(f"leader_{key}"),
-        F.max(F.when(F.col("_place") == 1, F.col(value))).alias("leader_points"),
-        F.max(F.when(F.col("_place") == 2, F.col(value))).alias("runner_up_points"),
-    )
-
-
 def season_summary(wh: Warehouse) -> DataFrame:
-    """One overview row per season with results."""
-    res = wh.results()
-    per_season = res.groupBy(*SEASON).agg(
+    """One overview row per season with results; a tie for the lead goes to the lowest driver key.
+
+    Results are read and aggregated once, per driver-season; the season's
+    figures are sums over its drivers, of whom each has a few teams at most.
+    """
+    drivers = wh.results().groupBy(*SEASON, "driver_key").agg(
         F.count(F.lit(1)).alias("entries"),
-        F.count_distinct("driver_key").alias("drivers"),
-        F.count_distinct("constructor_key").alias("constructors"),
-        F.sum("points").alias("total_points"),
+        F.sum("points").alias("points"),
+        F.collect_set("constructor_key").alias("teams"),
+    )
+    order = Window.partitionBy(*SEASON).orderBy(F.col("points").desc_nulls_last(), F.col("driver_key").asc())
+    place = F.col("_place")
+    per_season = drivers.withColumn("_place", F.row_number().over(order)).groupBy(*SEASON).agg(
+        F.sum("entries").alias("entries"),
+        F.count("driver_key").alias("drivers"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("teams")))).cast("long").alias("constructors"),
+        F.sum("points").cast(drivers.schema["points"].dataType).alias("total_points"),
+        F.max(F.when(place == 1, F.col("driver_key"))).alias("leader_driver_key"),
+        F.max(F.when(place == 1, F.col("points"))).alias("leader_points"),
+        F.max(F.when(place == 2, F.col("points"))).alias("runner_up_points"),
     )
     calendar = wh.dim_race.groupBy(*SEASON).agg(
         F.count_distinct("round").alias("races_count"), F.max("race_date").alias("last_race")
     )
-    drivers = res.groupBy(*SEASON, "driver_key").agg(F.sum("points").alias("total"))
-    leaders = _top_two(drivers, SEASON, "driver_key", "total")
     return (
-        per_season.join(calendar, SEASON, "left").join(leaders, SEASON, "left")
+        per_season.join(calendar, SEASON, "left")
         .select(
             "series_id", "year", "races_count", "last_race", "entries", "drivers", "constructors",
             "total_points", "leader_driver_key", "leader_points", "runner_up_points",

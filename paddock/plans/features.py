@@ -101,21 +101,16 @@ def grid_delta_running_avg(wh: Warehouse) -> DataFrame:
 
 
 def latest_per_group(wh: Warehouse) -> DataFrame:
-    """End-of-season reliability: the last season-to-date row of each driver-season.
+    """End-of-season reliability of each driver-season.
 
-    The last row is the one whose running number equals the season's row
-    count; that count uses the same window partitioning as the running
-    figures, so Spark adds neither a shuffle nor a sort for it.
+    The last season-to-date row covers the whole season, so it equals the
+    season's totals and needs no window: counts combine before the shuffle.
     """
-    base = results_base(wh)
-    rows = add_reliability(base)
-    season = season_order()
-    season_rows = F.count(F.lit(1)).over(season.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    finished = (F.col("status_category") == FINISHED).cast("int")
     return (
-        rows.withColumn("_season_rows", season_rows)
-        .filter(F.col("races_so_far") == F.col("_season_rows"))
-        .select("driver_key", "forename", "surname", "series_id", "year", "races_so_far", "finishes_so_far",
-                "reliability_rate")
+        results_base(wh).groupBy("driver_key", "forename", "surname", "series_id", "year")
+        .agg(F.count(F.lit(1)).cast("int").alias("races_so_far"), F.sum(finished).cast("int").alias("finishes_so_far"))
+        .withColumn("reliability_rate", half_even(F.col("finishes_so_far") / F.col("races_so_far") * 100, 1))
     )
 
 
@@ -210,10 +205,16 @@ def feature_store(wh: Warehouse, window: int = 5, base: DataFrame | None = None)
 
 
 def driver_season_scorecard(wh: Warehouse) -> DataFrame:
-    """Per driver-season: points, final position, wins, podiums, mean gain and final reliability."""
+    """Per driver-season: points, final position, wins, podiums, mean gain and final reliability.
+
+    Reliability counts results with a known status only; without any it is NULL.
+    """
     res = wh.results()
     delta = F.when(F.col("grid") > 0, F.col("grid") - F.col("position_order"))
+    known = F.col("status_key").isNotNull()
     cards = res.groupBy("driver_key", "series_id", "year", "forename", "surname").agg(
+        F.count_if(known).alias("_known"),
+        F.sum(F.when(known, (F.col("status_category") == FINISHED).cast("int"))).alias("_finishes"),
         F.count(F.lit(1)).alias("entries"),
         F.sum("points").alias("points"),
         F.count_if(F.col("position_order") == 1).alias("wins"),
@@ -222,17 +223,10 @@ def driver_season_scorecard(wh: Warehouse) -> DataFrame:
         F.count(delta).alias("_starts"),
     )
     order = Window.partitionBy("series_id", "year").orderBy(F.col("points").desc_nulls_last())
-    final = latest_per_group(wh).select(
-        "driver_key", "series_id", "year", F.col("reliability_rate").alias("final_reliability_rate")
-    )
-    return (
-        cards.withColumn("season_position", F.rank().over(order).cast("int"))
-        .join(final, ["driver_key", "series_id", "year"], "left")
-        .select(
-            "driver_key", "forename", "surname", "series_id", "year", "entries", "points", "season_position",
-            "wins", "podiums", ratio_half_up(F.col("_gain"), F.col("_starts"), 2, 10).alias("avg_positions_gained"),
-            "final_reliability_rate",
-        )
+    return cards.withColumn("season_position", F.rank().over(order).cast("int")).select(
+        "driver_key", "forename", "surname", "series_id", "year", "entries", "points", "season_position",
+        "wins", "podiums", ratio_half_up(F.col("_gain"), F.col("_starts"), 2, 10).alias("avg_positions_gained"),
+        half_even(F.try_divide("_finishes", "_known") * 100, 1).alias("final_reliability_rate"),
     )
 
 

@@ -339,8 +339,8 @@ class Warehouse:
         self.cuts = self.cuts or {}
         if name in FACTS and name not in self.cuts:
             self.cuts.update(key_cuts({
-                "fact_race_results": (_ids(self.raw.as_delivered("results"), "resultId", "result_id"), "result_id"),
-                "fact_qualifying": (_ids(self.raw.as_delivered("qualifying"), "qualifyId", "qualify_id"), "qualify_id"),
+                "fact_race_results": (_ids(self.raw["results"], "resultId", "result_id"), "result_id"),
+                "fact_qualifying": (_ids(self.raw["qualifying"], "qualifyId", "qualify_id"), "qualify_id"),
             }))
         return self.cuts.get(name)
 

@@ -95,7 +95,7 @@ def test_jdbc_round_trip_is_identical(spark):
         [(i, f"name {i}", i * 0.5, None if i % 3 else "x") for i in range(1, 40)],
         "k int, name string, v double, maybe string",
     ).withColumn("d", F.to_date(F.lit("2024-03-01"))).withColumn("p", F.lit(12.5).cast("decimal(6,2)"))
-    out = roundtrip(spark, {"t_example": (df, "k")}, partitions=3).first()
+    out = roundtrip(spark, {"t_example": (df, "k")}, rows_per_range=5).first()
     assert (out["rows_written"], out["rows_read"], out["identical"]) == (39, 39, True)
 
 
