@@ -101,6 +101,8 @@ def test_toxicity_on_held_out_documents(spark):
     scores = {r["doc_id"]: r["toxicity"] for r in train_toxicity(docs, labels).score(docs).collect()}
     assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400))
     assert scores[900] < 0.5
+    part = train_toxicity(docs, labels, most_labels=150).score(docs).where("doc_id between 300 and 399")
+    assert all((r["toxicity"] >= 0.5) == (r["doc_id"] % 4 == 0) for r in part.collect())
     nothing = train_toxicity(docs, labels.limit(0)).score(docs)
     assert nothing.count() == 402
 
