@@ -54,8 +54,10 @@ def remove_repeated_lines(
     """
     docs = without(docs, result_col)
     doc = F.struct(F.col(key_col).alias("key"), F.xxhash64(text_col).alias("text_hash"))
+    # The key is made before the explode, so that no window carries its text along.
     windows = (
-        docs.select(doc.alias("doc"), F.explode(_windows(F.split(text_col, "\n", -1))).alias("w"))
+        docs.select(doc.alias("doc"), _windows(F.split(text_col, "\n", -1)).alias("windows"))
+        .select("doc", F.explode("windows").alias("w"))
         .select("doc", "w.*")
     )
     first = (
@@ -74,9 +76,13 @@ def remove_repeated_lines(
     joined = docs.join(
         covered, F.col(key_col).eqNullSafe(F.col("gone_key")) & (F.xxhash64(text_col) == F.col("gone_hash")), "left"
     )
-    kept = F.array_join(
-        F.filter(F.split(text_col, "\n", -1), lambda _, i: ~F.array_contains("gone", i)), "\n"
-    )
+    # The lines are bound once, and the places that stay are found by hashing, for texts of very many lines.
+    kept = F.transform(
+        F.array(F.split(text_col, "\n", -1)),
+        lambda lines: F.array_join(
+            F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone"), lambda i: F.get(lines, i)), "\n"
+        ),
+    )[0]
     columns = [
         F.when(F.col("gone").isNull(), F.col(text_col)).otherwise(kept).alias(c) if c == text_col else F.col(f"`{c}`")
         for c in docs.columns
