@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.quantiles import approx_quartiles
-from paddock.plans import analytics, dashboards, features, quality, warehouse
+from paddock.plans import analytics, dashboards, features, pace, quality, warehouse
 from paddock.plans.careers import driver_career_enrichment as _career_enrichment
 from paddock.plans.warehouse import PublishedWarehouse, Warehouse
 from paddock.sources import files
@@ -571,3 +571,18 @@ def pit_stop_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def qualifying_to_finish(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.qualifying_to_finish(_wh(spark, raw_dir))
+
+
+def fastest_lap_records(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fastest race lap per circuit and season, with the driver who holds it."""
+    return pace.fastest_lap_records(_wh(spark, raw_dir))
+
+
+def pit_stop_team_season(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Number of pit stops and their median time per constructor and season."""
+    return pace.pit_stop_team_season(_wh(spark, raw_dir))
+
+
+def qualifying_vs_race_pace(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean gaps to the fastest of the field in qualifying and in the race, per driver and season."""
+    return pace.qualifying_vs_race_pace(_wh(spark, raw_dir))

@@ -69,6 +69,7 @@ ODD_NAMES = [
     "load_dim_driver", "load_fact_race_results", "championship_progression", "feature_store",
     "constructor_reliability", "bi_view_extract", "grid_delta_distribution", "teammate_head_to_head",
     "pit_stop_summary", "row_counts", "qualifying_to_finish",
+    "fastest_lap_records", "pit_stop_team_season", "qualifying_vs_race_pace",
 ]
 
 
