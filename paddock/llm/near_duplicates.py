@@ -188,7 +188,10 @@ def find_near_duplicates(
         .distinct()
         .join(pairs, ["a", "b"], "left_anti")
     )
-    classes = connected_components(links.union(_links(more, texts, similarity)))
+    # The classes stand for the links that made them.
+    links = _links(more, texts, similarity)
+    if not links.isEmpty():
+        classes = connected_components(links.union(classes))
 
     rooted = keys.join(classes, F.col("id") == F.col("node"), "left").select("id", "key", F.coalesce("root", "id").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("key").alias(result_col))
