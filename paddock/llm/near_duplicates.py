@@ -3,7 +3,9 @@
 A text is seen as its runs of five words, each labelled with how often it occurred before.
 A sketch takes the two labelled runs of smallest hash and keeps them in text order, so texts
 share sketches when they share runs in the same order. Texts that share a sketch are
-compared with a leader, and a banded alignment of their runs decides.
+compared with a leader, and a banded alignment of their runs decides. Where that leaves
+doubt, as among texts on a common template, a prefix filter over the rarest runs finds every
+pair that can still be similar.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -139,6 +141,79 @@ def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return checkpointed(sides.select("a", "b", "text_a", "text_b").mapInArrow(_close_pairs(least), "a long, b long"))
 
 
+def _different_runs(batches):
+    """The different runs of each text, with their number."""
+    for batch in batches:
+        offsets, data = utf8(batch.column("text"))
+        ids = batch.column("id").to_numpy()
+        for a, b in row_groups(offsets):
+            runs, begins, again = labelled_runs(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+            new = again == 0
+            counts = np.add.reduceat(new.astype(np.int64), begins[:-1])
+            columns = [runs[new].view(np.int64), np.repeat(ids[a:b], counts), np.repeat(counts, counts)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "id", "n"])
+
+
+def _rare_runs(texts: DataFrame, least: float) -> DataFrame:
+    """(run, id, n, at): the runs by which a text can meet a similar one, `at` rarer ones before each.
+
+    The runs of a text are ordered from rare to common. If the first run that two texts share
+    has more than a share of 1 - `least` of either text before it, they are not similar.
+    """
+    runs = texts.mapInArrow(_different_runs, "run long, id long, n long")
+    common = runs.groupBy("run").agg(F.count("*").alias("texts")).where("texts > 1")
+    ordered = runs.join(common, "run").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("texts", "run"))).alias("runs"))
+    alone = F.col("n") - F.size("runs")
+    return (
+        ordered.select("id", "n", alone.alias("alone"), F.posexplode(F.slice("runs", 1, F.greatest(F.lit(0), F.ceil((1 - least) * F.col("n")) + 1 - alone).cast("int"))))
+        .select("col.run", "id", "n", (F.col("alone") + F.col("pos")).alias("at"))
+    )
+
+
+def _can_be_similar(least: float) -> Column:
+    """Whether enough runs are left in both texts `x` and `y` from a shared run onwards."""
+    needed = (F.col("x.n") + F.col("y.n")) * (least / (1 + least)) - 1e-6
+    return (F.col("x.n") - F.col("x.at") >= needed) & (F.col("y.n") - F.col("y.at") >= needed)
+
+
+def _with_roots(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    return rows.join(classes, F.col("id") == F.col("node"), "left").select(*rows.columns, F.coalesce("root", "id").alias("root"))
+
+
+def _join_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes after new links; the classes stand for the links that made them."""
+    return classes if links.isEmpty() else connected_components(links.union(classes))
+
+
+def _complete_classes(texts: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """`classes` after all pairs of `texts` that are similar have been linked.
+
+    The texts of a rare run are first compared with the one that has least of its own, then
+    every pair that is still apart. One text of a similar pair has at most a share of
+    (1 - `least`) / (1 + `least`) before the run, so only such texts are paired with all others.
+    """
+    rare = checkpointed(_rare_runs(texts, least))
+    text = F.struct("id", "n", "at", "root")
+    centre = F.min_by(text, F.struct(F.col("at") / F.col("n"), "id")).alias("y")
+
+    def with_centres() -> DataFrame:
+        """Texts outside the class of the centre of their run."""
+        placed = _with_roots(rare, classes)
+        centres = placed.groupBy("run").agg(centre, F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        return placed.select("run", text.alias("x")).join(centres.select("run", "y"), "run").where("x.root != y.root")
+
+    pair = [F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")]
+    compared = checkpointed(with_centres().where(_can_be_similar(least)).select(*pair).distinct())
+    classes = _join_classes(classes, _links(compared, texts, least))
+
+    apart = checkpointed(with_centres().select("run", "x"))
+    every = _with_roots(rare, classes).select("run", text.alias("y"))
+    few_before = lambda side: F.col(f"{side}.at") <= F.col(f"{side}.n") * ((1 - least) / (1 + least)) + 1e-6
+    met = apart.where(few_before("x")).join(every, "run").unionByName(apart.join(every.where(few_before("y")), "run"))
+    pairs = met.where((F.col("x.root") != F.col("y.root")) & _can_be_similar(least)).select(*pair).distinct()
+    return _join_classes(classes, _links(pairs.join(compared, ["a", "b"], "left_anti"), texts, least))
+
+
 def find_near_duplicates(
     docs: DataFrame, similarity: float = 0.8, key_col: str = "doc_id", text_col: str = "text", result_col: str = "class_id"
 ) -> DataFrame:
@@ -154,6 +229,8 @@ def find_near_duplicates(
     are compared with the one among them that shares most sketches with others and has most
     exact copies, usually the original. Texts still in different classes are then compared with another
     member for each sketch they share. So work grows with the number of copies, not pairs.
+    Where texts of different classes still share a sketch, all pairs are compared that share
+    one of their rarest runs and are long enough from there on to be similar.
 
     Null and empty texts, and texts without words, form one class. Repeated rows are in the
     same class. A class whose keys are all null has a null class. An empty table stays empty.
@@ -188,10 +265,13 @@ def find_near_duplicates(
         .distinct()
         .join(pairs, ["a", "b"], "left_anti")
     )
-    # The classes stand for the links that made them.
-    links = _links(more, texts, similarity)
-    if not links.isEmpty():
-        classes = connected_components(links.union(classes))
+    classes = _join_classes(classes, _links(more, texts, similarity))
+
+    placed = _with_roots(shared.select("sketch", "id"), classes)
+    mixed = placed.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    unsure = checkpointed(placed.join(mixed, "sketch", "left_semi").select("id").distinct())
+    if not unsure.isEmpty():
+        classes = _complete_classes(texts.join(unsure, "id", "left_semi"), classes, similarity)
 
     rooted = keys.join(classes, F.col("id") == F.col("node"), "left").select("id", "key", F.coalesce("root", "id").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("key").alias(result_col))

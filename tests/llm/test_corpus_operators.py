@@ -64,6 +64,18 @@ def test_near_duplicates_share_a_class(docs):
     assert find_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_on_one_template(spark):
+    """All texts share 74 % of their runs; each has one partner with which it shares 82 %."""
+    rng = random.Random(8)
+    template = words(rng, 170)
+    rows = []
+    for pair in range(200):
+        common = words(rng, 11)
+        rows += [(2 * pair + i, f"{template} {common} {words(rng, 19)}") for i in range(2)]
+    found = find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(400)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)] + [(40, 30), (7, 7)], "a long, b long")
     got = {r["node"]: r["root"] for r in connected_components(links).collect()}
