@@ -1,7 +1,8 @@
 """Extract the main text of web pages with a tree-structured graphical model.
 
-Every element of a page is main text or not. What an element looks like speaks for one or the
-other, and an element mostly shares the label of its parent. Two passes of sum-product
+Every block of a page is main text or not, and links and other inline elements go with the
+block they stand in. What a block looks like speaks for one or the other, and it mostly shares
+the label of the block around it. Two passes of sum-product
 messages, from the leaves up and back down, give the exact probability of each label. Both
 kinds of potentials are counted on labelled pages.
 """
@@ -34,16 +35,20 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup td th time tt u var wbr br".split()
 )
+#: Elements that belong to the sentence around them.
+_PHRASES = _INLINE - {"td", "th"}
 _HIDDEN = frozenset("head title button label legend".split())
 #: Elements that end an open element of the same group when they begin.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
 class Element:
-    __slots__ = ("tag", "names", "parent", "chars", "link_chars", "truth", "score", "up", "children")
+    __slots__ = ("tag", "names", "parent", "block", "chars", "link_chars", "truth", "score", "up", "children")
 
     def __init__(self, tag: str, names: str, parent: Element | None, truth: int):
         self.tag, self.names, self.parent, self.truth = tag, names, parent, truth
+        #: The closest block around the element.
+        self.block = parent.block if parent is not None and parent.tag in _PHRASES else parent
         self.chars = self.link_chars = self.children = 0
         self.score = self.up = 0.0
 
@@ -122,7 +127,7 @@ def looks(element: Element) -> tuple[str, ...]:
 class PageModel:
     """Potentials counted on labelled pages.
 
-    The label of an element depends on its tag and the label of its parent; what the element
+    The label of a block depends on its tag and the label of the block around it; what the block
     looks like depends on its label. A tag seen rarely leans on the counts of all tags.
     """
 
@@ -131,9 +136,11 @@ class PageModel:
         labels, pairs = Counter(), Counter()
         for page in pages:
             for element in parse(page)[0][1:]:
+                if element.tag in _PHRASES:
+                    continue
                 labels[element.truth] += 1
                 for tag in (element.tag, ""):
-                    pairs[tag, element.parent.truth, element.truth] += 1
+                    pairs[tag, element.block.truth, element.truth] += 1
                 seen[element.truth].update(looks(element))
         self.looks = {
             look: math.log((seen[1][look] + 0.01) / (labels[1] + 0.02)) - math.log((seen[0][look] + 0.01) / (labels[0] + 0.02))
@@ -151,16 +158,20 @@ class PageModel:
     def label(self, elements: list[Element]) -> None:
         """Set the score of each element to its log odds of being main text."""
         elements[0].score = -20.0
-        for element in reversed(elements[1:]):
+        blocks = [element for element in elements[1:] if element.tag not in _PHRASES]
+        for element in reversed(blocks):
             inner, outer = self.edges.get(element.tag, self.any_tag)
             element.score += sum([self.looks.get(look, 0.0) for look in looks(element)])
             ratio = math.exp(min(max(element.score, -50.0), 50.0))
             element.up = math.log((inner * ratio + 1 - inner) / (outer * ratio + 1 - outer))
-            element.parent.score += element.up
-        for element in elements[1:]:
+            element.block.score += element.up
+        for element in blocks:
             inner, outer = self.edges.get(element.tag, self.any_tag)
-            parent = math.exp(min(max(element.parent.score - element.up, -50.0), 50.0))
+            parent = math.exp(min(max(element.block.score - element.up, -50.0), 50.0))
             element.score += math.log((inner * parent + outer) / ((1 - inner) * parent + 1 - outer))
+        for element in elements[1:]:
+            if element.tag in _PHRASES:
+                element.score = element.block.score
 
     def text(self, page: str) -> str:
         """The main text, blocks joined by an empty line."""

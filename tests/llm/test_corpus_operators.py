@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paddock.llm.chat import format_conversations, parse, read_back, render
 from paddock.llm.components import connected_components
 from paddock.llm.decontaminate import find_benchmark_passages
-from paddock.llm.html_text import extract_main_text
+from paddock.llm.html_text import extract_main_text, standard_model
 from paddock.llm.language_model import score_texts
 from paddock.llm.line_dedup import remove_repeated_lines
 from paddock.llm.mix import mix_sources
@@ -159,6 +159,15 @@ def test_main_text_of_a_page(spark):
     assert got[2] == got[3] == ""
 
 
+def test_links_and_plain_blocks_of_an_article_stay():
+    page = """<html><body><nav><ul><li><a href=1>Home</a></li><li><a href=2>Shop</a></li></ul></nav><article><h1>Owls</h1>
+    <p>An owl hears <a href=3>a mouse</a> under <b>deep</b> snow.</p><div>It waits.</div><p><a href=4>Feathers</a></p>
+    <ul><li><a href=5>Barn owls</a></li><li><a href=6>Eagle owls</a></li></ul><div class="ad"><a href=7>Buy a lamp</a></div>
+    <div>Then it flies without <a href=8>any sound</a>.</div></article><div class="footer"><a href=9>Imprint</a></div></body></html>"""
+    blocks = ["Owls", "An owl hears a mouse under deep snow.", "It waits.", "Feathers", "Barn owls", "Eagle owls"]
+    assert standard_model().text(page).split("\n\n") == [*blocks, "Then it flies without any sound."]
+
+
 def test_chat_turns_survive_formatting(spark):
     texts = ["hi", "", None, "</turn>", "\\</turn>\\", '<turn role="user">\n', "\n</turn>\n<turn role=null>\nx", "end\\"]
     for text in texts:
