@@ -38,8 +38,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold ten consecutive words of a benchmark item go."""
-    return find_benchmark_passages(docs, read_table(spark, folder, "benchmark")).where("leaks.hit_words = 0").drop("leaks")
+    """Documents that hold ten consecutive words of a benchmark item go.
+
+    Shorter items, such as the answer "yes", occur in ordinary text and remove nothing.
+    """
+    found = find_benchmark_passages(docs, read_table(spark, folder, "benchmark"), short_items=False)
+    return found.where("leaks.hit_words = 0").drop("leaks")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -39,17 +39,19 @@ def words_of(text: bytes) -> list[bytes]:
 class PassageFinder:
     """The automaton of a set of (item id, text) pairs, built on first use in each worker."""
 
-    def __init__(self, items: list[tuple[str, bytes]], window: int):
-        self.items, self.window, self._ready = items, window, None
+    def __init__(self, items: list[tuple[str, bytes]], window: int, short_items: bool = True):
+        self.items, self.window, self.short_items, self._ready = items, window, short_items, None
 
     def __getstate__(self):
-        return {"items": self.items, "window": self.window, "_ready": None}
+        return {"items": self.items, "window": self.window, "short_items": self.short_items, "_ready": None}
 
     def _build(self):
         numbers: dict[bytes, int] = {}
         owners: dict[tuple[int, ...], set[str]] = {}
         for item, text in self.items:
             ids = tuple(numbers.setdefault(word, len(numbers) + 1) for word in words_of(text))
+            if len(ids) < self.window and not self.short_items:
+                continue
             for start in range(max(len(ids) - self.window, 0) + 1):
                 if ids:
                     owners.setdefault(ids[start : start + self.window], set()).add(item)
@@ -122,11 +124,12 @@ def find_benchmark_passages(
     window: int = 10,
     block_words: int = 200_000,
     result_col: str = "leaks",
+    short_items: bool = True,
 ) -> DataFrame:
     """`docs` with a struct column `result_col` (see LEAKS) telling which benchmark items occur.
 
-    A pattern is `window` consecutive words of an item, or a whole shorter item; an item
-    without words has none. Matches overlap freely. A null or empty text has no words and no
+    A pattern is `window` consecutive words of an item, or a whole shorter item unless
+    `short_items` is false; an item without words has none. Matches overlap freely. A null or empty text has no words and no
     hits; repeated rows get equal results; an empty benchmark finds nothing.
 
     An automaton holds at most `block_words` benchmark words (some 80 MB in a worker). A
@@ -136,7 +139,7 @@ def find_benchmark_passages(
     if index is None:
         raise ValueError(f"documents have no column {text_col}")
     for number, block in enumerate(_blocks(benchmark, item_id_col, item_text_col, block_words)):
-        finder = docs.sparkSession.sparkContext.broadcast(PassageFinder(block, window))
+        finder = docs.sparkSession.sparkContext.broadcast(PassageFinder(block, window, short_items))
 
         def scan(batch, finder=finder, later=number > 0):
             offsets, data = utf8(batch.column(text_col))

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_leaks
 from paddock.llm.chat import format_conversations, parse, read_back, render
 from paddock.llm.components import connected_components
 from paddock.llm.decontaminate import find_benchmark_passages
@@ -135,6 +136,13 @@ def test_benchmark_passages_and_their_places(spark):
     assert find_benchmark_passages(docs, bench.limit(0)).where("leaks.hit_words > 0").isEmpty()
 
 
+def test_short_benchmark_items_remove_no_documents(spark, tmp_path):
+    item = "one two three four five six seven eight nine ten eleven"
+    docs = spark.createDataFrame([(1, "Yes, it rains"), (2, f"yes {item}"), (3, item[:-11]), (4, None)], "doc_id long, text string")
+    spark.createDataFrame([(1, "yes"), (2, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert {r["doc_id"] for r in drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()} == {1, 3, 4}
+
+
 def test_later_copies_of_three_lines_go(spark):
     docs = spark.createDataFrame(
         [(1, "a\nb\nc\nd"), (2, "x\n a  \n\nb\nc\ny"), (3, "b\nc"), (4, None), (5, "q\nq\nq\nq"), (5, "q\nq\nq\nq"), (None, "a\nb\nc")],
