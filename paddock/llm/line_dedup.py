@@ -44,8 +44,9 @@ def remove_repeated_lines(
     """`docs` with later occurrences of repeated three-line passages cut out of the text.
 
     Every three consecutive lines that are not blank form a window; lines compare with runs
-    of white space as one space. The first occurrence of a window, by key and then position,
-    stays whole. All lines covered by later occurrences go, and blank lines between them.
+    of white space as one space. The first occurrence of a repeated window, by key and then
+    position, stays whole. All other lines covered by later occurrences go, and blank lines
+    between them.
     `result_col` counts the lines removed.
 
     Texts of fewer than three filled lines never change; a null text stays null; a text of
@@ -66,11 +67,13 @@ def remove_repeated_lines(
         .where("kept != other")
         .drop("other")
     )
+    is_first = F.struct("doc", F.col("first").alias("at")) == F.col("kept")
+    lines_where = lambda condition: F.flatten(F.collect_set(F.when(condition, F.sequence("first", "last"))))
     covered = (
         windows.join(first, ["h1", "h2"])
-        .where(F.struct("doc", F.col("first").alias("at")) != F.col("kept"))
         .groupBy("doc")
-        .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("gone"))
+        .agg(F.array_except(lines_where(~is_first), lines_where(is_first)).alias("gone"))
+        .where(F.size("gone") > 0)
         .select(F.col("doc.key").alias("gone_key"), F.col("doc.text_hash").alias("gone_hash"), "gone")
     )
     joined = docs.join(

@@ -150,8 +150,10 @@ def test_later_copies_of_three_lines_go(spark):
     )
     got = Counter((r["doc_id"], r["text"]) for r in remove_repeated_lines(docs).collect())
     # The row without a key sorts first, so it keeps the passage.
-    assert got == Counter({(1, "d"): 1, (2, "x\ny"): 1, (3, "b\nc"): 1, (4, None): 1, (5, "q"): 2, (None, "a\nb\nc"): 1})
+    assert got == Counter({(1, "d"): 1, (2, "x\ny"): 1, (3, "b\nc"): 1, (4, None): 1, (5, "q\nq\nq"): 2, (None, "a\nb\nc"): 1})
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+    refrain = spark.createDataFrame([(1, "a\nb\na\nb\na")], "doc_id long, text string")
+    assert [(r["text"], r["lines_removed"]) for r in remove_repeated_lines(refrain).collect()] == [("a\nb\na", 2)]
     many = "\n".join(f"line {i}" for i in range(150_000))
     long = spark.createDataFrame([(1, many), (2, f"top\n{many}\nend")], "doc_id long, text string")
     assert {r["doc_id"]: r["text"] for r in remove_repeated_lines(long).collect()} == {1: many, 2: "top\nend"}
