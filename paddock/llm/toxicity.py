@@ -141,7 +141,7 @@ def counts_of(text: str, lexicon: FuzzyLexicon, known: dict[str, str | None]) ->
     return counts
 
 
-def learn_lexicon(labelled: DataFrame, most_terms: int = 4_000) -> FuzzyLexicon:
+def learn_lexicon(labelled: DataFrame) -> FuzzyLexicon:
     """Terms and stems that mark toxic documents: (text, toxic) rows in, a lexicon out.
 
     Documents are counted per word and per word beginning of four letters or more; a
@@ -180,7 +180,6 @@ def learn_lexicon(labelled: DataFrame, most_terms: int = 4_000) -> FuzzyLexicon:
         .withColumn("evidence", evidence)
         .where((F.col("bad") >= 3) & (times >= LEAST_RATIO) & (F.col("evidence") > math.log(by_word.count() + 1) + 1))
         .orderBy(F.desc("evidence"), F.desc(F.length("word")), "word", "stem")
-        .limit(most_terms)
         .collect()
     )
     terms: dict[str, bool] = {}

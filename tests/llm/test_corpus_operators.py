@@ -21,7 +21,7 @@ from paddock.llm.mix import mix_sources
 from paddock.llm.near_duplicates import find_near_duplicates
 from paddock.llm.repeated_passages import remove_repeated_passages
 from paddock.llm.top_k import top_k_inner_products
-from paddock.llm.toxicity import FuzzyLexicon, train_toxicity
+from paddock.llm.toxicity import FuzzyLexicon, learn_lexicon, train_toxicity
 
 DOCS = "doc_id long, text string, source string"
 
@@ -120,6 +120,14 @@ def test_toxicity_on_held_out_documents(spark):
     assert nothing.count() == 402
 
 
+def test_every_telling_term_is_learned(spark):
+    rng = random.Random(4)
+    bad = {"".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(4500)}
+    rows = [(" ".join(sorted(bad)), 1)] * 20 + [("good day", 0)] * 20
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert all(lexicon.kind(word) for word in bad)
+
+
 def test_benchmark_passages_and_their_places(spark):
     item = "One two three, four five six seven eight nine ten eleven."
     docs = spark.createDataFrame(
