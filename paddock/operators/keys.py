@@ -11,6 +11,7 @@ partitions, and only their row counts are broadcast back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -39,11 +40,13 @@ def dense_keys(
     key_col: str,
     key_type: str = "int",
     cuts: list[int] | None = None,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``key_col`` numbering rows densely by ``id_col`` ascending, NULL ids last; the key comes first.
 
-    Ids must be unique for the numbering to be deterministic; duplicates are a
-    constraint violation that the loaders reject before publishing.  ``cuts``
+    Ids must be unique for the numbering to be deterministic, or the columns
+    ``ties`` must order the rows that share one; the loaders reject duplicates
+    as a constraint violation before publishing.  ``cuts``
     gathered earlier (see ``key_cuts``) may be passed in; stale ones cost
     balance, never correctness.
     """
@@ -58,7 +61,7 @@ def dense_keys(
         .select(F.col("_bucket").alias("_offset_bucket"), F.coalesce(F.sum("_rows").over(lower), F.lit(0)).alias("_offset"))
     )
     numbered = bucketed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(id_col).asc_nulls_last()))
+        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in (id_col, *ties)]))
     )
     return (
         numbered.join(F.broadcast(offsets), F.col("_bucket").eqNullSafe(F.col("_offset_bucket")))
