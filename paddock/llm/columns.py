@@ -22,6 +22,14 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select([F.col(f"`{c}`") for c in df.columns if c.lower() not in gone])
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added until no column of `df` has it in any letter case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def add_by_batch(df: DataFrame, name: str, kind: DataType, values: Callable[[pa.RecordBatch], list]) -> DataFrame:
     """Append column `name`, computed in Python for one Arrow batch of rows at a time.
 

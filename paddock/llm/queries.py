@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.columns import read_table
 from paddock.llm.decontaminate import leak_report
 from paddock.llm.html_text import extract_main_text
+from paddock.llm.importance import draw_resembling
 from paddock.llm.language_model import score_texts
+from paddock.llm.licenses import find_licenses
 from paddock.llm.line_dedup import remove_repeated_lines
 from paddock.llm.mix import mix_sources
 from paddock.llm.near_duplicates import find_near_duplicates
@@ -86,3 +88,38 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("repeats.spans").cast("long").alias("n_spans"),
         F.sha2("repeats.kept", 256).alias("kept_sha256"),
     )
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence names and notices in every document, with labels and a score.
+
+    The score is the share found of the best notice; a name alone counts half.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = F.col("licenses.found")
+    names = F.filter(found, lambda f: f["whole_name"])
+    starts = F.transform(names, lambda f: f["start"])
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda f: f["label"]))), ",")
+
+    worth = F.transform(found, lambda f: F.when(f["whole_name"], 0.5).otherwise(f["share"]))
+    return find_licenses(docs).select(
+        "doc_id",
+        F.col("licenses.words").alias("n_words"),
+        F.size(names).cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"),
+        F.array_max(starts).cast("long").alias("last_word"),
+        labels(names).alias("base_labels"),
+        labels(found).alias("labels"),
+        F.coalesce(F.array_max(worth), F.lit(0.0)).alias("score"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight and draw of every document by its likeness to the benchmark texts."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    importance = [F.col(f"importance.{name}") for name in ("weight", "score", "rank")]
+    return draw_resembling(docs, read_table(spark, folder, "benchmark")).select(
+        "doc_id", F.col("importance.features").alias("n_features"), *importance
+    )
