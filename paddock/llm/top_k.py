@@ -142,7 +142,8 @@ def top_k_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale
         F.col("vec_id").alias("query_id"), "vector", length, shard.alias("home"),
         F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(blocks)).cast("int").alias("block"),
     )
-    candidates = rows.select("vec_id", "vector", length, shard.alias("shard"))
+    # A column of its own, as queries and candidates of several shards meet in one plan.
+    candidates = rows.select("vec_id", F.col("vector").alias("vector"), length, shard.alias("shard"))
 
     # Each query searches its home shard; the k-th score found there is its floor elsewhere.
     at_home = queries.select("query_id", "vector", "length", F.col("home").alias("shard"), F.lit(None).cast("long").alias("floor"))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_benchmark_leaks
+from paddock.llm import top_k
 from paddock.llm.chat import format_conversations, parse, read_back, render
 from paddock.llm.components import connected_components
 from paddock.llm.decontaminate import find_benchmark_passages
@@ -83,7 +84,10 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 1 for i in range(1, 21)} | {30: 30, 40: 30}
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize(("shard_rows", "block_queries"), [(16_384, 4_096), (90, 7)])
+def test_top_k_equals_brute_force(spark, monkeypatch, shard_rows, block_queries):
+    monkeypatch.setattr(top_k, "SHARD_ROWS", shard_rows)
+    monkeypatch.setattr(top_k, "BLOCK_QUERIES", block_queries)
     rng = random.Random(5)
     rows = [(i, [rng.gauss(0, 1) for _ in range(6)]) for i in range(400)]
     rows += [(400 + i, rows[0][1]) for i in range(9)]
