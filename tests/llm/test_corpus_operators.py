@@ -5,6 +5,7 @@ All texts, chat turns and pages here are made up for the tests.
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -190,6 +191,28 @@ def test_links_and_plain_blocks_of_an_article_stay():
     assert standard_model().text(page).split("\n\n") == [*blocks, "Then it flies without any sound."]
 
 
+ARTICLE = """<h1>Owls</h1><p>An owl hears a mouse under deep snow, because its ears sit at different heights.</p>
+<p>It waits.</p><p>Then it flies without any sound, takes the mouse and carries it home.</p>"""
+OWLS = "\n\n".join(re.findall(r"<(?:p|h1)>(.*?)</", ARTICLE))
+
+
+@pytest.mark.parametrize("around", [
+    "<article>{}</article>", "<div>{}</div>", "<section>{}</section>", '<div class="xq7">{}</div>', "{}",
+    "<table><tr><td>{}</td></tr></table>", "<div><div><div>{}</div></div></div>", "<form action=/><div>{}</div></form>",
+])
+def test_an_article_is_found_in_any_element(around):
+    page = f"""<html><body><nav><a href=1>Home</a></nav><div class="ad">Buy a lamp.</div>{around.format(ARTICLE)}
+    <div class="comments"><p>Nice owl!</p></div><footer>Owl House. All rights reserved.</footer></body></html>"""
+    assert standard_model().text(page) == OWLS
+
+
+def test_forms_go_and_open_choices_lose_nothing():
+    form = "<form><p>Do you want to read more about owls?</p><select><option>Yes<option>No</select><input></form>"
+    page = "<html><body><article>{}</article></body></html>"
+    assert standard_model().text(page.format(ARTICLE + form)) == OWLS
+    assert standard_model().text(page.format("<select><option>One<option>Two" + ARTICLE)) == OWLS
+
+
 def test_chat_turns_survive_formatting(spark):
     texts = ["hi", "", None, "</turn>", "\\</turn>\\", '<turn role="user">\n', "\n</turn>\n<turn role=null>\nx", "end\\"]
     for text in texts:
