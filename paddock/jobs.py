@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.quantiles import approx_quartiles
-from paddock.plans import analytics, dashboards, features, pace, quality, warehouse
-from paddock.plans.careers import driver_career_enrichment as _career_enrichment
+from paddock.plans import analytics, careers, dashboards, features, odds, pace, quality, streaks, warehouse
 from paddock.plans.warehouse import PublishedWarehouse, Warehouse
 from paddock.sources import files
-from paddock.sources.raw import RAW_TABLES, RawTables
-from paddock.sources.store import Store, output_root
+from paddock.sources.raw import RAW_SCHEMAS, RAW_TABLES, RawTables
+from paddock.sources.store import Store, can_write, output_root
 
 log = logging.getLogger(__name__)
 
@@ -112,6 +111,15 @@ def full_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count long, dropped_rows long")
 
 
+def warehouse_catalog(spark: SparkSession, raw_dir: str, database: str = "default") -> DataFrame:
+    """Load the warehouse and publish its tables and the dashboard view under lasting names."""
+    from paddock.sources import catalog
+
+    full_load(spark, raw_dir)
+    catalog.publish_catalog(spark, Store(spark), warehouse.TABLES, database)
+    return catalog.describe_catalog(spark, [*warehouse.TABLES, catalog.VIEW], database)
+
+
 def _range_sources(wh: Warehouse) -> DataFrame:
     """Points and lap speed as delivered, before narrowing to decimals (no joins needed)."""
     return warehouse.conform_result_rows(wh.raw["results"]).select("result_id", "points_source", "speed_source")
@@ -193,6 +201,43 @@ def driver_season_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
     return features.driver_season_scorecard(_wh(spark, raw_dir))
 
 
+def result_streaks(spark: SparkSession, raw_dir: str, across_seasons: bool = True) -> DataFrame:
+    """Longest runs of wins, podiums, points finishes and retirements per driver and series."""
+    return streaks.result_streaks(_wh(spark, raw_dir), across_seasons)
+
+
+def mechanical_survival(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of each constructor's cars still without a mechanical failure, by laps."""
+    return streaks.mechanical_survival(_wh(spark, raw_dir))
+
+
+def driver_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All drivers on one scale, by their finishes against teammates."""
+    from paddock.plans.ratings import driver_ratings as rate
+
+    return rate(_wh(spark, raw_dir))
+
+
+def teammate_links(spark: SparkSession, raw_dir: str, hub_driver_key: int | None = None) -> DataFrame:
+    """Which drivers a chain of shared teammates connects, and over how many links."""
+    from paddock.plans.teammates import teammate_links as links
+
+    return links(_wh(spark, raw_dir), hub_driver_key)
+
+
+def championship_odds(spark: SparkSession, raw_dir: str, year: int = 2024, after_round: int = 10) -> DataFrame:
+    """Title chance of every driver after a round, drawing the races left from those held."""
+    return odds.championship_odds(_wh(spark, raw_dir), year, after_round)
+
+
+def year_range_figures(spark: SparkSession, raw_dir: str, first_year: int = 2020, last_year: int = 2024) -> DataFrame:
+    """Drivers and typical lap speeds over a range of years, from stored season summaries."""
+    from paddock.plans import season_summaries
+
+    summaries = season_summaries.update_summaries(_wh(spark, raw_dir), Store(spark))
+    return season_summaries.year_range_figures(summaries, first_year, last_year)
+
+
 # ------------------------------------------------------------------- features
 
 def results_base(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -246,6 +291,25 @@ def feature_store(spark: SparkSession, raw_dir: str, window: int = 5) -> DataFra
         base.unpersist()
 
 
+def update_feature_store(spark: SparkSession, raw_dir: str, window: int = 5) -> DataFrame:
+    """Rebuild only those seasons of the stored feature table that a delivery changes."""
+    from paddock.plans.feature_update import update_features
+
+    return update_features(_wh(spark, raw_dir), Store(spark), window)
+
+
+def qualifying_features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every qualifying entry with the driver's features as known before that day."""
+    return features.qualifying_features(_wh(spark, raw_dir))
+
+
+def podium_forecast(spark: SparkSession, raw_dir: str, test_year: int = 2024) -> DataFrame:
+    """Podium chance of every entry of a year, learned from earlier seasons."""
+    from paddock.plans.forecast import podium_forecast as forecast
+
+    return forecast(_wh(spark, raw_dir), test_year)
+
+
 # ----------------------------------------------------------------- dashboards
 
 DASHBOARD_VIEW = "vw_dashboard"
@@ -423,16 +487,43 @@ def clean_raw_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = No
 
 def raw_manifest(spark: SparkSession, raw_dir: str, dataset: str = "race-history", out_dir: str | None = None,
                  tables: Sequence[str] = RAW_TABLES) -> DataFrame:
-    """Describe each raw table and write the manifest document; returns the per-table rows."""
-    target = out_dir or output_root(spark) + "/manifests"
+    """Describe each raw table, and write the manifest as one JSON document beside the tables.
+
+    A delivery that must not be written to gets its manifest in the store instead.
+    """
+    target = out_dir or (raw_dir if can_write(spark, raw_dir) else f"{output_root(spark)}/manifests/{dataset}")
     return files.raw_manifest(RawTables(spark, raw_dir), dataset, target, tables)
 
 
 def driver_career_enrichment(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
-    return _career_enrichment(wh.dim_driver, wh.raw["driver_careers"])
+    return careers.driver_career_enrichment(wh.dim_driver, wh.raw["driver_careers"])
 
 
+def career_source_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Career figures of matched drivers against the totals of their race results."""
+    return careers.career_source_audit(_wh(spark, raw_dir))
+
+
+def career_link_candidates(spark: SparkSession, raw_dir: str, max_distance: int = 3) -> DataFrame:
+    """Drivers whom misspelled career names may mean, linked where both fit only each other."""
+    from paddock.plans.career_links import career_link_candidates as candidates
+
+    wh = _wh(spark, raw_dir)
+    return candidates(wh.dim_driver, wh.raw["driver_careers"], max_distance)
+
+
+def csv_delivery_import(spark: SparkSession, csv_dir: str, out_dir: str | None = None, line_breaks: bool = True,
+                        tables: Sequence[str] = RAW_TABLES) -> DataFrame:
+    """Turn headered CSV exports into cleaned tables ready for the load; rows, columns and nulls of each.
+
+    ``<csv_dir>/<table>.csv`` is one file or a folder of several. ``line_breaks=False`` reads
+    large files in parallel and is for exports whose fields hold no line breaks.
+    """
+    target = out_dir or output_root(spark) + "/imported"
+    summary = files.csv_to_parquet(spark, csv_dir, target, tables, RAW_SCHEMAS, line_breaks)
+    return summary.select("file", "rows", "columns", F.col("nulls_after").alias("nulls"))
+
 
 # ------------------------------------------------------------------ streaming
 

@@ -174,7 +174,7 @@ def most_common_surname(wh: Warehouse, year: int | None = None) -> str | None:
 
 
 def rolling_form_report(wh: Warehouse, year: int = 2023, surname: str | None = None) -> DataFrame:
-    """Five-race rolling mean of points through one year for every driver with a surname.
+    """Five-race rolling mean of points through one season for every driver with a surname.
 
     The surname filter sits on the driver side of the join, below the window,
     so only those drivers' rows are ever windowed.
@@ -182,7 +182,7 @@ def rolling_form_report(wh: Warehouse, year: int = 2023, surname: str | None = N
     if surname is None:
         surname = most_common_surname(wh, year)
     rows = wh.results().filter((F.col("year") == year) & (F.col("surname") == F.lit(surname)))
-    w = Window.partitionBy("driver_key", "year").orderBy("round", "result_id").rowsBetween(-4, 0)
+    w = Window.partitionBy(*DRIVER_SEASON).orderBy("round", "result_id").rowsBetween(-4, 0)
     return rows.select(
         "result_id", "driver_key", "forename", "surname", "series_id", "round", "race_date", "points",
         mean_half_up(F.sum("points").over(w), F.count("points").over(w), 2, 2, 10).alias("rolling_5race_form"),

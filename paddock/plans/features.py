@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.rounding import half_even, ratio_half_up
 from paddock.functions.status import FINISHED
+from paddock.operators.asof import latest_before
 from paddock.operators.sorting import sorted_rows
 from paddock.plans.warehouse import Warehouse
 
@@ -204,6 +205,23 @@ def feature_store(wh: Warehouse, window: int = 5, base: DataFrame | None = None)
     return features.join(teammate_differences(base), ["driver_key", "race_key"], "left").select(FEATURE_COLUMNS)
 
 
+def qualifying_features(wh: Warehouse) -> DataFrame:
+    """Every qualifying entry with the driver's features after the last race before that day."""
+    entries = wh.qualifying().join(wh.dim_race.select("race_key", "race_date"), "race_key").select(
+        "qualify_id", "race_key", "driver_key", "race_date"
+    )
+    features = add_grid_delta(add_reliability(add_rolling_form(results_base(wh)))).select(
+        "driver_key", "race_date", "result_id", "rolling_form_index", "reliability_rate", "grid_delta_running_avg"
+    )
+    last = F.col("latest.race_date")
+    return latest_before(entries, features, ["driver_key"], "race_date", ["result_id"]).select(
+        "qualify_id", "race_key", "driver_key", "race_date",
+        F.col("latest.result_id").alias("last_result_id"), last.alias("last_race_date"),
+        F.datediff("race_date", last).alias("days_since"),
+        "latest.rolling_form_index", "latest.reliability_rate", "latest.grid_delta_running_avg",
+    )
+
+
 def driver_season_scorecard(wh: Warehouse) -> DataFrame:
     """Per driver-season: points, final position, wins, podiums, mean gain and final reliability.
 

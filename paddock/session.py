@@ -21,8 +21,12 @@ DEFAULTS = {
 }
 
 
-def get_session(app_name: str = "paddock", master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
+def get_session(app_name: str = "paddock", master: str | None = None, conf: dict[str, str] | None = None,
+                lasting_catalog: bool = False) -> SparkSession:
+    """A session with the defaults above.  With ``lasting_catalog`` table names outlive it (see ``sources.catalog``)."""
     builder = SparkSession.builder.appName(app_name)
+    if lasting_catalog:
+        builder = builder.enableHiveSupport()
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULTS, **(conf or {})}.items():

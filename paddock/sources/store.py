@@ -21,6 +21,7 @@ import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -67,6 +68,26 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def can_write(spark: SparkSession, path: str) -> bool:
+    """Whether a folder's permissions let this user add files to it."""
+    p, fs = _hadoop_path(spark, path)
+    try:
+        fs.access(p, spark.sparkContext._jvm.org.apache.hadoop.fs.permission.FsAction.WRITE)
+    except Py4JJavaError:
+        return False
+    return True
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file, replacing an earlier one."""
+    p, fs = _hadoop_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
 # Published tables whose readers filter by year: stored in one folder per year.
 # (The feature store is read whole for model training, so it stays unpartitioned.)
 PARTITIONED = {"dashboard_extract": "year"}

@@ -1,5 +1,6 @@
 """Delivery description and cleaning laws on the small delivery."""
 
+import json
 import os
 import tempfile
 
@@ -30,9 +31,10 @@ def test_manifest_rows_sizes_and_document(spark, scratch):
         assert r["rows"] == raw[r["filename"]].count()
         assert r["columns"] == len(raw[r["filename"]].columns)
         assert r["size_kb"] == round(_bytes(path) / 1024, 2)
-    doc = spark.read.json(f"{out}/example-delivery").collect()
-    assert len(doc) == 1 and doc[0]["dataset"] == "example-delivery"
-    assert [f["filename"] for f in doc[0]["files"]] == RAW_TABLES
+    with open(f"{out}/manifest.json") as text:
+        document = json.load(text)
+    assert document["dataset"] == "example-delivery"
+    assert [f["filename"] for f in document["files"]] == RAW_TABLES
 
 
 def test_cleaning_is_idempotent_and_only_adds_nulls(spark, scratch):
