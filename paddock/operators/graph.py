@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,17 +44,13 @@ def steps_from(links: DataFrame, starts: DataFrame, rounds: Rounds) -> DataFrame
     neighbour on such a way (null for the starts). Each round goes one link further, from the
     nodes reached in the round before only.
     """
-    edge = starts.select("node", F.lit(0).alias("steps"), F.lit(None).cast(starts.schema["node"].dataType).alias("previous"))
-    reached = edge = rounds.keep("step0", edge)
-    steps = 0
-    while not edge.isEmpty():
-        steps += 1
-        further = (
-            links.join(edge.select(F.col("node").alias("a")), "a")
-            .groupBy(F.col("b").alias("node")).agg(F.min("a").alias("previous"))
-            .join(reached.select("node"), "node", "left_anti")
-            .select("node", F.lit(steps).alias("steps"), "previous")
-        )
-        edge = rounds.keep(f"step{steps}", further)
-        reached = reached.unionByName(edge)
-    return reached
+    none = F.lit(None).cast(starts.schema["node"].dataType)
+    reached = [rounds.keep("step0", starts.select("node", F.lit(0).alias("steps"), none.alias("previous")))]
+    while not reached[-1].isEmpty():
+        edge = reached[-1].select(F.col("node").alias("a"))
+        # A neighbour of the last nodes is one link further, or as far as them, or one link nearer.
+        near = reduce(DataFrame.union, [nodes.select("node") for nodes in reached[-2:]])
+        further = links.join(edge, "a").groupBy(F.col("b").alias("node")).agg(F.min("a").alias("previous"))
+        steps = len(reached)
+        reached.append(rounds.keep(f"step{steps}", further.join(near, "node", "left_anti").select("node", F.lit(steps).alias("steps"), "previous")))
+    return reduce(DataFrame.union, reached)

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from paddock.plans.features import results_base
 from paddock.plans.warehouse import Warehouse
+from paddock.sources.rounds import Rounds
+
+ENTRY = ["result_id", "race_key", "driver_key", "constructor_key", "grid"]
 
 #: Days of the recent record; the other one goes back to the first race.
 RECENT = 400
@@ -71,10 +74,12 @@ def podium_forecast(wh: Warehouse, test_year: int = 2024) -> DataFrame:
     """
     rows, names = entry_features(results_base(wh).where(F.col("year") <= test_year))
     rows = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
+    # Every round of the fit goes over the entries, so their features are stored once.
+    rows = Rounds(wh.raw.spark).keep("entries", rows.select(*ENTRY, "year", "field", "podium", "features"))
     earlier, asked = rows.where(F.col("year") < test_year), rows.where(F.col("year") == test_year)
     if earlier.where("podium = 1").isEmpty() or earlier.where("podium = 0").isEmpty():
         chance = F.least(3 / F.col("field"), F.lit(1.0))
     else:
         model = LogisticRegression(labelCol="podium", regParam=1e-4, maxIter=50).fit(earlier.select("features", "podium"))
         asked, chance = model.transform(asked), vector_to_array("probability")[1]
-    return asked.select("result_id", "race_key", "driver_key", "constructor_key", "grid", chance.alias("podium_probability"))
+    return asked.select(*ENTRY, chance.alias("podium_probability"))
