@@ -17,13 +17,13 @@ def both_ways(links: DataFrame) -> DataFrame:
 
 
 def groups(links: DataFrame, rounds: Rounds) -> DataFrame:
-    """(node, group) for every node of the two-way `links`; the group is its smallest node.
+    """(node, group) for every node of the links (a, b); the group is its smallest node.
 
     Each round first links the larger neighbours of a node to the smallest, then does the same
     with the smaller ones, which halves long ways. Neighbours are only ever reduced to a minimum,
     so a node with very many links is no bottleneck. It ends when no link changes.
     """
-    edges, before = links.where("b < a"), None
+    edges, before = links, None
     while True:
         two_way = both_ways(edges)
         least = two_way.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))

@@ -30,3 +30,8 @@ class Rounds:
             remove_own(self.spark, self._latest[name])
         self._latest[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def only(self, name: str) -> None:
+        """Remove all tables but the latest one called `name`."""
+        for other in self._latest.keys() - {name}:
+            remove_own(self.spark, self._latest.pop(other))

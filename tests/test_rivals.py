@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from paddock.operators.graph import groups
 from paddock.plans import analytics, streaks
 from paddock.plans.ratings import driver_ratings
 from paddock.plans.teammates import teammate_links
 from paddock.plans.warehouse import Warehouse
+from paddock.sources.rounds import Rounds
 from tests.builders import delivery, driver, race, result
 
 
@@ -107,6 +109,12 @@ def test_teammate_chains_equal_a_plain_search(spark):
         assert got == plain_links(pairs, chosen)
 
 
+def test_groups_of_a_long_chain(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)] + [(40, 30), (7, 7)], "a long, b long")
+    got = {r["node"]: r["group"] for r in groups(links, Rounds(spark)).collect()}
+    assert got == {i: 1 for i in range(1, 21)} | {30: 30, 40: 30}
+
+
 def test_streaks_within_a_season(spark):
     places = [1, 1, 2, 1, 1, 1, 9, 1]  # over two seasons of four races each
     raw = delivery(spark, [driver(1, "A", "B")], [race(i + 1, 2001 + i // 4, i % 4 + 1) for i in range(8)],
