@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.columns import without
+from paddock.llm.columns import unused, without
 
 #: Lines of a window.
 WINDOW = 3
@@ -51,9 +51,11 @@ def remove_repeated_lines(
 
     Texts of fewer than three filled lines never change; a null text stays null; a text of
     which nothing is left is empty. Rows equal in key and text count as one document. Rows of
-    equal key and other text are told apart by their text. An empty table stays empty.
+    equal key and other text are told apart by their text. An empty table stays empty. A column
+    named like `result_col` is replaced, all others stay.
     """
     docs = without(docs, result_col)
+    cut = unused(docs, "cut")
     doc = F.struct(F.col(key_col).alias("key"), F.xxhash64(text_col).alias("text_hash"))
     # The key is made before the explode, so that no window carries its text along.
     windows = (
@@ -74,20 +76,21 @@ def remove_repeated_lines(
         .groupBy("doc")
         .agg(F.array_except(lines_where(~is_first), lines_where(is_first)).alias("gone"))
         .where(F.size("gone") > 0)
-        .select(F.col("doc.key").alias("gone_key"), F.col("doc.text_hash").alias("gone_hash"), "gone")
+        .select(F.struct("doc.*", "gone").alias(cut))
     )
     joined = docs.join(
-        covered, F.col(key_col).eqNullSafe(F.col("gone_key")) & (F.xxhash64(text_col) == F.col("gone_hash")), "left"
+        covered, F.col(key_col).eqNullSafe(F.col(f"{cut}.key")) & (F.xxhash64(text_col) == F.col(f"{cut}.text_hash")), "left"
     )
+    gone = F.col(f"{cut}.gone")
     # The lines are bound once, and the places that stay are found by hashing, for texts of very many lines.
     kept = F.transform(
         F.array(F.split(text_col, "\n", -1)),
         lambda lines: F.array_join(
-            F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone"), lambda i: F.get(lines, i)), "\n"
+            F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)), "\n"
         ),
     )[0]
     columns = [
-        F.when(F.col("gone").isNull(), F.col(text_col)).otherwise(kept).alias(c) if c == text_col else F.col(f"`{c}`")
+        F.when(gone.isNull(), F.col(text_col)).otherwise(kept).alias(c) if c == text_col else F.col(f"`{c}`")
         for c in docs.columns
     ]
-    return joined.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias(result_col))
+    return joined.select(*columns, F.coalesce(F.size(gone), F.lit(0)).alias(result_col))

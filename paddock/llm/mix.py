@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.columns import without
+from paddock.llm.columns import stored, unused, without
 
 #: A Poisson count of a higher mean is drawn as a sum of counts of at most this mean each.
 LARGEST_MEAN = 16.0
 #: Terms of the distribution kept; beyond them the probability is under 1e-17.
 TERMS = 80
+#: Up to this many sources, their rates are sent to all workers; more are joined by a shuffle.
+MOST_SENT = 10_000
 
 
 def poisson_cdf(mean: Column) -> Column:
@@ -72,24 +74,22 @@ def mix_sources(
 
     `copy` numbers the copies of a document from 1. A null source is a source of its own, a
     null text counts as one character, equal rows are repeated equally often, and an empty
-    table stays empty.
+    table stays empty. A column named `copy` is replaced, all others stay.
     """
     docs = without(docs, "copy")
+    mix = unused(docs, "mix")
     size = F.greatest(F.length(F.coalesce(F.col(text_col), F.lit(""))), F.lit(1))
-    rates = source_rates(docs, F.col(source_col), size, weights, power)
+    rates = stored(source_rates(docs, F.col(source_col), size, weights, power).select(F.struct("*").alias(mix)))
+    if rates.count() <= MOST_SENT:
+        rates = F.broadcast(rates)
+    of_source = {name: F.col(f"{mix}.{name}") for name in ("mix_source", "parts", "cdf")}
     identity = F.xxhash64(F.lit(seed), F.col(key_col), F.col(text_col))
     count = F.aggregate(
-        F.sequence(F.lit(1), F.col("parts")),
+        F.sequence(F.lit(1), of_source["parts"]),
         F.lit(0),
-        lambda n, part: n + F.size(F.filter("cdf", lambda c: c <= uniform(F.col("mix_id"), part))),
+        lambda n, part: n + F.size(F.filter(of_source["cdf"], lambda c: c <= uniform(identity, part))),
     )
-    drawn = (
-        docs.withColumn("mix_id", identity)
-        .join(rates, F.col(source_col).eqNullSafe(F.col("mix_source")))
-        .withColumn("mix_count", count)
-        .where("mix_count > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("mix_count"))))
-        .withColumn("mix_order", F.xxhash64(F.lit(seed + 1), "mix_id", "copy"))
-    )
-    shuffled = drawn.repartition("mix_order").sortWithinPartitions("mix_order")
+    drawn = docs.join(rates, F.col(source_col).eqNullSafe(of_source["mix_source"])).withColumn(mix, count).where(F.col(mix) > 0)
+    copies = drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(mix))))
+    shuffled = copies.withColumn(mix, F.xxhash64(F.lit(seed + 1), identity, "copy")).repartition(mix).sortWithinPartitions(mix)
     return shuffled.select(*[F.col(f"`{c}`") for c in docs.columns], "copy")

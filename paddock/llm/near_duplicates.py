@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from paddock.llm.columns import add_by_batch, checkpointed, without
-from paddock.llm.components import connected_components
+from paddock.llm.columns import add_by_batch, checkpoint_folder, without
 from paddock.llm.textbytes import WORD_BYTES, SpanHasher, mix, row_groups, token_spans, utf8
+from paddock.operators.graph import groups
+from paddock.sources.rounds import Rounds
 
 #: Words of a run.
 RUN = 5
@@ -135,10 +136,33 @@ def _close_pairs(least: float):
     return run
 
 
-def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs whose texts are similar enough."""
-    sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return checkpointed(sides.select("a", "b", "text_a", "text_b").mapInArrow(_close_pairs(least), "a long, b long"))
+class _Classes:
+    """The groups of similar texts found so far, and the tables that lead to them."""
+
+    def __init__(self, tables: Rounds, least: float):
+        self.tables, self.least = tables, least
+        self.texts: DataFrame | None = None
+        #: (node, root): classes stand for the links that made them.
+        self.roots: DataFrame | None = None
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the `root` of their `id`."""
+        return rows.join(self.roots, F.col("id") == F.col("node"), "left").select(*rows.columns, F.coalesce("root", "id").alias("root"))
+
+    def apart(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) whose texts are not in one class yet."""
+        a, b = self.roots.toDF("a", "root_a"), self.roots.toDF("b", "root_b")
+        roots = F.coalesce("root_a", "a") != F.coalesce("root_b", "b")
+        return pairs.join(a, "a", "left").join(b, "b", "left").where(roots).select("a", "b")
+
+    def compare(self, pairs: DataFrame) -> None:
+        """Align the texts of the pairs, and join the classes of those that are similar enough."""
+        sides = pairs.join(self.texts.toDF("a", "text_a"), "a").join(self.texts.toDF("b", "text_b"), "b")
+        links = self.tables.keep("links", sides.select("a", "b", "text_a", "text_b").mapInArrow(_close_pairs(self.least), "a long, b long"))
+        if self.roots is None:
+            self.roots = groups(links, self.tables).toDF("node", "root")
+        elif not links.isEmpty():
+            self.roots = groups(links.union(self.roots), self.tables).toDF("node", "root")
 
 
 def _different_runs(batches):
@@ -176,42 +200,34 @@ def _can_be_similar(least: float) -> Column:
     return (F.col("x.n") - F.col("x.at") >= needed) & (F.col("y.n") - F.col("y.at") >= needed)
 
 
-def _with_roots(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    return rows.join(classes, F.col("id") == F.col("node"), "left").select(*rows.columns, F.coalesce("root", "id").alias("root"))
-
-
-def _join_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """The classes after new links; the classes stand for the links that made them."""
-    return classes if links.isEmpty() else connected_components(links.union(classes))
-
-
-def _complete_classes(texts: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """`classes` after all pairs of `texts` that are similar have been linked.
+def _complete(classes: _Classes, texts: DataFrame) -> None:
+    """Link all pairs of `texts` that are similar.
 
     The texts of a rare run are first compared with the one that has least of its own, then
     every pair that is still apart. One text of a similar pair has at most a share of
     (1 - `least`) / (1 + `least`) before the run, so only such texts are paired with all others.
     """
-    rare = checkpointed(_rare_runs(texts, least))
+    least, tables = classes.least, classes.tables
+    rare = tables.keep("rare", _rare_runs(texts, least))
     text = F.struct("id", "n", "at", "root")
     centre = F.min_by(text, F.struct(F.col("at") / F.col("n"), "id")).alias("y")
 
     def with_centres() -> DataFrame:
         """Texts outside the class of the centre of their run."""
-        placed = _with_roots(rare, classes)
+        placed = classes.of(rare)
         centres = placed.groupBy("run").agg(centre, F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         return placed.select("run", text.alias("x")).join(centres.select("run", "y"), "run").where("x.root != y.root")
 
     pair = [F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")]
-    compared = checkpointed(with_centres().where(_can_be_similar(least)).select(*pair).distinct())
-    classes = _join_classes(classes, _links(compared, texts, least))
+    compared = tables.keep("compared", with_centres().where(_can_be_similar(least)).select(*pair).distinct())
+    classes.compare(compared)
 
-    apart = checkpointed(with_centres().select("run", "x"))
-    every = _with_roots(rare, classes).select("run", text.alias("y"))
+    apart = tables.keep("apart", with_centres().select("run", "x"))
+    every = classes.of(rare).select("run", text.alias("y"))
     few_before = lambda side: F.col(f"{side}.at") <= F.col(f"{side}.n") * ((1 - least) / (1 + least)) + 1e-6
     met = apart.where(few_before("x")).join(every, "run").unionByName(apart.join(every.where(few_before("y")), "run"))
     pairs = met.where((F.col("x.root") != F.col("y.root")) & _can_be_similar(least)).select(*pair).distinct()
-    return _join_classes(classes, _links(pairs.join(compared, ["a", "b"], "left_anti"), texts, least))
+    classes.compare(pairs.join(compared, ["a", "b"], "left_anti"))
 
 
 def find_near_duplicates(
@@ -235,6 +251,8 @@ def find_near_duplicates(
     Null and empty texts, and texts without words, form one class. Repeated rows are in the
     same class. A class whose keys are all null has a null class. An empty table stays empty.
     """
+    checkpoint_folder(docs.sparkSession)
+    tables = Rounds(docs.sparkSession)
     docs = without(docs, result_col, f"{result_col}_text").withColumn("near text", F.xxhash64(F.coalesce(text_col, F.lit(""))))
     nodes = docs.select(F.col("near text").alias("id"), F.col(key_col).alias("key"), F.coalesce(text_col, F.lit("")).alias("text"))
     keys = nodes.groupBy("id").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
@@ -242,38 +260,35 @@ def find_near_duplicates(
     sketched = add_by_batch(nodes.select("id", "text"), "sketches", ArrayType(LongType()), _sketch_batch("text"))
     buckets = sketched.select(F.explode("sketches").alias("sketch"), "id").distinct()
     sizes = buckets.groupBy("sketch").agg(F.count("*").alias("size")).where("size > 1")
-    shared = checkpointed(buckets.join(sizes, "sketch"))
+    shared = tables.keep("shared", buckets.join(sizes, "sketch"))
     ranks = shared.groupBy("id").agg(F.sum("size").alias("shares")).join(keys, "id")
     first_rows = ranks.select(F.col("id").alias("node"), F.col("key").alias("node_key"))
-    texts = checkpointed(
-        nodes.join(first_rows, (F.col("id") == F.col("node")) & F.col("key").eqNullSafe(F.col("node_key"))).select("id", "text")
-    )
+    classes = _Classes(tables, similarity)
+    classes.texts = tables.keep("texts", nodes.join(first_rows, (F.col("id") == F.col("node")) & F.col("key").eqNullSafe(F.col("node_key"))).select("id", "text"))
 
+    # Most copies are settled by the one leader with whom they share most sketches.
     leaders = shared.join(ranks, "id").groupBy("sketch").agg(F.max(F.struct("shares", "copies", "id"))["id"].alias("b"))
-    pairs = shared.join(leaders, "sketch").select(F.col("id").alias("a"), "b").where("a != b").distinct()
-    links = _links(pairs, texts, similarity)
-    classes = connected_components(links)
+    met = shared.join(leaders, "sketch").where("id != b").groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("sketches"))
+    pairs = tables.keep("pairs", met)
+    closest = pairs.groupBy("a").agg(F.max(F.struct("sketches", "b"))["b"].alias("b"))
+    classes.compare(closest)
+    classes.compare(classes.apart(pairs.join(closest, ["a", "b"], "left_anti")))
 
-    placed = shared.join(classes, F.col("id") == F.col("node"), "left").select("sketch", "id", F.coalesce("root", "id").alias("root"))
+    placed = classes.of(shared.select("sketch", "id"))
     open_buckets = placed.groupBy("sketch").agg(
         F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.struct(F.xxhash64("sketch", "id").alias("h"), "id", "root")).alias("other")
     ).where("low != high")
-    more = (
-        placed.join(open_buckets, "sketch")
-        .where("root != other.root")
-        .select(F.col("id").alias("a"), F.col("other.id").alias("b"))
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
-    )
-    classes = _join_classes(classes, _links(more, texts, similarity))
+    more = placed.join(open_buckets, "sketch").where("root != other.root").select(F.col("id").alias("a"), F.col("other.id").alias("b")).distinct()
+    classes.compare(more.join(pairs, ["a", "b"], "left_anti"))
 
-    placed = _with_roots(shared.select("sketch", "id"), classes)
+    placed = classes.of(shared.select("sketch", "id"))
     mixed = placed.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    unsure = checkpointed(placed.join(mixed, "sketch", "left_semi").select("id").distinct())
+    unsure = tables.keep("unsure", placed.join(mixed, "sketch", "left_semi").select("id").distinct())
     if not unsure.isEmpty():
-        classes = _complete_classes(texts.join(unsure, "id", "left_semi"), classes, similarity)
+        _complete(classes, classes.texts.join(unsure, "id", "left_semi"))
 
-    rooted = keys.join(classes, F.col("id") == F.col("node"), "left").select("id", "key", F.coalesce("root", "id").alias("root"))
+    rooted = classes.of(keys.select("id", "key"))
     smallest = rooted.groupBy("root").agg(F.min("key").alias(result_col))
-    found = rooted.join(smallest, "root").select(F.col("id").alias("near text"), result_col, F.col("root").alias(f"{result_col}_text"))
+    found = tables.keep("found", rooted.join(smallest, "root").select(F.col("id").alias("near text"), result_col, F.col("root").alias(f"{result_col}_text")))
+    tables.only("found")
     return docs.join(found, "near text").drop("near text")

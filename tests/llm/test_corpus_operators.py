@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_benchmark_leaks
 from paddock.llm import top_k
 from paddock.llm.chat import format_conversations, parse, read_back, render
-from paddock.llm.components import connected_components
 from paddock.llm.decontaminate import find_benchmark_passages
 from paddock.llm.html_text import extract_main_text, standard_model
 from paddock.llm.language_model import score_texts
@@ -79,12 +78,6 @@ def test_near_duplicates_on_one_template(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(400)}
 
 
-def test_components_of_a_long_chain(spark):
-    links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)] + [(40, 30), (7, 7)], "a long, b long")
-    got = {r["node"]: r["root"] for r in connected_components(links).collect()}
-    assert got == {i: 1 for i in range(1, 21)} | {30: 30, 40: 30}
-
-
 @pytest.mark.parametrize(("shard_rows", "block_queries"), [(16_384, 4_096), (90, 7)])
 def test_top_k_equals_brute_force(spark, monkeypatch, shard_rows, block_queries):
     monkeypatch.setattr(top_k, "SHARD_ROWS", shard_rows)
