@@ -27,6 +27,8 @@ from paddock.llm.textbytes import PIECE_BYTES, SpanHasher, row_groups, utf8
 
 #: One document in so many is looked at to place the splitters.
 SAMPLED = 64
+#: Suffixes of a bucket, about: what one task sorts at a time.
+BUCKET_ROWS = 4_000_000
 _PLACE_BITS = np.uint64(24)
 
 #: What is known of the strings that start in a run: all repeat; or they must be compared,
@@ -110,7 +112,7 @@ class Splitters:
     """
 
     def __init__(self, keys: np.ndarray, buckets: int):
-        keys = np.sort(keys)
+        keys, self.buckets = np.sort(keys), buckets
         self.keys = keys[np.linspace(0, len(keys) - 1, buckets + 1).astype(int)[1:-1]] if len(keys) else keys
 
     def bucket(self, keys: np.ndarray, spread: np.ndarray) -> np.ndarray:
@@ -123,9 +125,11 @@ class Splitters:
 
 
 def _place_splitters(sample: DataFrame, key: str) -> Splitters:
-    buckets = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Splitters for as many buckets as the suffixes need, and at least one for each shuffle partition."""
+    sample = stored(sample.select(F.shiftright(key, 12).alias("key")))
+    buckets = max(int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-sample.count() * SAMPLED // BUCKET_ROWS))
     cuts = [i / (16 * buckets) for i in range(16 * buckets + 1)]
-    found = sample.agg(F.percentile_approx(F.shiftright(key, 12), cuts, 100_000)).first()[0]
+    found = sample.agg(F.percentile_approx("key", cuts, 100_000)).first()[0]
     return Splitters(np.array(found or [], np.int64), buckets)
 
 
@@ -250,30 +254,24 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, key_col: str =
     """
     docs = without(docs, result_col).withColumn("repeat doc", F.xxhash64(key_col, text_col))
     texts = docs.select(F.col("repeat doc").alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"))
-    context = docs.sparkSession.sparkContext
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     few = F.pmod("doc", F.lit(SAMPLED)) == 0
 
     run_type = "bucket long, beginning long, around long, doc long, start long, count long"
     splitters = _place_splitters(texts.where(few).mapInArrow(_emit_runs(length), run_type), "beginning")
-    runs = texts.mapInArrow(_emit_runs(length, splitters), run_type).repartition(buckets, "bucket")
+    runs = texts.mapInArrow(_emit_runs(length, splitters), run_type).repartition(splitters.buckets, "bucket")
     judged = stored(runs.mapInArrow(_judge_runs(splitters), "doc long, start long, count long, kind long"))
 
     runs_by_doc = lambda rows: rows.groupBy("doc").agg(F.collect_set(F.struct("start", "count", "kind")).alias("runs"))
     open_texts = texts.join(runs_by_doc(judged.where(F.col("kind") != REPEATED)), "doc").select("doc", "text", "runs")
     string_type = "bucket long, string long, doc long, start long"
     splitters = _place_splitters(open_texts.where(few).mapInArrow(_emit_strings(length), string_type), "string")
-    strings = open_texts.mapInArrow(_emit_strings(length, splitters), string_type).repartition(buckets, "bucket")
+    strings = open_texts.mapInArrow(_emit_strings(length, splitters), string_type).repartition(splitters.buckets, "bucket")
     equal = stored(strings.mapInArrow(_judge_strings(splitters), "doc long, start long, shared long, sure boolean"))
-    # Strings equal to a splitter may have their equals in another bucket.
-    across = equal.where("shared != 0").groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").select("shared", F.lit(True).alias("across"))
-    starts = (
-        equal.where("start >= 0")
-        .join(across, "shared", "left")
-        .where("sure or across")
-        .groupBy("doc")
-        .agg(F.collect_set("start").alias("repeat starts"))
-    )
+    # Strings equal to a splitter may have their equals in another bucket; only those are joined.
+    across = equal.where("shared != 0").groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").select("shared")
+    wanted = equal.where("start >= 0")
+    alone = wanted.where("not sure and shared != 0").join(across, "shared", "left_semi")
+    starts = wanted.where("sure").select("doc", "start").union(alone.select("doc", "start")).groupBy("doc").agg(F.collect_set("start").alias("repeat starts"))
     whole = runs_by_doc(judged.where(F.col("kind") == REPEATED)).withColumnRenamed("runs", "repeat runs")
     found = whole.join(starts, "doc", "full").withColumnRenamed("doc", "repeat doc")
     cut = add_by_batch(docs.join(found, "repeat doc", "left"), result_col, REPEATS, _cut(length, text_col))
