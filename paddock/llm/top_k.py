@@ -1,9 +1,9 @@
 """Exact search for the vectors of highest integer inner product with each query.
 
-The vectors are dealt over shards. In every shard a ball tree is searched by branch and
-bound: nodes are opened in order of the highest inner product that their ball allows, until
-no node can beat the k-th best score. A query first searches one shard; the k-th score found
-there is then shared with all other shards, which can skip most of their nodes.
+The vectors are dealt over shards by nearness. In every shard a ball tree is searched by branch
+and bound: nodes are opened in order of the highest inner product that their ball allows, until
+no node can beat the k-th best score. A query first searches its own shard. With the k-th score
+found there it goes on only to shards whose ball allows a better one, and skips most nodes there.
 """
 
 from __future__ import annotations
@@ -13,16 +13,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from paddock.llm.columns import checkpointed
+from paddock.llm.columns import add_by_batch, checkpointed, stored
 
 #: Vectors in a leaf of a ball tree.
 LEAF = 128
 #: Vectors of a shard and queries of a block: what one task holds at a time.
 SHARD_ROWS = 16_384
 BLOCK_QUERIES = 4_096
+#: Most vectors that others are grouped around. All workers hold them.
+MOST_PIVOTS = 256
 
 _FOUND = "query_id long, vec_id long, score long"
 
@@ -110,6 +114,57 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.groupBy("query_id").agg(ranked.alias("best"))
 
 
+def _matrices(pivots: list) -> dict[int, np.ndarray]:
+    """The pivots by vector length, a matrix each."""
+    lengths = sorted({len(p["vector"]) for p in pivots})
+    return {n: np.array([p["vector"] for p in pivots if len(p["vector"]) == n], np.float64) for n in lengths}
+
+
+def _nearest_pivot(pivots: dict[int, np.ndarray]):
+    """The pivot each vector is nearest to, and how far away it is."""
+
+    def run(batch: pa.RecordBatch) -> list[dict]:
+        found = []
+        for vector in batch.column(batch.schema.get_field_index("vector")).to_numpy(zero_copy_only=False):
+            around = pivots.get(len(vector))
+            gaps = np.linalg.norm(around - vector, axis=1) if around is not None else np.array([np.inf])
+            found.append({"pivot": int(gaps.argmin()), "distance": float(gaps.min())})
+        return found
+
+    return run
+
+
+def _promising(pivots: dict[int, np.ndarray], radii: dict[tuple[int, int], float]):
+    """The pivots whose vectors may reach a query's floor."""
+
+    def run(batch: pa.RecordBatch) -> list[list[int]]:
+        found = []
+        column = lambda name: batch.column(batch.schema.get_field_index(name))
+        for vector, floor in zip(column("vector").to_numpy(zero_copy_only=False), column("floor").to_pylist(), strict=True):
+            size = len(vector)
+            kept = [pivot for length, pivot in radii if length == size]
+            if floor is not None and size in pivots:
+                radius = np.array([radii[size, pivot] for pivot in kept])
+                reach = pivots[size][kept] @ vector + radius * np.linalg.norm(vector)
+                kept = [pivot for pivot, best in zip(kept, reach * (1 + 1e-9 * np.sign(reach)) + 1e-6, strict=True) if best >= floor]
+            found.append(kept)
+        return found
+
+    return run
+
+
+def _search(candidates: DataFrame, queries: DataFrame, shard: list[str], k: int) -> DataFrame:
+    """The k best candidates of each query in each shard it is sent to.
+
+    A task holds a shard and a block of queries, so a shard with very many queries is copied.
+    """
+    blocks = queries.groupBy(shard).agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("blocks"))
+    vectors = candidates.join(blocks, shard).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    asked = queries.join(blocks, shard).withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks").cast("int")).drop("blocks")
+    keys = [*shard, "block"]
+    return vectors.groupBy(keys).cogroup(asked.groupBy(keys)).applyInPandas(_search_shard(k), _FOUND)
+
+
 def whole_vector(vector: Column) -> Column:
     """Whether a vector is there, is not empty and has only finite components."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
@@ -132,37 +187,34 @@ def top_k_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale
     rows = vectors.where("vec_id is not null").where(whole_vector(F.col("embedding"))).select(
         F.col("vec_id").cast("long").alias("vec_id"), numbers.alias("vector"), is_query.alias("is_query")
     )
-    count = rows.count()
-    shards = max(1, -(-count // SHARD_ROWS))
-    length = F.size("vector").alias("length")
-    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
-    queries = rows.where("is_query").dropDuplicates(["vec_id"])
-    blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
-    queries = queries.select(
-        F.col("vec_id").alias("query_id"), "vector", length, shard.alias("home"),
-        F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(blocks)).cast("int").alias("block"),
-    )
-    # A column of its own, as queries and candidates of several shards meet in one plan.
-    candidates = rows.select("vec_id", F.col("vector").alias("vector"), length, shard.alias("shard"))
-
-    # Each query searches its home shard; the k-th score found there is its floor elsewhere.
-    at_home = queries.select("query_id", "vector", "length", F.col("home").alias("shard"), F.lit(None).cast("long").alias("floor"))
-    keys = ["shard", "length"]
-    first = candidates.groupBy(keys).cogroup(at_home.groupBy(keys)).applyInPandas(_search_shard(k), _FOUND)
-    if shards == 1:
-        found = first
-    else:
-        first = checkpointed(first)
+    wanted = min(MOST_PIVOTS, -(-rows.count() // SHARD_ROWS))
+    pivots = _matrices(rows.select("vector", F.xxhash64("vec_id").alias("drawn")).orderBy("drawn").limit(wanted).collect())
+    near = StructType().add("pivot", IntegerType()).add("distance", "double")
+    placed = stored(add_by_batch(rows, "near", near, _nearest_pivot(pivots)).select("*", F.size("vector").alias("length"), "near.*"))
+
+    # Vectors around one pivot fill as many shards as they need.
+    counted = F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias("parts")
+    sizes = placed.groupBy("length", "pivot").agg(counted, F.max("distance").alias("radius")).collect()
+    parts = rows.sparkSession.createDataFrame([(row["length"], row["pivot"], row["parts"]) for row in sizes], "length int, pivot int, parts int")
+    shard = ["length", "pivot", "part"]
+    dealt = placed.join(F.broadcast(parts), ["length", "pivot"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
+    candidates = dealt.select("vec_id", "vector", *shard)
+    queries = stored(dealt.where("is_query").dropDuplicates(["vec_id"]).select(F.col("vec_id").alias("query_id"), "vector", *shard))
+
+    # Each query searches its own shard; the k-th score found there is its floor elsewhere.
+    first = checkpointed(_search(candidates, queries.withColumn("floor", F.lit(None).cast("long")), shard, k))
+    found = first
+    if sum(row["parts"] for row in sizes) > 1:
         floors = _best(first, k).select("query_id", (-F.get("best", F.lit(k - 1))["minus"]).alias("floor"))
+        radii = {(row["length"], row["pivot"]): row["radius"] for row in sizes}
+        asked = add_by_batch(queries.join(floors, "query_id", "left"), "pivots", ArrayType(IntegerType()), _promising(pivots, radii))
         away = (
-            queries.join(floors, "query_id", "left")
-            .withColumn("shard", F.explode(F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: s != F.col("home"))))
-            .select("query_id", "vector", "length", "shard", "block", "floor")
+            asked.select("query_id", "vector", "floor", "length", F.col("pivot").alias("own"), F.col("part").alias("own_part"), F.explode("pivots").alias("pivot"))
+            .join(F.broadcast(parts), ["length", "pivot"])
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .where("pivot != own or part != own_part")
         )
-        # Blocks of queries bound what a task holds; each block meets every shard once.
-        dealt = candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        keys = ["shard", "block", "length"]
-        found = first.unionByName(dealt.groupBy(keys).cogroup(away.groupBy(keys)).applyInPandas(_search_shard(k), _FOUND))
+        found = first.unionByName(_search(candidates, away.select("query_id", "vector", "floor", *shard), shard, k))
     return _best(found, k).select("query_id", F.posexplode("best").alias("place", "match")).select(
         "query_id", (F.col("place") + 1).alias("rank"), F.col("match.vec_id").alias("vec_id"), (-F.col("match.minus")).alias("score")
     )
