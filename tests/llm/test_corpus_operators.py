@@ -8,11 +8,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_benchmark_leaks
-from paddock.llm import top_k
+from paddock.llm import language_model, repeated_passages, top_k
 from paddock.llm.chat import format_conversations, parse, read_back, render
 from paddock.llm.decontaminate import find_benchmark_passages
 from paddock.llm.html_text import extract_main_text, standard_model
@@ -57,6 +59,20 @@ def test_repeated_passages_equal_brute_force(docs):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_across_buckets(spark, monkeypatch):
+    """With every text in the sample, common passages become splitters and lie in several buckets."""
+    monkeypatch.setattr(repeated_passages, "SAMPLED", 1)
+    rng, length = random.Random(6), 40
+    shared = [words(rng, 12) for _ in range(3)]
+    texts = [f"{words(rng, 9)} {rng.choice(shared)} {words(rng, 9)}".encode() for _ in range(85)]
+    seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
+    cut = remove_repeated_passages(spark.createDataFrame([(i, t.decode()) for i, t in enumerate(texts)], "doc_id long, text string"), length)
+    for row in cut.collect():
+        text = texts[row["doc_id"]]
+        gone = {b for i in range(len(text) - length + 1) if seen[text[i : i + length]] > 1 for b in range(i, i + length)}
+        assert bytes(row["repeats"]["kept"]) == bytes(b for i, b in enumerate(text) if i not in gone)
+
+
 def test_near_duplicates_share_a_class(docs):
     classes = {}
     for r in find_near_duplicates(docs).collect():
@@ -240,3 +256,35 @@ def test_word_counts_of_the_language_model(spark, docs):
         assert scored[key]["base"] == pytest.approx(base) and scored[key]["tokens"] == len(tokens)
         assert scored[key]["known"] == sum(counts[w] > 0 for w in tokens)
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.fixture(scope="module")
+def sentences(spark):
+    """Invented sentences whose words take turns by kind, so that classes tell more than counts."""
+    rng = random.Random(2)
+    kinds = [[f"{kind}{i}" for i in range(30)] for kind in ("the", "red", "cat", "eats")]
+    texts = [" ".join(rng.choice(kind) for _ in range(rng.randint(1, 12)) for kind in kinds) for _ in range(600)]
+    return spark.createDataFrame(list(enumerate([*texts, "only once", "", None])), "doc_id long, text string")
+
+
+@pytest.mark.parametrize(("exchanged", "held", "least"), [(8192, 200_000, 0.3), (40, 70, 0.1)])
+def test_class_scores(spark, sentences, monkeypatch, exchanged, held, least):
+    """Held-out texts are likelier than by word counts, also where most words have to be joined."""
+    for name, value in (("EXCHANGED_WORDS", exchanged), ("HELD_WORDS", held), ("_OTHER_ID", exchanged + 1), ("_IDS", exchanged + 2)):
+        monkeypatch.setattr(language_model, name, value)
+    rows = score_texts(sentences, F.col("doc_id") % 5 > 0).where("doc_id % 5 = 0 and language.tokens > 1").collect()
+    gain = sum(r["language"]["score"] - r["language"]["base"] for r in rows) / sum(r["language"]["tokens"] for r in rows)
+    assert gain > least
+
+
+def test_chances_of_the_next_word_sum_to_one(spark, sentences):
+    texts = sentences.select("text")
+    counts = spark.createDataFrame(pa.concat_tables([pa.Table.from_batches(language_model._count_words([b])) for b in texts.toArrow().to_batches()]))
+    counts = counts.groupBy("word").agg(F.sum("n").alias("n"))
+    model, classes = language_model.learn_classes(texts, counts)
+    assert classes.count() == 120
+    held = model.held
+    within = np.bincount(held.classes, 10 ** model.within(held.classes, held.counts), len(model.sizes))
+    within[language_model.END] = 1
+    within[language_model.RARE] += 1 / model.sizes[language_model.RARE]  # all unseen words
+    assert 10**model.moves @ within == pytest.approx(np.ones(len(model.sizes)))
