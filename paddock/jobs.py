@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
-    return Warehouse.from_raw(RawTables(spark, raw_dir))
+    return Warehouse.of_delivery(RawTables(spark, raw_dir))
 
 
 def _view(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def full_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     identical tables.  A violation raises ``PublishError`` and leaves the
     published warehouse unchanged.
     """
-    wh = _wh(spark, raw_dir)
+    wh = Warehouse.from_raw(RawTables(spark, raw_dir))
     range_sources = _range_sources(wh)
     store = Store(spark)
     staged = store.publish(

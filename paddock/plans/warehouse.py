@@ -29,10 +29,13 @@ from paddock.functions.status import status_category, status_category_bi
 from paddock.functions.typed import as_date, as_decimal, as_double, as_int, as_long, as_text
 from paddock.operators.keys import dense_keys, key_cuts
 from paddock.sources.raw import RawTables
-from paddock.sources.store import Store
+from paddock.sources.store import Store, checkpoint_root, file_state
 
 DIMENSIONS = ["dim_driver", "dim_constructor", "dim_circuit", "dim_status", "dim_race"]
 FACTS = ["fact_race_results", "fact_qualifying"]
+#: Raw tables behind the dimensions, and a number to raise when a rule that shapes them changes.
+DIMENSION_SOURCES = ["drivers", "constructors", "circuits", "status_codes", "races"]
+KEYED_LAYOUT = 1
 TABLES = DIMENSIONS + FACTS
 
 NATURAL_IDS = {
@@ -152,8 +155,8 @@ def load_dim_race(races: DataFrame, dim_circuit: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------- facts
 
-def conform_result_rows(results: DataFrame) -> DataFrame:
-    """Clean and type the result columns; natural ids kept for the key lookups.
+def conform_result_rows(results: DataFrame, *kept: str) -> DataFrame:
+    """Clean and type the result columns; natural ids kept for the key lookups, and any ``kept`` column.
 
     ``points_source`` and ``speed_source`` keep the values before narrowing to
     their decimal types, so the range rules can see what did not fit.
@@ -179,6 +182,7 @@ def conform_result_rows(results: DataFrame) -> DataFrame:
         lap_time_ms(as_text(r, "fastestLapTime")).alias("fastest_lap_ms"),
         as_decimal(r, "fastestLapSpeed", 8, 3).alias("fastest_lap_speed"),
         as_double(r, "fastestLapSpeed").alias("speed_source"),
+        *kept,
     )
 
 
@@ -316,6 +320,21 @@ class Warehouse:
             cuts=cuts,
         )
 
+    @classmethod
+    def of_delivery(cls, raw: RawTables) -> "Warehouse":
+        """The same warehouse with its dimensions keyed once per session, whatever number of jobs read it.
+
+        The first job stores them in the checkpoint folder, under a tag of the delivered files; a
+        changed file gives a new tag.
+        """
+        spark = raw.spark
+        tag = file_state(spark, [raw.path(name) for name in DIMENSION_SOURCES])
+        store = Store(spark, f"{checkpoint_root(spark)}/keyed_dimensions/{KEYED_LAYOUT}-{tag}")
+        if not store.current_versions():
+            conformed = cls.from_raw(raw)
+            return conformed.with_dimensions(store.publish(conformed.dimensions()))
+        return cls(raw=raw, **{name: store.read(name) for name in DIMENSIONS})
+
     def results(self) -> DataFrame:
         """Matched result rows with all dimension attributes (see ``enrich_results``)."""
         return enrich_results(

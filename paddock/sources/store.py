@@ -17,6 +17,7 @@ cluster).
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -68,6 +69,18 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def file_state(spark: SparkSession, paths: list[str]) -> str:
+    """A tag that changes when a file at one of the paths, or below it, is added, replaced or gone."""
+    found = []
+    for path in paths:
+        p, fs = _hadoop_path(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:20]
+
+
 def can_write(spark: SparkSession, path: str) -> bool:
     """Whether a folder's permissions let this user add files to it."""
     p, fs = _hadoop_path(spark, path)

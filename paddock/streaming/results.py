@@ -9,15 +9,16 @@ source's checkpoint remembers which files were processed, so a restart
 resumes where it stopped and a file delivered again under the same name adds
 nothing.
 
-Both streams also drop rows they have already seen, keyed by result id and a
+Both streams also drop rows they have already stored, keyed by result id and a
 hash of the whole row, so the same rows delivered again under another file
 name add nothing either; two different rows that share an id are both kept.
-The state holds two longs per row; on a cluster use the RocksDB state store.
+Each batch looks them up among the stored rows of its own range of ids, so the
+stream itself remembers nothing but its files, however long it runs.
 
-``standings`` keeps season points, entries and wins per driver in Spark's
-state store (no watermark: a late result for an early race still counts).
-The rows updated by each batch are appended to an upsert log; the current
-standings are the newest row per key.
+``standings`` keeps season points, entries and wins per driver. A batch stores
+its results and adds up again, from the stored results, the driver-seasons that
+it touches, so a late result for an early race still counts. The rows updated by
+each batch are appended to a log; the current standings are the newest row per key.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ STANDINGS_KEY = ["series_id", "year", "driver_id"]
 
 # Part of every stream folder: a checkpoint only resumes the query shape that
 # wrote it, so a change to a stream's operators takes a new layout number.
-STREAM_LAYOUT = "3"
+STREAM_LAYOUT = "4"
 
 
 def source_tag(path: str) -> str:
@@ -61,10 +62,16 @@ def read_results_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.load(path)
 
 
-def unseen_rows(stream: DataFrame) -> DataFrame:
-    """Drop rows identical to one already streamed (same result id and same values)."""
-    row_hash = F.xxhash64(*[F.col(c) for c in stream.columns])
-    return stream.withColumn("_row_hash", row_hash).dropDuplicates(["resultId", "_row_hash"]).drop("_row_hash")
+def new_rows(batch: DataFrame, batch_id: int, stored: list[str]) -> DataFrame:
+    """The different rows of a batch that no other batch has put into the ``stored`` tables, with their hash."""
+    rows = batch.withColumn("row_hash", F.xxhash64(*batch.columns)).dropDuplicates(["resultId", "row_hash"])
+    low, high = batch.agg(F.min("resultId"), F.max("resultId")).first()
+    for path in stored:
+        if path_exists(batch.sparkSession, path):
+            seen = batch.sparkSession.read.parquet(path).where(F.col("_batch") != batch_id)
+            near = seen.where(F.col("result_id").between(low, high) | F.col("result_id").isNull()).select("result_id", F.col("row_hash").alias("seen_hash"))
+            rows = rows.join(near, F.col("resultId").eqNullSafe(F.col("result_id")) & (F.col("row_hash") == F.col("seen_hash")), "left_anti")
+    return rows
 
 
 def _ids(static: DataFrame, source: str, name: str) -> DataFrame:
@@ -75,7 +82,7 @@ def _ids(static: DataFrame, source: str, name: str) -> DataFrame:
 def split_batch(batch: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:
     """Conform one batch and flag each row as matched (race, driver and constructor all known)."""
     flagged = (
-        conform_result_rows(batch)
+        conform_result_rows(batch, "row_hash")
         .join(_ids(races, "raceId", "race_id"), "race_id", "left")
         .join(_ids(drivers, "driverId", "driver_id"), "driver_id", "left")
         .join(_ids(constructors, "constructorId", "constructor_id"), "constructor_id", "left")
@@ -99,18 +106,19 @@ def ingest_results(
     """Run the ingest stream until all available files are processed (restartable)."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = split_batch(batch, races, drivers, constructors).persist()
+        fresh = new_rows(batch, batch_id, [f"{target}/results", f"{target}/quarantine"])
+        rows = split_batch(fresh, races, drivers, constructors).persist()
         try:
-            rows.filter("_matched").select(INGEST_COLUMNS) \
+            rows.filter("_matched").select(*INGEST_COLUMNS, "row_hash") \
                 .write.mode("overwrite").parquet(f"{target}/results/_batch={batch_id}")
             rows.filter(~F.col("_matched")).select(
-                INGEST_COLUMNS + ["unknown_race", "unknown_driver", "unknown_constructor"]
+                INGEST_COLUMNS + ["row_hash", "unknown_race", "unknown_driver", "unknown_constructor"]
             ).write.mode("overwrite").parquet(f"{target}/quarantine/_batch={batch_id}")
         finally:
             rows.unpersist()
 
     query = (
-        unseen_rows(read_results_stream(spark, source, max_files_per_trigger)).writeStream
+        read_results_stream(spark, source, max_files_per_trigger).writeStream
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -124,24 +132,25 @@ def read_ingested(spark: SparkSession, target: str, table: str = "results") -> D
     if not path_exists(spark, path):
         return spark.createDataFrame([], conform_result_rows(
             spark.createDataFrame([], RAW_SCHEMAS["results"])).select(INGEST_COLUMNS).schema)
-    return spark.read.parquet(path).drop("_batch")
+    return spark.read.parquet(path).drop("_batch", "row_hash")
 
 
-def standings_updates(results: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Streaming aggregate of season points, entries and wins per driver id (stream-static joins)."""
+def season_entries(results: DataFrame, races: DataFrame, drivers: DataFrame, *kept: str) -> DataFrame:
+    """Results of known races and drivers with their season, and what counts in the standings."""
     race_season = races.select(
         F.col("raceId"), F.col("seriesId").cast("bigint").alias("series_id"), F.col("year").cast("int").alias("year")
     )
     known_drivers = drivers.select("driverId").distinct()
-    return (
-        results.join(race_season, "raceId", "inner")
-        .join(known_drivers, "driverId", "left_semi")
-        .groupBy(F.col("series_id"), F.col("year"), F.col("driverId").cast("bigint").alias("driver_id"))
-        .agg(
-            F.sum("points").alias("points"),
-            F.count(F.lit(1)).alias("entries"),
-            F.count_if(F.col("positionOrder") == 1).alias("wins"),
-        )
+    return results.join(race_season, "raceId", "inner").join(known_drivers, "driverId", "left_semi").select(
+        "series_id", "year", F.col("driverId").cast("bigint").alias("driver_id"), "points",
+        F.coalesce(F.col("positionOrder") == 1, F.lit(False)).alias("won"), F.col("resultId").alias("result_id"), *kept,
+    )
+
+
+def standings_of(entries: DataFrame) -> DataFrame:
+    """Points, entries and wins per driver-season."""
+    return entries.groupBy(*STANDINGS_KEY).agg(
+        F.sum("points").alias("points"), F.count(F.lit(1)).alias("entries"), F.count_if("won").alias("wins")
     )
 
 
@@ -155,11 +164,17 @@ def run_standings(
     max_files_per_trigger: int | None = None,
 ) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/updates/_batch={batch_id}")
+        entries = f"{target}/entries"
+        fresh = season_entries(new_rows(batch, batch_id, [entries]), races, drivers, "row_hash")
+        fresh.write.mode("overwrite").parquet(f"{entries}/_batch={batch_id}")
+        stored = spark.read.parquet(entries)
+        touched = stored.where(F.col("_batch") == batch_id).select(STANDINGS_KEY).distinct()
+        years = [row["year"] for row in touched.select("year").distinct().collect()]
+        totals = standings_of(stored.where(F.col("year").isin(years)).join(touched, STANDINGS_KEY, "left_semi"))
+        totals.write.mode("overwrite").parquet(f"{target}/updates/_batch={batch_id}")
 
     query = (
-        standings_updates(unseen_rows(read_results_stream(spark, source, max_files_per_trigger)), races, drivers)
-        .writeStream.outputMode("update")
+        read_results_stream(spark, source, max_files_per_trigger).writeStream
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

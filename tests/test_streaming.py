@@ -71,7 +71,7 @@ def test_standings_equal_the_batch_computation(spark, scratch):
     _copy_files(spark, parts[:1], source, start=9)
     stream.run_standings(spark, source + "/*", raw["races"], raw["drivers"], target, checkpoint, 1)
     got = stream.current_standings(spark, target)
-    expected = stream.standings_updates(raw["results"], raw["races"], raw["drivers"])
+    expected = stream.standings_of(stream.season_entries(raw["results"], raw["races"], raw["drivers"]))
     assert sorted(got.collect()) == sorted(expected.select(got.columns).collect())
 
 
