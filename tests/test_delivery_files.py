@@ -6,7 +6,6 @@ import subprocess
 import sys
 import tempfile
 
-
 from paddock import jobs
 from paddock.plans.warehouse import TABLES
 from paddock.sources.catalog import VIEW
@@ -14,7 +13,6 @@ from paddock.sources.raw import RAW_TABLES
 from tests.builders import delivery, driver, race, result
 
 
-
 def write(folder, name, text):
     os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
     with open(f"{folder}/{name}", "w", newline="", encoding="utf-8") as out:
@@ -46,7 +44,8 @@ def small_delivery(spark, scratch, drivers):
 def test_the_manifest_lies_beside_the_tables(spark, scratch, fresh_store):
     folder = small_delivery(spark, scratch, 3)
     rows = jobs.raw_manifest(spark, folder).collect()
-    document = json.load(open(f"{folder}/manifest.json"))
+    with open(f"{folder}/manifest.json") as text:
+        document = json.load(text)
     assert document["files"] == [r.asDict() for r in rows] and document["dataset"] == "race-history"
     # A folder without write permission is left alone.
     os.chmod(folder, 0o555)
@@ -55,6 +54,14 @@ def test_the_manifest_lies_beside_the_tables(spark, scratch, fresh_store):
     assert os.path.exists(f"{fresh_store}/manifests/race-history/manifest.json")
 
 
+def test_jobs_notice_changed_files(spark, scratch, fresh_store):
+    folder, larger = (small_delivery(spark, scratch, drivers) for drivers in (3, 4))
+    assert [jobs.season_summary(spark, folder).first()["drivers"] for _ in range(2)] == [3, 3]
+    for name in ("drivers", "results"):
+        spark.read.parquet(f"{larger}/{name}.parquet").write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    assert jobs.season_summary(spark, folder).first()["drivers"] == 4
+
+
 def test_the_stored_view_follows_the_tables(spark, scratch, fresh_store):
     for drivers in (3, 3, 5):
         folder = small_delivery(spark, scratch, drivers)
@@ -83,5 +90,5 @@ def test_names_last_beyond_the_application(spark, scratch):
     folder, home = small_delivery(spark, scratch, 4), tempfile.mkdtemp(prefix="names-", dir=scratch)
     for more in (["publish"], []):
         done = subprocess.run([sys.executable, "-c", LATER, home, folder, *more], capture_output=True, text=True, cwd=home, timeout=600,
-                              env={**os.environ, "PYTHONPATH": os.getcwd()})
+                              env={**os.environ, "PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__)))})
         assert "rows 4 4" in done.stdout, done.stderr[-2000:]
