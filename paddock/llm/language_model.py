@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
@@ -96,30 +96,59 @@ def _with_ends(values: np.ndarray, first: np.ndarray, end: int) -> tuple[np.ndar
     return full, np.concatenate([[end], full[:-1]]), first[1:] + np.arange(len(first) - 1)
 
 
-def _count_pairs(held, name: str, size: int, missing: int, end: int):
-    """How often each value of `name` follows each other one in the texts."""
+def _count_pairs(held):
+    """How often each exchange id follows each other one in the texts."""
 
     def run(batches):
         for batch in batches:
             for _, _, words, first in _pieces(batch.column(0)):
-                full, before, _ = _with_ends(held.value.values(name, words, missing), first, end)
-                code, count = np.unique(before * size + full, return_counts=True)
-                yield _rows(a=code // size, b=code % size, n=count)
+                full, before, _ = _with_ends(held.value.values("ids", words, _OTHER_ID), first, _END_ID)
+                code, count = np.unique(before * _IDS + full, return_counts=True)
+                yield _rows(a=code // _IDS, b=code % _IDS, n=count)
 
     return run
 
 
+def _count_steps(held):
+    """How often each class follows each other one in the texts.
+
+    A word that workers do not hold stands for its class: `a_open` and `b_open` tell where.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for _, _, words, first in _pieces(batch.column(0)):
+                at = held.value.places(words)
+                own = held.value.values("classes", words, RARE)
+                full, before, _ = _with_ends(np.where(at < 0, words, own), first, END)
+                is_open, was_open, _ = _with_ends(at < 0, first, False)
+                known = ~(is_open | was_open)
+                code, count = np.unique(before[known] << 32 | full[known], return_counts=True)
+                no = np.zeros(len(code), bool)
+                yield _rows(a=code >> 32, b=code & 0xFFFFFFFF, a_open=no, b_open=no, n=count)
+                yield _rows(a=before[~known], b=full[~known], a_open=was_open[~known], b_open=is_open[~known], n=np.ones((~known).sum(), np.int64))
+
+    return run
+
+
+def _class_steps(steps: DataFrame, classes: DataFrame) -> DataFrame:
+    """(a, b, n) by class, from counted steps in which some words still stand for their class."""
+    for side in ("a", "b"):
+        found = steps.where(f"{side}_open").join(classes.withColumnRenamed("word", side), side, "left").withColumn(side, F.coalesce("class", F.lit(RARE)))
+        steps = steps.where(f"not {side}_open").unionByName(found.select(steps.columns))
+    return steps.groupBy("a", "b").agg(F.sum("n").alias("n"))
+
+
 def _count_company(held, classes: int):
-    """How often each word without an exchange id follows each class of those that have one."""
+    """How often each word without an exchange id follows each class, where all such words are one."""
 
     def run(batches):
         for batch in batches:
             for _, _, words, first in _pieces(batch.column(0)):
                 ids = held.value.values("ids", words, _OTHER_ID)
-                known = np.where(ids == _OTHER_ID, -1, held.value.values("classes", words, RARE))
-                _, before, ends = _with_ends(known, first, END)
+                _, before, ends = _with_ends(held.value.values("classes", words, RARE), first, END)
                 before = np.delete(before, ends)
-                chosen = (ids == _OTHER_ID) & (before >= 0)
+                chosen = ids == _OTHER_ID
                 word, own = np.unique(words[chosen], return_inverse=True)
                 code, count = np.unique(own * classes + before[chosen], return_counts=True)
                 yield _rows(word=word[code // classes], before=code % classes, n=count)
@@ -200,17 +229,20 @@ class ClassModel:
         return np.log10(np.maximum(counts + (classes == RARE), 1)) - np.log10(self.sizes)[classes]
 
     def score(self, column: pa.Array) -> list[dict]:
-        """Scores of each text without the words that workers do not hold; those are listed."""
+        """Scores of each text without the words that workers do not hold.
+
+        Those are listed with the class before and after each, -1 where that word is not held either.
+        """
         out = []
         for a, b, words, first in _pieces(column):
             at = self.held.places(words)
             missing = at < 0
             counts = np.where(missing, 0, self.held.counts[at]) if len(self.held.counts) else np.zeros(len(words), np.int64)
             own = np.where(missing, RARE, self.held.classes[at]) if len(self.held.classes) else np.full(len(words), RARE)
-            full, before, ends = _with_ends(own, first, END)
-            steps = self.moves[before, full]
-            word_steps, word_before = np.delete(steps, ends), np.delete(before, ends)
-            terms = np.where(missing, 0.0, word_steps + self.within(own, counts))
+            full, before, ends = _with_ends(np.where(missing, -1, own), first, END)
+            steps = np.where((before < 0) | (full < 0), 0.0, self.moves[before, full])
+            word_before, word_after = np.delete(before, ends), np.delete(np.append(full[1:], END), ends)
+            terms = np.where(missing, 0.0, np.delete(steps, ends) + self.within(own, counts))
             model, base = np.concatenate([[0], np.cumsum(terms)]), np.concatenate([[0], np.cumsum(np.log10(counts + 1.0))])
             known = np.concatenate([[0], np.cumsum(counts > 0)])
             rare = np.flatnonzero(missing)
@@ -226,6 +258,7 @@ class ClassModel:
                         "score": float(model[high] - model[low] + steps[ends[row]]),
                         "rare": words[listed],
                         "before": word_before[listed].astype(np.int32),
+                        "after": word_after[listed].astype(np.int32),
                     }
                 )
         return out
@@ -233,7 +266,7 @@ class ClassModel:
 
 SCORES = (
     StructType().add("tokens", "long").add("known", "long").add("base", "double").add("score", "double")
-    .add("rare", ArrayType(LongType())).add("before", ArrayType(IntegerType()))
+    .add("rare", ArrayType(LongType())).add("before", ArrayType(IntegerType())).add("after", ArrayType(IntegerType()))
 )
 
 
@@ -261,9 +294,9 @@ def learn_classes(texts: DataFrame, counts: DataFrame) -> tuple[ClassModel, Data
     ids = np.where((place < EXCHANGED_WORDS) & (often >= LEAST_COUNT), place + 1, _OTHER_ID)
     held = HeldWords(words, often, ids, np.full(len(top), RARE))
 
-    pair_type = "a long, b long, n long"
-    add_up = lambda pairs: pairs.groupBy("a", "b").agg(F.sum("n").alias("n"))
-    pairs = checkpointed(add_up(texts.mapInArrow(_count_pairs(context.broadcast(held), "ids", _IDS, _OTHER_ID, _END_ID), pair_type)))
+    pairs = checkpointed(
+        texts.mapInArrow(_count_pairs(context.broadcast(held)), "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    )
     by_id, moves = exchange_classes(pairs, size)
     held.classes = by_id[held.ids]
 
@@ -287,7 +320,9 @@ def learn_classes(texts: DataFrame, counts: DataFrame) -> tuple[ClassModel, Data
         sizes[row[0]] = row[1] + (row[2] if row[0] == RARE else 0)
     sizes[RARE] += 1
     moves = np.full((size, size), 0.1)
-    for row in add_up(texts.mapInArrow(_count_pairs(context.broadcast(held), "classes", size, RARE, END), pair_type)).collect():
+    kinds = "a long, b long, a_open boolean, b_open boolean, n long"
+    counted = texts.mapInArrow(_count_steps(context.broadcast(held)), kinds).groupBy("a", "b", "a_open", "b_open").agg(F.sum("n").alias("n"))
+    for row in _class_steps(stored(counted), classes).collect():
         moves[row["a"], row["b"]] += row["n"]
     moves[:, sizes == 0] = 0  # classes without words
     return ClassModel(held, np.log10(np.maximum(moves / moves.sum(1, keepdims=True), 1e-300)), np.maximum(sizes, 1), 0), classes
@@ -320,14 +355,19 @@ def score_texts(docs: DataFrame, is_training: Column, text_col: str = "text", re
     size = len(model.sizes)
     before, after = np.divmod(np.arange(size * size), size)
     moves = docs.sparkSession.createDataFrame(pa.table({
-        "before": before.astype(np.int32), "class": after, "move": model.moves.ravel() - np.log10(model.sizes)[after],
+        "before": before, "class": after, "step": model.moves.ravel(), "move": model.moves.ravel() - np.log10(model.sizes)[after],
     }))
+    leaving = moves.select(F.col("before").alias("class"), F.col("class").alias("after"), F.col("step").alias("leave"))
     n, own = F.coalesce("n", F.lit(0)), F.coalesce("class", F.lit(RARE))
-    rare = scored.select(row, F.explode(F.arrays_zip(f"{result_col}.rare", f"{result_col}.before")).alias("w")).select(row, F.col("w.rare").alias("word"), "w.before")
-    words = rare.join(counts.join(classes, "word", "left"), "word", "left").select(row, "before", own.cast("long").alias("class"), n.alias("n"))
-    found = words.join(F.broadcast(moves), ["before", "class"]).groupBy(row).agg(F.struct(
+    listed = F.posexplode(F.arrays_zip(*[f"{result_col}.{name}" for name in ("rare", "before", "after")])).alias("place", "w")
+    rare = scored.select(row, listed).select(row, "place", F.col("w.rare").alias("word"), "w.before", "w.after")
+    words = rare.join(counts.join(classes, "word", "left"), "word", "left").select(row, "place", "before", "after", own.alias("class"), n.alias("n"))
+    # Two such words in a row: the step between them counts with the second one.
+    previous = F.lag("class").over(Window.partitionBy(row).orderBy("place"))
+    words = words.withColumn("before", F.when(F.col("before") < 0, previous).otherwise(F.col("before")))
+    found = words.join(F.broadcast(moves), ["before", "class"]).join(F.broadcast(leaving), ["class", "after"], "left").groupBy(row).agg(F.struct(
         F.sum(F.log10(F.col("n") + 1)).alias("logs"), F.count_if(F.col("n") > 0).alias("known"),
-        F.sum(F.col("move") + F.log10(F.col("n") + F.when(F.col("class") == RARE, 1).otherwise(0))).alias("score"),
+        F.sum(F.col("move") + F.coalesce("leave", F.lit(0.0)) + F.log10(F.col("n") + F.when(F.col("class") == RARE, 1).otherwise(0))).alias("score"),
     ).alias(more))
     result = F.col(result_col)
     add = lambda name: F.coalesce(f"{more}.{name}", F.lit(0))

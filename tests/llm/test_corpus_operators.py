@@ -277,6 +277,24 @@ def test_class_scores(spark, sentences, monkeypatch, exchanged, held, least):
     assert gain > least
 
 
+def test_scores_do_not_depend_on_the_words_that_workers_hold(spark, sentences, monkeypatch):
+    monkeypatch.setattr(language_model, "EXCHANGED_WORDS", 20)
+    scores = []
+    for held in (20, 200_000):
+        monkeypatch.setattr(language_model, "HELD_WORDS", held)
+        scores.append({r["doc_id"]: r["language"]["score"] for r in score_texts(sentences, F.col("doc_id") % 5 > 0).collect()})
+    assert scores[0] == pytest.approx(scores[1])
+
+
+def test_every_frequent_word_has_a_class(spark, monkeypatch):
+    """Also those that never follow one of the most frequent words."""
+    monkeypatch.setattr(language_model, "EXCHANGED_WORDS", 1)
+    texts = spark.createDataFrame([("often often",)] * 9 + [("one two three",)] * 4, "text string")
+    counts = spark.createDataFrame(pa.concat_tables([pa.Table.from_batches(language_model._count_words([b])) for b in texts.toArrow().to_batches()]))
+    _, classes = language_model.learn_classes(texts, counts.groupBy("word").agg(F.sum("n").alias("n")))
+    assert classes.count() == 4
+
+
 def test_chances_of_the_next_word_sum_to_one(spark, sentences):
     texts = sentences.select("text")
     counts = spark.createDataFrame(pa.concat_tables([pa.Table.from_batches(language_model._count_words([b])) for b in texts.toArrow().to_batches()]))
