@@ -46,7 +46,7 @@ def _write_seasons(store: Store, features: DataFrame) -> DataFrame:
 
 def update_features(wh: Warehouse, store: Store, window: int = 5) -> DataFrame:
     """Rebuild the seasons that a delivery changes, and list all seasons with rows before or after."""
-    rounds, base = Rounds(store.spark), results_base(wh)
+    rounds, base = Rounds(store.spark), results_base(wh, by_race=True)
     values = F.xxhash64(F.lit(window), *BASE_COLUMNS, "status_category").cast("decimal(38,0)")
     state = base.groupBy(*SEASON).agg(F.sum(values).alias("fingerprint"))
     index = store.read(INDEX)

@@ -40,9 +40,9 @@ def season_order() -> Window:
     )
 
 
-def results_base(wh: Warehouse) -> DataFrame:
+def results_base(wh: Warehouse, by_race: bool = False) -> DataFrame:
     """Result rows with a known status and their driver, constructor, race and status attributes."""
-    return wh.results().filter(F.col("status_key").isNotNull()).select(BASE_COLUMNS + ["status_category"])
+    return wh.results(by_race).filter(F.col("status_key").isNotNull()).select(BASE_COLUMNS + ["status_category", "race_id"])
 
 
 def add_rolling_form(base: DataFrame, window: int = 5) -> DataFrame:
@@ -173,36 +173,34 @@ def teammate_delta_mean(wh: Warehouse) -> DataFrame:
     )
 
 
-def teammate_differences(base: DataFrame) -> DataFrame:
-    """(driver_key, race_key, teammate_finish_delta) for every ordered teammate pair.
+def add_teammate_differences(base: DataFrame) -> DataFrame:
+    """Add ``mate_deltas``: the finishing differences to the teammates of all the driver's entries in the race.
 
-    Both sides of the self-join are the same narrow projection, so Spark
-    shuffles it once and reuses the exchange for the other side.
+    Both windows look at rows of one race only, so a base that holds these together is not shuffled.
     """
-    cars = base.select("race_key", "constructor_key", "driver_key", "position_order")
-    own, mate = cars.alias("own"), cars.alias("mate")
-    return (
-        own.join(mate, (F.col("own.race_key") == F.col("mate.race_key"))
-                 & (F.col("own.constructor_key") == F.col("mate.constructor_key"))
-                 & (F.col("own.driver_key") != F.col("mate.driver_key")))
-        .select(
-            F.col("own.driver_key").alias("driver_key"), F.col("own.race_key").alias("race_key"),
-            (F.col("mate.position_order") - F.col("own.position_order")).cast("int").alias("teammate_finish_delta"),
-        )
+    race = ["race_id", "race_key"]
+    cars = F.collect_list(F.struct("driver_key", "position_order")).over(Window.partitionBy(*race, "constructor_key"))
+    own = F.transform(
+        F.filter("_cars", lambda car: car["driver_key"] != F.col("driver_key")),
+        lambda car: (car["position_order"] - F.col("position_order")).cast("int"),
     )
+    entries = F.collect_list("_own").over(Window.partitionBy(*race, "driver_key"))
+    return base.withColumn("_cars", cars).withColumn("_own", own).drop("_cars").withColumn(
+        "mate_deltas", F.flatten(entries)
+    ).drop("_own")
 
 
 def feature_store(wh: Warehouse, window: int = 5, base: DataFrame | None = None) -> DataFrame:
     """The per-result feature table (23 columns).
 
-    Each result is joined on (driver, race) to every teammate difference, so a
+    Each result has one row for every teammate difference of its driver in the race, so a
     driver in a team of k >= 2 cars has k - 1 rows per race; a lone entrant
-    keeps one row with a NULL difference.  ``base`` may be a persisted
-    ``results_base`` shared by the season features and the pairs.
+    keeps one row with a NULL difference.  The differences travel with their result as a
+    list until the season features are there.  ``base`` may be a part of ``results_base``.
     """
-    base = base if base is not None else results_base(wh)
-    features = add_grid_delta(add_reliability(add_rolling_form(base, window)))
-    return features.join(teammate_differences(base), ["driver_key", "race_key"], "left").select(FEATURE_COLUMNS)
+    base = base if base is not None else results_base(wh, by_race=True)
+    features = add_grid_delta(add_reliability(add_rolling_form(add_teammate_differences(base), window)))
+    return features.withColumn("teammate_finish_delta", F.explode_outer("mate_deltas")).select(FEATURE_COLUMNS)
 
 
 def qualifying_features(wh: Warehouse) -> DataFrame:

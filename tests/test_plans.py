@@ -7,6 +7,9 @@ import os
 import pytest
 
 from paddock import jobs
+from paddock.plans import features
+from paddock.plans.warehouse import Warehouse
+from paddock.sources.raw import RawTables
 from tests.conftest import data_root
 
 ANALYTICAL = [
@@ -30,6 +33,13 @@ def test_plan_stays_in_the_jvm(spark, name):
         assert bad not in plan, f"{name} plans {bad}"
 
 
+def test_the_feature_table_reads_results_once(spark):
+    """Teammates are compared within the rows of a race, not by joining the results with themselves."""
+    warehouse = Warehouse.of_delivery(RawTables(spark, os.path.join(data_root(), "sf0.001")))
+    plan = plan_text(features.feature_store(warehouse))
+    assert sum("ReadSchema" in line and "positionOrder" in line for line in plan.splitlines()) == 1
+
+
 def test_results_scan_reads_only_needed_columns(spark):
     plan = plan_text(jobs.kpi_totals(spark, os.path.join(data_root(), "sf0.001")))
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line and "positionOrder" in line]
