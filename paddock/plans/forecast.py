@@ -81,5 +81,8 @@ def podium_forecast(wh: Warehouse, test_year: int = 2024) -> DataFrame:
         chance = F.least(3 / F.col("field"), F.lit(1.0))
     else:
         model = LogisticRegression(labelCol="podium", regParam=1e-4, maxIter=50).fit(earlier.select("features", "podium"))
-        asked, chance = model.transform(asked), vector_to_array("probability")[1]
+        # Spark adds up in no fixed order, so the last digits of a fit vary from run to run.
+        values = vector_to_array("features")
+        margin = sum((round(float(c), 6) * values[i] for i, c in enumerate(model.coefficients)), F.lit(round(model.intercept, 6)))
+        chance = 1 / (1 + F.exp(-margin))
     return asked.select(*ENTRY, chance.alias("podium_probability"))
