@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
-from paddock.llm.columns import add_by_batch, checkpointed, stored, unused, without
+from paddock.llm.columns import add_by_batch, stored, unused, without
 from paddock.llm.textbytes import SpanHasher, row_groups, token_spans, utf8
 
 #: Words that choose their classes by exchange, and words whose counts and classes workers hold.
@@ -62,11 +62,23 @@ def _rows(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({name: pa.array(values) for name, values in columns.items()})
 
 
+def _joined(pieces, least: int = 1 << 19):
+    """Lists of equally long arrays, joined until they have `least` values: more of these are equal then."""
+    held, size = [], 0
+    for arrays in pieces:
+        held.append(arrays)
+        size += len(arrays[0])
+        if size >= least:
+            joined, held, size = [np.concatenate(column) for column in zip(*held)], [], 0
+            yield joined
+    if held:
+        yield [np.concatenate(column) for column in zip(*held)]
+
+
 def _count_words(batches):
-    for batch in batches:
-        for _, _, words, _ in _pieces(batch.column(0)):
-            word, count = np.unique(words, return_counts=True)
-            yield _rows(word=word, n=count)
+    for (words,) in _joined([words] for batch in batches for _, _, words, _ in _pieces(batch.column(0))):
+        word, count = np.unique(words, return_counts=True)
+        yield _rows(word=word, n=count)
 
 
 @dataclass
@@ -85,9 +97,9 @@ class HeldWords:
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         return np.where(self.words[at] == words, at, -1)
 
-    def values(self, name: str, words: np.ndarray, missing: int) -> np.ndarray:
-        at = self.places(words)
-        return np.where(at < 0, missing, getattr(self, name)[at]) if len(self.words) else np.full(len(words), missing)
+    def values(self, name: str, at: np.ndarray, missing: int) -> np.ndarray:
+        """What is known of the words at some places."""
+        return np.where(at < 0, missing, getattr(self, name)[at]) if len(self.words) else np.full(len(at), missing)
 
 
 def _with_ends(values: np.ndarray, first: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,12 +111,16 @@ def _with_ends(values: np.ndarray, first: np.ndarray, end: int) -> tuple[np.ndar
 def _count_pairs(held):
     """How often each exchange id follows each other one in the texts."""
 
-    def run(batches):
+    def steps(batches):
         for batch in batches:
             for _, _, words, first in _pieces(batch.column(0)):
-                full, before, _ = _with_ends(held.value.values("ids", words, _OTHER_ID), first, _END_ID)
-                code, count = np.unique(before * _IDS + full, return_counts=True)
-                yield _rows(a=code // _IDS, b=code % _IDS, n=count)
+                full, before, _ = _with_ends(held.value.values("ids", held.value.places(words), _OTHER_ID), first, _END_ID)
+                yield [before * _IDS + full]
+
+    def run(batches):
+        for (codes,) in _joined(steps(batches)):
+            code, count = np.unique(codes, return_counts=True)
+            yield _rows(a=code // _IDS, b=code % _IDS, n=count)
 
     return run
 
@@ -119,7 +135,7 @@ def _count_steps(held):
         for batch in batches:
             for _, _, words, first in _pieces(batch.column(0)):
                 at = held.value.places(words)
-                own = held.value.values("classes", words, RARE)
+                own = held.value.values("classes", at, RARE)
                 full, before, _ = _with_ends(np.where(at < 0, words, own), first, END)
                 is_open, was_open, _ = _with_ends(at < 0, first, False)
                 known = ~(is_open | was_open)
@@ -142,41 +158,63 @@ def _class_steps(steps: DataFrame, classes: DataFrame) -> DataFrame:
 def _count_company(held, classes: int):
     """How often each word without an exchange id follows each class, where all such words are one."""
 
-    def run(batches):
+    def company(batches):
         for batch in batches:
             for _, _, words, first in _pieces(batch.column(0)):
-                ids = held.value.values("ids", words, _OTHER_ID)
-                _, before, ends = _with_ends(held.value.values("classes", words, RARE), first, END)
-                before = np.delete(before, ends)
-                chosen = ids == _OTHER_ID
-                word, own = np.unique(words[chosen], return_inverse=True)
-                code, count = np.unique(own * classes + before[chosen], return_counts=True)
-                yield _rows(word=word[code // classes], before=code % classes, n=count)
+                at = held.value.places(words)
+                _, before, ends = _with_ends(held.value.values("classes", at, RARE), first, END)
+                chosen = held.value.values("ids", at, _OTHER_ID) == _OTHER_ID
+                yield [words[chosen], np.delete(before, ends)[chosen]]
+
+    def run(batches):
+        for words, before in _joined(company(batches)):
+            word, own = np.unique(words, return_inverse=True)
+            code, count = np.unique(own * classes + before, return_counts=True)
+            yield _rows(word=word[code // classes], before=code % classes, n=count)
 
     return run
 
 
-def _around(pairs: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
+def _neighbours(pairs: DataFrame) -> DataFrame:
+    """Every id with those after (side 0) and before (side 1) it; the rows of an id lie together."""
+    after = F.struct(F.col("a").alias("word"), F.lit(0).alias("side"), F.col("b").alias("other"), "n")
+    before = F.struct(F.col("b").alias("word"), F.lit(1).alias("side"), F.col("a").alias("other"), "n")
+    return pairs.select(F.inline(F.array(after, before))).repartition("word")
+
+
+def _sum_by_class(classes: np.ndarray, size: int):
+    """The neighbours of each id, added up by class."""
+
+    def run(batches):
+        sums = np.zeros(_IDS * 2 * size, np.int64)
+        for batch in batches:
+            word, side, other, n = (column.to_numpy() for column in batch.columns)
+            np.add.at(sums, (word * 2 + side) * size + classes[other], n)
+        place = np.flatnonzero(sums)
+        yield _rows(place=place, n=sums[place])
+
+    return run
+
+
+def _around(neighbours: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
     """How often each id stands before (0) and after (1) each class."""
-    table = pairs.sparkSession.createDataFrame(pa.table({"id": np.arange(_IDS), "class": classes}))
-    follows = pairs.join(table, F.col("b") == F.col("id")).select(F.col("a").alias("word"), F.lit(0).alias("side"), "class", "n")
-    leads = pairs.join(table, F.col("a") == F.col("id")).select(F.col("b").alias("word"), F.lit(1).alias("side"), "class", "n")
-    sums = follows.union(leads).groupBy("word", "side", "class").agg(F.sum("n").alias("n")).toArrow()
-    around = np.zeros((_IDS, 2, size))
-    around[sums["word"].to_numpy(), sums["side"].to_numpy(), sums["class"].to_numpy()] = sums["n"].to_numpy()
-    return around
+    sums = neighbours.mapInArrow(_sum_by_class(classes, size), "place long, n long").toArrow()
+    around = np.zeros(_IDS * 2 * size)
+    np.add.at(around, sums["place"].to_numpy(), sums["n"].to_numpy())
+    return around.reshape(_IDS, 2, size)
 
 
 def exchange_classes(pairs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(class of each id, counts of class pairs) from counted pairs (a, b, n) of ids.
 
-    Spark adds up the neighbours of each word by class, so what comes back has one row for each
-    exchanged word, whatever the corpus.
+    The neighbours of an id are brought together once. In every round tasks add them up by class,
+    so what comes back has a few rows for each exchanged word, whatever the corpus.
     """
+    neighbours = stored(_neighbours(pairs))
     classes = 2 + np.arange(_IDS) % (size - 2)
     classes[[_END_ID, _OTHER_ID]] = END, RARE
     for number in range(ROUNDS + 1):
-        around = _around(pairs, classes, size)
+        around = _around(neighbours, classes, size)
         totals = around[:, 1].sum(1)
         moves = np.zeros((size, size))
         np.add.at(moves, classes, around[:, 0])
@@ -294,9 +332,7 @@ def learn_classes(texts: DataFrame, counts: DataFrame) -> tuple[ClassModel, Data
     ids = np.where((place < EXCHANGED_WORDS) & (often >= LEAST_COUNT), place + 1, _OTHER_ID)
     held = HeldWords(words, often, ids, np.full(len(top), RARE))
 
-    pairs = checkpointed(
-        texts.mapInArrow(_count_pairs(context.broadcast(held)), "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-    )
+    pairs = texts.mapInArrow(_count_pairs(context.broadcast(held)), "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
     by_id, moves = exchange_classes(pairs, size)
     held.classes = by_id[held.ids]
 

@@ -286,6 +286,19 @@ def test_scores_do_not_depend_on_the_words_that_workers_hold(spark, sentences, m
     assert scores[0] == pytest.approx(scores[1])
 
 
+def test_words_of_several_batches_are_counted_together():
+    batches = [pa.record_batch({"text": ["one two"]}), pa.record_batch({"text": ["two", None]})]
+    assert [sorted(rows["n"].to_pylist()) for rows in language_model._count_words(batches)] == [[1, 2]]
+
+
+def test_neighbours_add_up_by_class(spark):
+    pairs = spark.createDataFrame([(1, 2, 5), (1, 3, 7), (2, 1, 1)], "a long, b long, n long")
+    neighbours = language_model._neighbours(pairs)
+    around = language_model._around(neighbours, np.where(np.arange(language_model._IDS) == 1, 2, 3), 4)
+    assert around[1].tolist() == [[0, 0, 0, 12], [0, 0, 0, 1]] and around[2].tolist() == [[0, 0, 1, 0], [0, 0, 5, 0]]
+    assert around.sum() == 2 * 13
+
+
 def test_every_frequent_word_has_a_class(spark, monkeypatch):
     """Also those that never follow one of the most frequent words."""
     monkeypatch.setattr(language_model, "EXCHANGED_WORDS", 1)
