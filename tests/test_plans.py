@@ -19,10 +19,10 @@ ANALYTICAL = [
 ]
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain("formatted")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -40,6 +40,14 @@ def test_the_feature_table_reads_results_once(spark):
     assert sum("ReadSchema" in line and "positionOrder" in line for line in plan.splitlines()) == 1
 
 
+@pytest.mark.parametrize("name", ["qualifying_to_finish"])
+def test_entries_are_brought_together_before_they_are_reduced(spark, name):
+    """A driver has one entry in nearly every race, so a task that reduces what it scans would hold all of it."""
+    lines = plan_text(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")), "simple").splitlines()
+    reduced = [above for above, line in zip(lines, lines[1:]) if "partial_min" in line]
+    assert reduced and not any("Exchange" in above for above in reduced)
+
+
 def test_results_scan_reads_only_needed_columns(spark):
     plan = plan_text(jobs.kpi_totals(spark, os.path.join(data_root(), "sf0.001")))
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line and "positionOrder" in line]
