@@ -48,17 +48,18 @@ def pit_stop_team_season(wh: Warehouse) -> DataFrame:
 def qualifying_vs_race_pace(wh: Warehouse) -> DataFrame:
     """Mean gaps in percent to the fastest qualifying time and race lap, per driver and season.
 
-    Only races in which the driver has both times count for that driver.
+    Only races in which the driver has both times count for that driver. The entries of a race are
+    brought together first: nearly every driver has one, so adding them up earlier saves nothing.
     """
     field = Window.partitionBy("race_key")
 
     def gap(best: str) -> Column:
         return 100 * (F.col(best) / F.min(best).over(field) - 1)
 
-    qualifying = wh.qualifying().groupBy("race_key", "driver_key").agg(
+    qualifying = wh.qualifying().repartition("race_key").groupBy("race_key", "driver_key").agg(
         F.min(F.least(*[_positive(c) for c in ("q1_ms", "q2_ms", "q3_ms")])).alias("best")
     ).select("race_key", "driver_key", gap("best").alias("qualifying_gap"))
-    race = wh.results().groupBy("race_key", "driver_key", "forename", "surname", "series_id", "year").agg(
+    race = wh.results().repartition("race_key").groupBy("race_key", "driver_key", "forename", "surname", "series_id", "year").agg(
         F.min(_positive("fastest_lap_ms")).alias("best")
     ).select("race_key", "driver_key", "forename", "surname", "series_id", "year", gap("best").alias("race_gap"))
     both = race.join(qualifying, ["race_key", "driver_key"]).filter("race_gap is not null and qualifying_gap is not null")

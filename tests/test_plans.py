@@ -40,7 +40,7 @@ def test_the_feature_table_reads_results_once(spark):
     assert sum("ReadSchema" in line and "positionOrder" in line for line in plan.splitlines()) == 1
 
 
-@pytest.mark.parametrize("name", ["qualifying_to_finish"])
+@pytest.mark.parametrize("name", ["qualifying_to_finish", "qualifying_vs_race_pace"])
 def test_entries_are_brought_together_before_they_are_reduced(spark, name):
     """A driver has one entry in nearly every race, so a task that reduces what it scans would hold all of it."""
     lines = plan_text(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")), "simple").splitlines()
