@@ -227,8 +227,10 @@ def constraint_check(tables: dict[str, DataFrame], range_sources: DataFrame | No
         if table not in tables or parent not in tables:
             continue
         parent_keys = tables[parent].select(key).distinct()
-        missing = tables[table].select(key).filter(F.col(key).isNotNull()).join(parent_keys, key, "left_anti")
-        frames.append(missing.agg(*_violation(table, "reference", key, F.count(F.lit(1)))))
+        # Rows are counted per key first, so the join sees each key once.
+        children = tables[table].filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        missing = children.join(parent_keys, key, "left_anti")
+        frames.append(missing.agg(*_violation(table, "reference", key, F.coalesce(F.sum("n"), F.lit(0)))))
     if range_sources is not None and "fact_race_results" in tables:
         frames.append(range_violations(tables["fact_race_results"], range_sources))
     return _union(frames).filter(F.col("violations") > 0)
@@ -237,15 +239,21 @@ def constraint_check(tables: dict[str, DataFrame], range_sources: DataFrame | No
 def range_violations(fact: DataFrame, sources: DataFrame) -> DataFrame:
     """Fact rows whose points or lap speed did not fit their decimal type.
 
-    Source values that do not fit are found first (normally none), so only their
-    ids are looked up among the fact rows whose decimal is NULL.  Both sides are
-    counted per id, so an id that repeats does not count its rows several times.
+    Source values that do not fit are counted first: normally there are none, and the
+    facts are not read.  Otherwise their ids are looked up among the fact rows whose
+    decimal is NULL.  Both sides are counted per id, so an id that repeats does not
+    count its rows several times.
     """
-    frames = []
-    for column, source in RANGE_RULES:
+    def unfit(column: str, source: str) -> F.Column:
         value = F.col(source)
-        unfit = value.isNotNull() & ~F.isnan(value) & value.try_cast(fact.schema[column].dataType).isNull()
-        sent = sources.filter(unfit).groupBy("result_id").agg(F.count(F.lit(1)).alias("_sent"))
+        return value.isNotNull() & ~F.isnan(value) & value.try_cast(fact.schema[column].dataType).isNull()
+
+    found = sources.agg(*[F.count_if(unfit(column, source)).alias(column) for column, source in RANGE_RULES]).first()
+    frames = [empty_violations(fact.sparkSession)]
+    for column, source in RANGE_RULES:
+        if not found[column]:
+            continue
+        sent = sources.filter(unfit(column, source)).groupBy("result_id").agg(F.count(F.lit(1)).alias("_sent"))
         empty = fact.filter(F.col(column).isNull()).groupBy("result_id").agg(F.count(F.lit(1)).alias("_empty"))
         offending = F.coalesce(F.sum(F.least("_sent", "_empty")), F.lit(0))
         frames.append(empty.join(sent, "result_id").agg(*_violation("fact_race_results", "range", column, offending)))

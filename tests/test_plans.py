@@ -3,13 +3,16 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
 from paddock import jobs
-from paddock.plans import features
+from paddock.operators import graph
+from paddock.plans import dashboards, features, forecast, quality
 from paddock.plans.warehouse import Warehouse
 from paddock.sources.raw import RawTables
+from paddock.sources.rounds import Rounds
 from tests.conftest import data_root
 
 ANALYTICAL = [
@@ -54,3 +57,9 @@ def test_results_scan_reads_only_needed_columns(spark):
     assert schemas, "no results scan found"
     for line in schemas:
         assert "fastestLapSpeed" not in line and "number" not in line
+
+
+def test_facts_are_not_read_when_all_source_values_fit(spark):
+    warehouse = Warehouse.of_delivery(RawTables(spark, os.path.join(data_root(), "sf0.001")))
+    sources = warehouse.results().select("result_id", "points_source", "speed_source")
+    assert "Scan parquet" not in plan_text(quality.range_violations(warehouse.fact_race_results(), sources))
