@@ -63,3 +63,15 @@ def test_facts_are_not_read_when_all_source_values_fit(spark):
     warehouse = Warehouse.of_delivery(RawTables(spark, os.path.join(data_root(), "sf0.001")))
     sources = warehouse.results().select("result_id", "points_source", "speed_source")
     assert "Scan parquet" not in plan_text(quality.range_violations(warehouse.fact_race_results(), sources))
+
+
+def test_the_whole_view_looks_up_driver_and_team_together(spark):
+    warehouse = Warehouse.of_delivery(RawTables(spark, os.path.join(data_root(), "sf0.001")))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        whole, view = dashboards.bi_view(warehouse, whole=True), dashboards.bi_view(warehouse)
+        assert re.search(r"hashpartitioning\(driver_id#\d+L, constructor_id#\d+L", plan_text(whole, "simple"))
+        assert whole.count() == view.count() and whole.exceptAll(view).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
