@@ -34,24 +34,39 @@ def log_odds(podiums: Column, entries: Column, share: Column) -> Column:
     return F.log(hits / (F.coalesce(entries, F.lit(0)) + PRIOR - hits))
 
 
-def record_before(results: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Per key and day with a race: entries and podiums of the days before it, in all and recently.
-
-    Results are added up by day first, so a team that enters every race is a few thousand rows.
-    """
-    days = results.groupBy(*keys, "day").agg(F.count(F.lit(1)).alias("entries"), F.sum("podium").alias("podiums"))
+def sums_before(keys: list[str], name: str, entries: Column, podiums: Column) -> dict[str, Column]:
+    """Entries and podiums of a key on the days before that of a row, in all and recently."""
     before = Window.partitionBy(*keys).orderBy("day")
     spans = {"all": before.rangeBetween(Window.unboundedPreceding, -1), "recent": before.rangeBetween(-RECENT, -1)}
-    return days.select(*keys, "day", *[
-        F.sum(what).over(span).alias(f"{name}_{when}_{what}") for when, span in spans.items() for what in ("entries", "podiums")
-    ])
+    return {f"{name}_{when}_{what}": F.sum(value).over(span)
+            for when, span in spans.items() for what, value in (("entries", entries), ("podiums", podiums))}
+
+
+def with_records(rows: DataFrame) -> DataFrame:
+    """Every entry with the record of its driver and of its team before that day.
+
+    A driver's career is short, so it is summed up where its rows lie. The results of a team are
+    added up by day first: one that enters every race is a few thousand rows then.
+    """
+    team = ["constructor_key", "series_id"]
+    days = rows.groupBy(*team, "day").agg(F.count(F.lit(1)).alias("entries"), F.sum("podium").alias("podiums"))
+    sums = sums_before(team, "team", F.col("entries"), F.col("podiums"))
+    records = days.select(*team, "day", *[value.alias(name) for name, value in sums.items()])
+    return rows.withColumns(sums_before(["driver_key"], "driver", F.lit(1), F.col("podium"))).join(records, [*team, "day"])
+
+
+def entries_of(base: DataFrame) -> DataFrame:
+    """What the features need of every result row: its day, outcome and size of field.
+
+    The field is counted among the rows of a race, which a base ``by_race`` holds together.
+    """
+    day = F.coalesce(F.datediff("race_date", F.lit("1900-01-01")), F.lit(0)).alias("day")
+    field = F.count(F.lit(1)).over(Window.partitionBy("race_id", "race_key")).alias("field")
+    return base.select(*ENTRY, "series_id", "year", day, podium().alias("podium"), field)
 
 
-def entry_features(base: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Every result row with its features, which only look at earlier days, and their names."""
-    rows = base.withColumn("day", F.coalesce(F.datediff("race_date", F.lit("1900-01-01")), F.lit(0))).withColumn("podium", podium())
-    field = rows.groupBy("race_key").agg(F.count(F.lit(1)).alias("field"))
-    rows = rows.join(field, "race_key")
+def entry_features(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Every entry with its features, which only look at earlier days, and their names."""
     share = F.least(3 / F.col("field"), F.lit(0.9))
     features = {
         "share": F.log(share / (1 - share)),
@@ -60,8 +75,8 @@ def entry_features(base: DataFrame) -> tuple[DataFrame, list[str]]:
         "slot_inverse": F.when(F.col("grid") > 0, 1 / F.col("grid")).otherwise(0.0),
         "slot_in_field": F.when(F.col("grid") > 0, F.col("grid") / F.col("field")).otherwise(0.0),
     }
-    for name, keys in {"driver": ["driver_key"], "team": ["constructor_key", "series_id"]}.items():
-        rows = rows.join(record_before(rows, keys, name), [*keys, "day"])
+    rows = with_records(rows)
+    for name in ("driver", "team"):
         for when in ("all", "recent"):
             features[f"{name}_{when}"] = log_odds(F.col(f"{name}_{when}_podiums"), F.col(f"{name}_{when}_entries"), share)
     return rows.select("*", *[value.cast("double").alias(f"x_{name}") for name, value in features.items()]), [f"x_{name}" for name in features]
@@ -72,10 +87,13 @@ def podium_forecast(wh: Warehouse, test_year: int = 2024) -> DataFrame:
 
     Without any earlier season each entry gets the share of its field that reaches the podium.
     """
-    rows, names = entry_features(results_base(wh).where(F.col("year") <= test_year))
+    rounds = Rounds(wh.raw.spark)
+    # The records of drivers and of teams both go over the results, so these are brought together once.
+    results = rounds.keep("results", entries_of(results_base(wh, by_race=True).where(F.col("year") <= test_year)))
+    rows, names = entry_features(results)
     rows = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
     # Every round of the fit goes over the entries, so their features are stored once.
-    rows = Rounds(wh.raw.spark).keep("entries", rows.select(*ENTRY, "year", "field", "podium", "features"))
+    rows = rounds.keep("entries", rows.select(*ENTRY, "year", "field", "podium", "features"))
     earlier, asked = rows.where(F.col("year") < test_year), rows.where(F.col("year") == test_year)
     if earlier.where("podium = 1").isEmpty() or earlier.where("podium = 0").isEmpty():
         chance = F.least(3 / F.col("field"), F.lit(1.0))

@@ -75,3 +75,9 @@ def test_the_whole_view_looks_up_driver_and_team_together(spark):
         assert whole.count() == view.count() and whole.exceptAll(view).isEmpty()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_the_forecast_reads_results_once(spark):
+    warehouse = Warehouse.of_delivery(RawTables(spark, os.path.join(data_root(), "sf0.001")))
+    plan = plan_text(forecast.entries_of(features.results_base(warehouse, by_race=True)))
+    assert sum("ReadSchema" in line and "positionOrder" in line for line in plan.splitlines()) == 1
