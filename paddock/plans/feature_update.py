@@ -27,17 +27,22 @@ def read_features(store: Store) -> DataFrame | None:
     if index is None or index.isEmpty():
         return None
     rows = store.spark.read.parquet(f"{store.root}/season_features")
-    return rows.join(index.select("version", "season"), ["version", "season"], "left_semi").select(FEATURE_COLUMNS)
+    place = ["version", "season", *SEASON]
+    return rows.join(index.select(place), place, "left_semi").select(FEATURE_COLUMNS)
 
 
 def _write_seasons(store: Store, features: DataFrame) -> DataFrame:
-    """Store the rows in one folder per season under a new version; (season, version, row_count)."""
+    """Store the rows under a new version; (series_id, year, season, version, row_count).
+
+    The seasons of all series in a year share a folder, named in ``season``: there may be
+    hundreds of thousands of seasons, and a file for each takes far longer than its rows.
+    """
     version = new_version()
     path = f"{store.root}/season_features/version={version}"
-    season = F.concat_ws("_", *SEASON).alias("season")
+    season = F.concat(F.lit("year_"), F.col("year").cast("string")).alias("season")
     try:
         features.select("*", season).hint("rebalance", "season").write.partitionBy("season").parquet(path)
-        counts = store.spark.read.parquet(path).groupBy("season").agg(F.count(F.lit(1)).alias("row_count"))
+        counts = store.spark.read.parquet(path).groupBy(*SEASON, "season").agg(F.count(F.lit(1)).alias("row_count"))
         return counts.withColumn("version", F.lit(version))
     except BaseException:
         remove_own(store.spark, path)
@@ -60,7 +65,7 @@ def update_features(wh: Warehouse, store: Store, window: int = 5) -> DataFrame:
     if not changed.isEmpty():
         part = base.join(changed.select(SEASON), SEASON, "left_semi")
         written = _write_seasons(store, feature_store(wh, window, part))
-        after = after.unionByName(changed.withColumn("season", F.concat_ws("_", *SEASON)).join(written, "season").select(columns))
+        after = after.unionByName(changed.join(written, SEASON).select(columns))
     if index is None or not seasons.where("rebuilt").isEmpty():
         after = store.publish({INDEX: after})[INDEX]
     counts = after.select(*SEASON, F.col("row_count").alias("after"))

@@ -11,6 +11,7 @@ from paddock.plans.season_summaries import update_summaries, year_range_figures
 from paddock.plans.warehouse import Warehouse
 from paddock.sources.raw import RAW_TABLES, RawTables
 from paddock.sources.store import Store
+from tests.builders import delivery, driver, race, result
 from tests.conftest import data_root
 
 
@@ -79,3 +80,18 @@ def test_only_changed_seasons_are_rebuilt(spark, fresh_store, given):
     assert {r["year"] for r in report if r["rebuilt"]} == {1990, 2024}
     assert all(r["rows_after"] == 0 and r["rows_before"] > 0 for r in report if r["year"] == 2024)
     assert read_features(store).where("year = 2024").isEmpty()
+
+
+def test_series_share_the_folder_of_a_year(spark, fresh_store):
+    def given(grid):
+        races = [race(1, 2023, 1), race(2, 2023, 1, series=2), race(3, 2023, 1, series=3)]
+        results = [result(i, i, 1, 1, 1, grid=grid if i == 2 else 1) for i in (1, 2, 3)]
+        return Warehouse.from_raw(delivery(spark, [driver(1, "Ada", "Example")], races, results))
+
+    store = Store(spark)
+    update_features(given(4), store)
+    (version,) = os.listdir(f"{store.root}/season_features")
+    assert [name for name in os.listdir(f"{store.root}/season_features/{version}") if "=" in name] == ["season=year_2023"]
+    report = {r["series_id"]: r["rebuilt"] for r in update_features(given(7), store).collect()}
+    assert report == {1: False, 2: True, 3: False}
+    assert sorted((r["result_id"], r["grid"]) for r in read_features(store).collect()) == [(1, 1), (2, 7), (3, 1)]
