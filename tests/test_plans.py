@@ -81,3 +81,19 @@ def test_the_forecast_reads_results_once(spark):
     warehouse = Warehouse.of_delivery(RawTables(spark, os.path.join(data_root(), "sf0.001")))
     plan = plan_text(forecast.entries_of(features.results_base(warehouse, by_race=True)))
     assert sum("ReadSchema" in line and "positionOrder" in line for line in plan.splitlines()) == 1
+
+
+def test_rounds_over_links_broadcast_nothing(spark):
+    plans = []
+
+    class Watched(Rounds):
+        def keep(self, name, df):
+            plans.append(plan_text(df, "simple"))
+            return super().keep(name, df)
+
+    links = spark.createDataFrame([(1, 2), (2, 3), (4, 5)], "a int, b int")
+    found = {tuple(r) for r in graph.groups(links, Watched(spark)).collect()}
+    starts = spark.createDataFrame([(1,)], "node int")
+    steps = {tuple(r) for r in graph.steps_from(graph.both_ways(links), starts, Watched(spark)).collect()}
+    assert found == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)} and steps == {(1, 0, None), (2, 1, 1), (3, 2, 2)}
+    assert plans and not any("Broadcast" in plan for plan in plans)
