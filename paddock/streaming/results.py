@@ -62,10 +62,19 @@ def read_results_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.load(path)
 
 
+# Rows of a batch that one task compares.
+ROWS_PER_TASK = 250_000
+
+
 def new_rows(batch: DataFrame, batch_id: int, stored: list[str]) -> DataFrame:
-    """The different rows of a batch that no other batch has put into the ``stored`` tables, with their hash."""
-    rows = batch.withColumn("row_hash", F.xxhash64(*batch.columns)).dropDuplicates(["resultId", "row_hash"])
-    low, high = batch.agg(F.min("resultId"), F.max("resultId")).first()
+    """The different rows of a batch that no other batch has put into the ``stored`` tables, with their hash.
+
+    Equal rows come together before they are reduced, in as many tasks as the batch needs: a task
+    that reduced what it had scanned would sort a whole file in memory.
+    """
+    low, high, count = batch.agg(F.min("resultId"), F.max("resultId"), F.count(F.lit(1))).first()
+    rows = batch.withColumn("row_hash", F.xxhash64(*batch.columns)) \
+        .repartition(-(-count // ROWS_PER_TASK) or 1, "resultId", "row_hash").dropDuplicates(["resultId", "row_hash"])
     for path in stored:
         if path_exists(batch.sparkSession, path):
             seen = batch.sparkSession.read.parquet(path).where(F.col("_batch") != batch_id)

@@ -58,6 +58,16 @@ def test_ingest_resumes_without_duplicates(spark, scratch):
     assert got.select("result_id").distinct().count() == got.count()
 
 
+def test_a_large_batch_is_compared_in_many_tasks(spark, monkeypatch):
+    # Made-up results: every row comes twice, one id is shared by two different rows.
+    ids = [*range(100), *range(100), 7]
+    batch = spark.createDataFrame([(n, "x" if i < 200 else "y") for i, n in enumerate(ids)], "resultId long, position string")
+    monkeypatch.setattr(stream, "ROWS_PER_TASK", 10)
+    rows = stream.new_rows(batch, 0, [])
+    assert rows.rdd.getNumPartitions() == 21
+    assert sorted((r["resultId"], r["position"]) for r in rows.collect()) == sorted([(n, "x") for n in range(100)] + [(7, "y")])
+
+
 def test_standings_equal_the_batch_computation(spark, scratch):
     raw, parts = _split_results(spark, scratch, 4)
     source = tempfile.mkdtemp(prefix="incoming-", dir=scratch)
