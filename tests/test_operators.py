@@ -1,13 +1,14 @@
 """Dense keys, quantiles, CSV round trip, name matching and the JDBC round trip."""
 
 import random
+from bisect import bisect_right
 
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paddock.operators.keys import dense_keys
+from paddock.operators.keys import dense_keys, with_bucket
 from paddock.operators.quantiles import approx_quartiles, exact_quartiles
 from paddock.plans.careers import driver_career_enrichment
 from paddock.sources import files
@@ -25,6 +26,14 @@ def test_dense_keys_match_a_global_numbering(spark, outlier):
     assert keyed.columns[0] == "k"
 
 
+@pytest.mark.parametrize("cuts", [[], [4], [3, 3, 9], list(range(-20, 400, 7)), list(range(64))])
+def test_ids_find_their_bucket_without_a_look_at_every_cut(spark, cuts):
+    found = with_bucket(spark.createDataFrame([(i,) for i in [None, *range(-30, 410)]], "id long"), "id", cuts)
+    assert all(b == (None if i is None else bisect_right(sorted(set(cuts)), i)) for i, b in found.collect())
+    keyed = dense_keys(spark.range(3), "id", "k", cuts=cuts)
+    assert "lambda" not in keyed._jdf.queryExecution().analyzed().toString()
+
+
 def test_dense_keys_number_missing_ids_last_and_accept_stale_cuts(spark):
     df = spark.createDataFrame([(5,), (None,), (3,), (9,)], "id long")
     for cuts in (None, [], [4], [100, 200]):
