@@ -7,13 +7,15 @@ table's current maximum (numbered by natural id), and ids that were not
 delivered stay.  Dimensions merge first so the facts look up keys in the
 merged dimensions.  The merged tables are validated and published together
 through the store's commit log, so a merge that stops half-way publishes
-nothing and can simply be run again.
+nothing and can simply be run again.  Dimensions are staged before the facts
+look up their keys, so they are keyed and merged once.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from paddock.plans import quality
 from paddock.plans.warehouse import (
     FACT_QUALIFYING_COLUMNS,
     FACT_RESULT_COLUMNS,
+    FACTS,
     NATURAL_IDS,
     SURROGATE_KEYS,
     TABLES,
@@ -34,6 +37,7 @@ from paddock.plans.warehouse import (
     conform_status,
     enrich_qualifying,
     enrich_results,
+    fact_cuts,
 )
 from paddock.sources.raw import RawTables
 from paddock.sources.store import Store
@@ -41,16 +45,16 @@ from paddock.sources.store import Store
 KEY_TYPES = {name: ("bigint" if name.startswith("fact_") else "int") for name in TABLES}
 
 
-def merge_table(name: str, delivered: DataFrame, published: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Return (merged table, one-row counts of inserted, updated and unchanged rows)."""
+def merge_table(name: str, delivered: DataFrame, published: DataFrame | None,
+                cuts: list[int] | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """Return (merged table, one-row counts of inserted, updated and unchanged rows).
+
+    Without published rows all are inserted, and there is nothing to count but the merged table.
+    """
     nid, key = NATURAL_IDS[name], SURROGATE_KEYS[name]
     value_cols = [c for c in delivered.columns if c != nid]
     if published is None:
-        merged = dense_keys(delivered, nid, key, KEY_TYPES[name])
-        counts = delivered.agg(F.count(F.lit(1)).alias("inserted")).select(
-            "inserted", F.lit(0).cast("bigint").alias("updated"), F.lit(0).cast("bigint").alias("unchanged")
-        )
-        return merged, counts
+        return dense_keys(delivered, nid, key, KEY_TYPES[name], cuts=cuts), None
     old = published.select(key, nid, *[F.col(c).alias(f"_old_{c}") for c in value_cols])
     joined = delivered.join(old, nid, "left")
     changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in value_cols], F.lit(False))
@@ -72,33 +76,41 @@ def merge_table(name: str, delivered: DataFrame, published: DataFrame | None) ->
 def incremental_load(raw: RawTables, store: Store) -> DataFrame:
     spark: SparkSession = raw.spark
     current = {name: store.read(name) for name in TABLES}
-    merged: dict[str, DataFrame] = {}
-    reports = []
+    counts: dict[str, DataFrame | None] = {}
+    kept: list[DataFrame] = []
 
-    def merge(name: str, delivered: DataFrame) -> DataFrame:
-        table, counts = merge_table(name, delivered, current[name])
-        merged[name] = table
-        reports.append(counts.select(F.lit(name).alias("table_name"), "inserted", "updated", "unchanged"))
+    def merge(name: str, delivered: DataFrame, cuts: list[int] | None = None) -> DataFrame:
+        if name in FACTS and current[name] is not None:
+            # Known, new and changed rows are each told apart from these, so they are joined once only.
+            delivered = delivered.persist(StorageLevel.DISK_ONLY)
+            kept.append(delivered)
+        table, counts[name] = merge_table(name, delivered, current[name], cuts)
         return table
 
-    merge("dim_driver", conform_drivers(raw["drivers"]))
-    merge("dim_constructor", conform_constructors(raw["constructors"]))
+    def facts(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        races, drivers, constructors = staged["dim_race"], staged["dim_driver"], staged["dim_constructor"]
+        cuts = fact_cuts(raw) if any(current[name] is None for name in FACTS) else {}
+        results = enrich_results(conform_result_rows(raw["results"]), races, drivers, constructors, staged["dim_status"])
+        qualifying = enrich_qualifying(conform_qualifying_rows(raw["qualifying"]), races, drivers, constructors)
+        return {
+            name: merge(name, rows.select([c for c in columns if c != SURROGATE_KEYS[name]]), cuts.get(name))
+            for name, rows, columns in (("fact_race_results", results, FACT_RESULT_COLUMNS),
+                                        ("fact_qualifying", qualifying, FACT_QUALIFYING_COLUMNS))
+        }
+
     dim_circuit = merge("dim_circuit", conform_circuits(raw["circuits"]))
-    merge("dim_status", conform_status(raw["status_codes"]))
-    merge("dim_race", conform_races(raw["races"], dim_circuit))
-    results = enrich_results(
-        conform_result_rows(raw["results"]),
-        merged["dim_race"], merged["dim_driver"], merged["dim_constructor"], merged["dim_status"],
-    )
-    merge("fact_race_results", results.select([c for c in FACT_RESULT_COLUMNS if c != "result_key"]))
-    qualifying = enrich_qualifying(
-        conform_qualifying_rows(raw["qualifying"]), merged["dim_race"], merged["dim_driver"], merged["dim_constructor"]
-    )
-    merge("fact_qualifying", qualifying.select([c for c in FACT_QUALIFYING_COLUMNS if c != "qualify_key"]))
-    report = reduce(lambda a, b: a.unionByName(b), reports).collect()
+    dimensions = {
+        "dim_driver": merge("dim_driver", conform_drivers(raw["drivers"])),
+        "dim_constructor": merge("dim_constructor", conform_constructors(raw["constructors"])),
+        "dim_circuit": dim_circuit,
+        "dim_status": merge("dim_status", conform_status(raw["status_codes"])),
+        "dim_race": merge("dim_race", conform_races(raw["races"], dim_circuit)),
+    }
     sources = conform_result_rows(raw["results"]).select("result_id", "points_source", "speed_source")
-    store.publish(merged, lambda staged: quality.constraint_check(staged, range_sources=sources))
-    return spark.createDataFrame(
-        [(r["table_name"], r["inserted"], r["updated"], r["unchanged"]) for r in report],
-        "table_name string, inserted long, updated long, unchanged long",
-    )
+    try:
+        staged = store.publish(dimensions, lambda s: quality.constraint_check(s, range_sources=sources), then=facts)
+        report = [(name, *(counts[name].first() if counts[name] is not None else (staged[name].count(), 0, 0))) for name in TABLES]
+    finally:
+        for rows in kept:
+            rows.unpersist()
+    return spark.createDataFrame(report, "table_name string, inserted long, updated long, unchanged long")

@@ -9,12 +9,29 @@ from pyspark.sql import functions as F
 from paddock import jobs
 from paddock.plans import quality
 from paddock.plans.incremental import incremental_load
-from paddock.plans.warehouse import TABLES, Warehouse
+from paddock.plans.warehouse import FACTS, TABLES, Warehouse
+from paddock.sources.raw import RawTables
 from paddock.sources.store import PublishError, Store
 from tests.builders import delivery, driver, race, result
 from tests.conftest import data_root
 
 
+@pytest.fixture()
+def stored(monkeypatch):
+    """The tables that a job stores, by name, as they were before they were written."""
+    tables, stage = {}, Store.stage
+    monkeypatch.setattr(Store, "stage", lambda self, name, df, *args: stage(self, name, tables.setdefault(name, df), *args))
+    return tables
+
+
+def test_merged_facts_look_up_stored_dimensions(spark, fresh_store, stored):
+    folder = os.path.join(data_root(), "sf0.001")
+    incremental_load(RawTables(spark, folder), Store(spark))
+    for name in FACTS:
+        read = " ".join(stored[name].inputFiles())
+        assert "/tables/dim_driver/" in read and "/tables/dim_race/" in read and "drivers.parquet" not in read
+
+
 def test_full_load_is_repeatable(spark, fresh_store):
     folder = os.path.join(data_root(), "sf0.001")
     first = jobs.full_load(spark, folder).collect()
@@ -79,7 +96,6 @@ def test_incremental_merge_keeps_keys(spark, fresh_store):
 
 def test_incremental_into_empty_equals_full_load(spark, fresh_store):
     folder = os.path.join(data_root(), "sf0.001")
-    from paddock.sources.raw import RawTables
     report = {r["table_name"]: r["inserted"] for r in incremental_load(RawTables(spark, folder), Store(spark)).collect()}
     merged = {t: sorted(map(tuple, Store(spark).read(t).collect())) for t in TABLES}
     counts = {r["table_name"]: r["row_count"] for r in jobs.full_load(spark, folder).collect()}
