@@ -18,6 +18,16 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def test_reports_after_a_load_do_not_conform_the_delivery_again(spark, fresh_store, monkeypatch):
+    folder = os.path.join(data_root(), "sf0.001")
+    expected = analytics.most_common_surname(Warehouse.from_raw(RawTables(spark, folder)), 2023)
+    monkeypatch.setattr(Warehouse, "of_delivery", None)
+    report = jobs.sql_analytics_suite(spark, folder)
+    assert all(row["row_count"] > 0 for row in report.collect())
+    form = spark.read.parquet(f"{output_root(spark)}/reports/rolling_form_report")
+    assert {row["surname"] for row in form.collect()} == {expected}
+
+
 def test_stored_sql_reports_equal_the_dataframe_jobs(spark, fresh_store, scratch):
     folder = os.path.join(data_root(), "sf0.001")
     jobs.full_load(spark, folder)
