@@ -33,18 +33,18 @@ VIEW_COLUMNS = [
 VIEW_SCHEMA_DDL = ", ".join(f"{name} {kind}" for name, kind in VIEW_COLUMNS)
 
 
-def bi_view(wh: Warehouse | PublishedWarehouse, whole: bool = False) -> DataFrame:
+def bi_view(wh: Warehouse | PublishedWarehouse, whole: bool = False, gathered_by: str | None = None) -> DataFrame:
     """One typed row per result with a known status and a race at a known circuit.
 
     Rows without a grid slot stay, with a NULL grid delta. ``whole`` is for jobs that
-    read the rows of all seasons of a conformed warehouse.
+    read the rows of all seasons of a conformed warehouse, and can have them ``gathered_by`` a column.
     """
     circuits = F.broadcast(
         wh.dim_circuit.select("circuit_key", F.col("name").alias("circuit_name"),
                               F.col("country").alias("circuit_country"))
     )
     rows = (
-        (wh.results(by_race=True) if whole else wh.results())
+        (wh.results(by_race=True, gathered_by=gathered_by) if whole else wh.results())
         .filter(F.col("status_key").isNotNull())
         .join(circuits, "circuit_key", "inner")
         .withColumn("driver_name", full_name("forename", "surname"))

@@ -32,6 +32,16 @@ def test_merged_facts_look_up_stored_dimensions(spark, fresh_store, stored):
         assert "/tables/dim_driver/" in read and "/tables/dim_race/" in read and "drivers.parquet" not in read
 
 
+def test_the_extract_comes_together_by_year_before_small_lookups(spark, fresh_store, stored):
+    extract = jobs.bi_view_extract(spark, os.path.join(data_root(), "sf0.001"))
+    plan = stored["dashboard_extract"]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RebalancePartitions") == 1
+    # Status and circuit are joined to the rows that lie together.
+    assert plan[:plan.index("RebalancePartitions")].count("Join") == 2
+    years = [name.split("/year=")[1].split("/")[0] for name in extract.inputFiles()]
+    assert len(years) == len(set(years)) > 1
+
+
 def test_full_load_is_repeatable(spark, fresh_store):
     folder = os.path.join(data_root(), "sf0.001")
     first = jobs.full_load(spark, folder).collect()
